@@ -5,7 +5,7 @@ from __future__ import annotations
 import dataclasses
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -25,7 +25,7 @@ from stintwise.functions.keys import SEED, seeded_hash
 from stintwise.models.preprocessing import (
     FEATURE_VECTOR,
     AutomaticPreprocessing,
-    declared_preprocessing,
+    DeclaredPreprocessing,
     largest_vocabulary,
 )
 from stintwise.operators.checks import require_columns
@@ -66,7 +66,7 @@ class PipelineSpec(ModelSpec):
             return AutomaticPreprocessing(features, self.missing, self.linear)
         numeric = [name for name in features if name not in CATEGORICAL_FEATURES]
         categorical = [name for name in features if name in CATEGORICAL_FEATURES]
-        return declared_preprocessing(numeric, categorical, self.missing, self.linear)
+        return DeclaredPreprocessing(numeric, categorical, self.missing, self.linear)
 
     def fit(self, laps: DataFrame, features: Sequence[str], label: str = LABEL) -> PipelineModel:
         """Fit preprocessing and classifier on all ``laps``; null features drop none of them."""
@@ -164,8 +164,10 @@ class Boosted(PipelineSpec):
         )
         if self.stopping_share:
             draw = seeded_hash(self.seed, F.lit("early stopping"), "id") / 2.0**64 + 0.5
-            encoded = encoded.withColumn("judges_trees", draw < self.stopping_share)
-            classifier.setValidationIndicatorCol("judges_trees")
+            encoded = encoded.withColumn("judges", draw < self.stopping_share)
+            # With very few laps, the draw can leave none on one side.
+            if not any(encoded.where(side).isEmpty() for side in ("judges", "NOT judges")):
+                classifier.setValidationIndicatorCol("judges")
         return classifier.fit(encoded)
 
 
@@ -202,13 +204,14 @@ class AnyClassifier(PipelineSpec):
     missing: ClassVar[str] = "median"
     linear: ClassVar[bool] = True
 
-    classifier: Estimator
+    make_classifier: Callable[[], Estimator]
 
     def settings(self) -> dict:
-        return {param.name: value for param, value in self.classifier.extractParamMap().items()}
+        values = self.make_classifier().extractParamMap()
+        return {param.name: value for param, value in values.items()}
 
     def fit_classifier(self, encoded: DataFrame) -> Transformer:
-        return self.classifier.copy().fit(encoded)
+        return self.make_classifier().fit(encoded)
 
 
 DEFAULT_BOOSTED = Boosted()

@@ -14,13 +14,14 @@ from pyspark.ml.feature import (
     FeatureHasher,
     OneHotEncoder,
     SQLTransformer,
-    StringIndexer,
+    StringIndexerModel,
     VectorAssembler,
 )
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from stintwise.operators.distributions import exact_medians, long_values
+from stintwise.operators.frames import distinct_values
 
 FEATURE_VECTOR = "features"
 # Stands for a missing number below every real one, so that a tree can split such laps off.
@@ -39,86 +40,89 @@ def _filled(column: str, value: float) -> str:
     return f"coalesce(CAST(`{column}` AS DOUBLE), {value!r}D)"
 
 
-def prepared(column: str) -> str:
-    """Name of a feature's filled, scaled or encoded form."""
-    return f"{column}__prepared"
+def _center_and_scale(known: Row, median: float) -> tuple[float, float]:
+    """Mean and deviation of a mixture of the known values and copies of the median."""
+    if not known.varies:
+        return median, 1.0
+    offset = known.mean - median
+    variance = known.share * (known.variance + (1 - known.share) * offset**2)
+    return median + known.share * offset, math.sqrt(variance)
 
 
-class MedianImputer(Estimator):
-    """Fills nulls with the exact median, 0 if no value is known, and can then standardise.
+def median_imputation(
+    training: DataFrame, columns: Sequence[str], standardize: bool = False
+) -> dict[str, str]:
+    """Per column, SQL that fills nulls with the exact training median and can then standardise.
 
-    Spark's ``Imputer`` estimates the median and refuses an empty column, and its ``StandardScaler``
-    divides by the sample deviation where this one uses that of the population.
+    Spark's ``Imputer`` estimates the median and refuses an empty column, which here is filled with
+    0. Its ``StandardScaler`` divides by the sample deviation instead of the population's.
     """
+    if not columns:
+        return {}
+    values = long_values(training, columns)
+    medians = dict.fromkeys(columns, 0.0)
+    medians.update(exact_medians(values, ["feature"], "value").collect())
+    expressions = {name: _filled(name, median) for name, median in medians.items()}
+    if standardize:
+        moments = values.groupBy("feature").agg(
+            F.avg(F.col("value").isNotNull().cast("int")).alias("share"),
+            F.avg("value").alias("mean"),
+            F.var_pop("value").alias("variance"),
+            (F.min("value") < F.max("value")).alias("varies"),
+        )
+        for known in moments.collect():
+            mean, scale = _center_and_scale(known, medians[known.feature])
+            expressions[known.feature] = f"({expressions[known.feature]} - {mean!r}D) / {scale!r}D"
+    return expressions
 
-    def __init__(self, columns: Sequence[str], standardize: bool = False):
-        super().__init__()
-        self.columns = columns
-        self.standardize = standardize
-
-    def _fit(self, dataset: DataFrame) -> SQLTransformer:
-        if not self.columns:
-            return _adding_columns({})
-        values = long_values(dataset, self.columns)
-        medians = dict.fromkeys(self.columns, 0.0)
-        medians.update(exact_medians(values, ["feature"], "value").collect())
-        expressions = {name: _filled(name, median) for name, median in medians.items()}
-        if self.standardize:
-            moments = values.groupBy("feature").agg(
-                F.avg(F.col("value").isNotNull().cast("int")).alias("share"),
-                F.avg("value").alias("mean"),
-                F.var_pop("value").alias("variance"),
-                (F.min("value") < F.max("value")).alias("varies"),
-            )
-            for known in moments.collect():
-                mean, scale = self._center_and_scale(known, medians[known.feature])
-                expressions[known.feature] = f"({expressions[known.feature]} - {mean!r}D) / {scale!r}D"
-        return _adding_columns({prepared(name): sql for name, sql in expressions.items()})
-
-    @staticmethod
-    def _center_and_scale(known: Row, median: float) -> tuple[float, float]:
-        """Mean and deviation of a mixture of the known values and copies of the median."""
-        if not known.varies:
-            return median, 1.0
-        offset = known.mean - median
-        variance = known.share * (known.variance + (1 - known.share) * offset**2)
-        return median + known.share * offset, math.sqrt(variance)
-
-
-def declared_preprocessing(
-    numeric: Sequence[str],
-    categorical: Sequence[str],
-    missing: str,
-    linear: bool,
-    extra: Sequence[str] = (),
-) -> Pipeline:
+
+class DeclaredPreprocessing(Estimator):
     """Preprocessing for columns whose roles the caller names.
 
     ``missing`` is ``median`` or ``marker``. A ``linear`` model gets standardised numbers and one
     indicator per category; trees get plain numbers and split on the categories themselves.
     ``extra`` columns are added to the vector as they are.
     """
-    if missing == "median":
-        stages = [MedianImputer(numeric, standardize=linear)]
-    else:
-        stages = [_adding_columns({prepared(c): _filled(c, MISSING_MARKER) for c in numeric})]
-    encoded = [f"{name}__index" for name in categorical]
-    if categorical:
-        stages.append(
-            StringIndexer(
-                inputCols=list(categorical),
-                outputCols=encoded,
-                stringOrderType="alphabetAsc",
-                handleInvalid="keep",
-            )
-        )
-    if categorical and linear:
-        # The dropped last index is the one of null and unseen values, which so become all zeros.
-        indicators = [prepared(name) for name in categorical]
-        stages.append(OneHotEncoder(inputCols=encoded, outputCols=indicators, dropLast=True))
-        encoded = indicators
-    inputs = [*map(prepared, numeric), *encoded, *extra]
-    return Pipeline(stages=[*stages, VectorAssembler(inputCols=inputs, outputCol=FEATURE_VECTOR)])
+
+    def __init__(
+        self,
+        numeric: Sequence[str],
+        categorical: Sequence[str],
+        missing: str,
+        linear: bool,
+        extra: Sequence[str] = (),
+    ):
+        super().__init__()
+        self.numeric = numeric
+        self.categorical = categorical
+        self.missing = missing
+        self.linear = linear
+        self.extra = extra
+
+    def _fit(self, dataset: DataFrame) -> PipelineModel:
+        if self.missing == "median":
+            expressions = median_imputation(dataset, self.numeric, standardize=self.linear)
+        else:
+            expressions = {name: _filled(name, MISSING_MARKER) for name in self.numeric}
+        expressions = {f"{name}__number": sql for name, sql in expressions.items()}
+
+        inputs, encoders = list(expressions), []
+        for name in self.categorical:
+            if vocabulary := distinct_values(dataset, name):
+                # The prefix admits the empty string, which Spark refuses as a category's name.
+                expressions[f"{name}__text"] = f"concat('=', `{name}`)"
+                encoders += self._category_stages(name, [f"={value}" for value in vocabulary])
+                inputs.append(encoders[-1].getOutputCol())
+        assembler = VectorAssembler(inputCols=[*inputs, *self.extra], outputCol=FEATURE_VECTOR)
+        return Pipeline(stages=[_adding_columns(expressions), *encoders, assembler]).fit(dataset)
+
+    def _category_stages(self, name: str, labels: list[str]) -> list:
+        """Null and unseen values share the last index, which as indicators is all zeros."""
+        index = f"{name}__index"
+        stages = [StringIndexerModel.from_labels(labels, f"{name}__text", index, "keep")]
+        if self.linear:
+            stages.append(OneHotEncoder(inputCol=index, outputCol=f"{name}__flags", dropLast=True))
+        return stages
 
 
 class AutomaticPreprocessing(Estimator):
@@ -156,13 +160,14 @@ class AutomaticPreprocessing(Estimator):
             if self.missing == "median" and profiles[name].has_nulls
         }
         hashers = [
-            FeatureHasher(inputCols=[name], outputCol=prepared(name), numFeatures=HASHED_WIDTH)
+            FeatureHasher(inputCols=[name], outputCol=f"{name}__hashed", numFeatures=HASHED_WIDTH)
             for name in texts
             if name not in categorical
         ]
         extra = [*flags, *(hasher.getOutputCol() for hasher in hashers)]
-        rest = declared_preprocessing(numeric, categorical, self.missing, self.linear, extra)
-        return Pipeline(stages=[_adding_columns(flags), *hashers, *rest.getStages()]).fit(dataset)
+        first = PipelineModel([_adding_columns(flags), *hashers])
+        rest = DeclaredPreprocessing(numeric, categorical, self.missing, self.linear, extra)
+        return PipelineModel([*first.stages, *rest.fit(first.transform(dataset)).stages])
 
 
 def vector_width(encoded: DataFrame) -> int:

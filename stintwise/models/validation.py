@@ -25,7 +25,7 @@ from stintwise.operators.frames import distinct_values, small_table, union_all
 from stintwise.operators.ranking import rank_metrics
 from stintwise.session import run_concurrently
 from stintwise.sources.schemas import EVENT_COLUMNS, LABEL
-from stintwise.sources.scratch import checkpoint
+from stintwise.sources.scratch import checkpoint, materialize
 
 # A fit passes over its laps hundreds of times. Below the first size, starting a task costs more
 # than its work; above the second, a task's cached laps crowd the executor's memory.
@@ -102,7 +102,7 @@ def score_held_out(
     scores = with_score(model, laps.where(is_held_out)).select(
         F.lit(run.name).alias("run_name"), "id", "fold_idx", F.col(label).alias("y_true"), "y_score"
     )
-    return HeldOutScores(checkpoint(scores), fitted - started, time.perf_counter() - fitted)
+    return HeldOutScores(materialize(scores), fitted - started, time.perf_counter() - fitted)
 
 
 def cross_validate(

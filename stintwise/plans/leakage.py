@@ -31,8 +31,8 @@ CHANGE_SOURCES = {"position_change": "track_position", "lap_time_delta": "lap_ti
 
 # A single column that separates the label this well almost surely contains it.
 REVEALING_SEPARATION = 0.95
-# Share of cases in which a column may misbehave before recording errors stop explaining it.
-TOLERATED_FAULT_SHARE = 0.05
+# Share of cases in which gaps and recording errors can make a sound column misbehave.
+TOLERATED_FAULT_SHARE = 0.1
 
 STAND_IN_FUTURE = {"lap_time_s": 999.0, "tyre_life": 0.0, "pit_stop": 1}
 LEAKING_CONTROL = "next_lap_time"
@@ -111,9 +111,9 @@ def leakage_checklist_review(
     """Decide from the audits' evidence which of the source's columns may be features.
 
     A column that all but reveals the label is excluded. One whose name marks it as derived from
-    other laps is excluded unless the recorded laps bear it out, because otherwise nobody can tell
-    which laps went into it. A direct observation is known when its lap ends and is included; if it
-    misbehaves, an ablation should settle whether it helps.
+    other laps is excluded unless it can be recomputed from the recorded ones, because otherwise
+    nobody can tell which laps went into it. A direct observation is known when its lap ends and is
+    included; if it misbehaves, an ablation should settle whether it helps.
     """
     columns = [name for name in NUMERIC_COLUMNS if name not in CAR_RACE.columns]
     separation = label_separation(labelled_laps(spark, data_dir, *columns), columns, LABEL)
@@ -135,11 +135,12 @@ def leakage_checklist_review(
     is_derived = F.col("column_name").isin(*filter(has_leakage_hint, columns))
     fault_share = F.greatest("dropping_share", 1 - F.col("reset_share"), "mismatch_share")
     misbehaves = fault_share > TOLERATED_FAULT_SHARE
+    is_opaque = F.col("mismatch_share").isNull()
     rules = [
         (F.col("separation") >= REVEALING_SEPARATION, "exclude", "all but reveals the label"),
-        (is_derived & fault_share.isNull(), "exclude", "derived, and nothing could be checked"),
         (is_derived & misbehaves, "exclude", "derived, and at odds with the recorded laps"),
-        (is_derived, "include", "derived, and borne out by the recorded laps"),
+        (is_derived & is_opaque, "exclude", "derived in a way that cannot be retraced"),
+        (is_derived, "include", "derived from the recorded earlier laps"),
         (misbehaves, "ablate", "known when the lap ends, but unreliable"),
         (F.lit(True), "include", "known when the lap ends"),
     ]

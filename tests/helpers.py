@@ -11,8 +11,15 @@ import duckdb
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
+from stintwise.models.families import Boosted
 from stintwise.plain_sql import plain_sql
 
+# Limits so low that small tables take the plans that are meant for huge, skewed ones.
+AS_IF_HUGE = {"spark.stintwise.maxWindowRows": 6, "spark.stintwise.maxBroadcastRows": 2}
+
+# For tests of how a job is wired, where the quality of the model does not matter.
+QUICK_BOOSTED = Boosted(max_trees=2, max_leaves=4, min_leaf_laps=5, stopping_share=0)
+
 
 def _same(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, float):
