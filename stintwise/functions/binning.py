@@ -22,7 +22,7 @@ def labelled_bin(value: Column, edges: Sequence[float], labels: Sequence[str]) -
 
 
 def equal_width_edges(lowest: float, highest: float, n_bins: int) -> list[float]:
-    """The ``n_bins + 1`` edges of a range. The last is ``highest`` itself, whatever the rounding."""
+    """The ``n_bins + 1`` edges of a range, of which the last is exactly ``highest``."""
     width = (highest - lowest) / n_bins
     return [lowest + no * width for no in range(n_bins)] + [highest]
 

@@ -43,6 +43,12 @@ def is_true(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+def pearson(a: Column, b: Column) -> Column:
+    """Aggregate: correlation of non-null values; null, where ``corr`` fails, if one is constant."""
+    r = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
+    return F.when((F.min(a) < F.max(a)) & (F.min(b) < F.max(b)), clipped(r, -1.0, 1.0))
+
+
 def kolmogorov_tail(z: Column) -> Column:
     """Probability that the Kolmogorov distribution exceeds ``z``.
 
@@ -52,6 +58,7 @@ def kolmogorov_tail(z: Column) -> Column:
     terms = range(1, 6)
     square = z * z
     far = 2 * sum((-1) ** (k - 1) * F.exp(-2 * k * k * square) for k in terms)
-    theta = sum(F.exp(F.try_divide(F.lit(-(((2 * k - 1) * math.pi) ** 2) / 8), square)) for k in terms)
+    decay = F.try_divide(F.lit(-(math.pi**2) / 8), square)
+    theta = sum(F.exp((2 * k - 1) ** 2 * decay) for k in terms)
     near = 1 - F.try_divide(math.sqrt(2 * math.pi) * theta, z)
     return F.when(z == 0, 1.0).when(z < 1, near).when(far < 1e-300, 0.0).otherwise(far)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import math
 import random
 from collections.abc import Sequence
@@ -10,12 +9,11 @@ from collections.abc import Sequence
 from pyspark.ml import Transformer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
 from stintwise.errors import DataCheckError
 from stintwise.functions.keys import SEED, seeded_hash
 from stintwise.models.families import with_score
-from stintwise.operators.frames import small_table
+from stintwise.operators.frames import record_array, small_table
 from stintwise.session import max_window_rows
 from stintwise.sources.scratch import materialize
 
@@ -65,7 +63,7 @@ def permutation_importances(
     )
     no_losses = small_table(
         spark,
-        [{"feature": name, "repeat": no, "lost": 0} for name in features for no in range(n_repeats)],
+        [{"feature": f, "repeat": no, "lost": 0} for f in features for no in range(n_repeats)],
         "feature string, repeat int, lost int",
     )
     return (
@@ -96,9 +94,8 @@ def _walks(background: DataFrame, n_orders: int, seed: int) -> Column:
             order = generator.sample(features, len(features))
             for steps in (order, order[::-1]):
                 walks.append({"walk": len(walks), "start": start.asDict(), "order": steps})
-    walk_type = StructType().add("walk", IntegerType()).add("start", background.schema)
-    walk_type.add("order", ArrayType(StringType()))
-    return F.from_json(F.lit(json.dumps(walks)), ArrayType(walk_type))
+    lap_type = background.schema.simpleString()
+    return record_array(walks, f"walk int, start {lap_type}, order array<string>")
 
 
 def shapley_values(
@@ -143,6 +140,7 @@ def shapley_values(
     )
 
     totals = attributions.groupBy("id", "score").agg(F.sum("attribution").alias("total"))
-    if totals.where(F.abs(base_value + F.col("total") - F.col("score")) > ADDITIVITY_TOLERANCE).take(1):
+    shortfall = F.col("score") - base_value - F.col("total")
+    if not totals.where(F.abs(shortfall) > ADDITIVITY_TOLERANCE).isEmpty():
         raise DataCheckError("the explained scores differ from the model's own")
     return attributions

@@ -75,7 +75,7 @@ def paired_deltas(fold_scores: DataFrame, pairs: DataFrame) -> DataFrame:
     run. A pair whose runs have no folds at all has no row.
     """
     pair = ["challenger", "incumbent"]
-    members = pairs.select(*pair).distinct().select(*pair, F.explode(F.array(*pair)).alias("run_name"))
+    members = pairs.select(*pair).distinct().withColumn("run_name", F.explode(F.array(*pair)))
 
     def delta(metric: str) -> Column:
         challenger, incumbent = [

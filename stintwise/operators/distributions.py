@@ -5,13 +5,13 @@ All operators expect finite or null values and leave nulls out column by column.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stintwise.functions.numbers import capped, clipped
+from stintwise.functions.numbers import capped, pearson
 from stintwise.operators.frames import small_table, with_every_value
 from stintwise.operators.ordered import cumulative_counts
 from stintwise.operators.ranking import rank_metrics
@@ -92,42 +92,23 @@ def label_separation(rows: DataFrame, columns: Sequence[str], label: str) -> Dat
     )
 
 
-def pearson(a: Column, b: Column) -> Column:
-    """Correlation of two non-null values; null, where ``corr`` would fail, if one is constant."""
-    r = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
-    return F.when((F.min(a) < F.max(a)) & (F.min(b) < F.max(b)), clipped(r, -1.0, 1.0))
-
-
-def aggregate_column_pairs(
-    rows: DataFrame, columns: Mapping[str, str], *aggregates: Column
-) -> DataFrame:
-    """Aggregate every pair of columns over the rows where both are known, in one pass.
+def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Pearson correlation of every pair of columns over the ``n_rows`` where both are known.
 
-    ``columns`` maps display names to at least two columns of one type, which the ``aggregates``
-    see as ``a`` and ``b``. The result names them as ``name_a`` and ``name_b``; a pair without
-    common rows has null aggregates. Rows are never paired with other rows, and each task shuffles
-    one partial result per pair of columns.
+    The pairs are stacked and reduced inside each task, which shuffles one partial result per pair.
+    One aggregate per pair would be too wide for code generation.
     """
     pairs = [
         {"pair": no, "name_a": a, "name_b": b}
         for no, (a, b) in enumerate(combinations(sorted(columns), 2))
     ]
-    cells = [f"{p['pair']}, `{columns[p['name_a']]}`, `{columns[p['name_b']]}`" for p in pairs]
-    results = (
-        rows.selectExpr(f"stack({len(pairs)}, {', '.join(cells)}) AS (pair, a, b)")
-        .where(F.col("a").isNotNull() & F.col("b").isNotNull())
+    cells = ", ".join("{pair}, `{name_a}`, `{name_b}`".format(**pair) for pair in pairs)
+    measured = (
+        rows.select(*[F.col(name).cast("double") for name in columns])
+        .selectExpr(f"stack({len(pairs)}, {cells}) AS (pair, a, b)")
+        .dropna()
         .groupBy("pair")
-        .agg(*aggregates)
+        .agg(F.count("*").alias("n_rows"), pearson(F.col("a"), F.col("b")).alias("pearson_r"))
     )
     names = small_table(rows.sparkSession, pairs, "pair int, name_a string, name_b string")
-    return names.join(results, "pair", "left").drop("pair")
-
-
-def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson correlation of every pair of columns over the ``n_rows`` where both are known."""
-    return aggregate_column_pairs(
-        rows.select(*[F.col(name).cast("double") for name in columns]),
-        {name: name for name in columns},
-        F.count("*").alias("n_rows"),
-        pearson(F.col("a"), F.col("b")).alias("pearson_r"),
-    ).fillna(0, ["n_rows"])
+    return names.join(measured, "pair", "left").drop("pair").fillna(0, ["n_rows"])

@@ -114,7 +114,7 @@ def value_coverage(
         is_known = F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in names))
         return (F.col("set_id") == set_id) & is_known
 
-    dimension = F.coalesce(*[F.when(is_value_of(names), name) for name, names in dimensions.items()])
+    dimension = F.coalesce(*[F.when(is_value_of(dimensions[name]), name) for name in dimensions])
     in_train, in_test = F.col("in_train"), F.col("in_test")
     counts = (
         _both_sides(train, test, columns)

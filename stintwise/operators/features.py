@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stintwise.functions.numbers import capped, is_true
 from stintwise.operators.checks import require_columns
 from stintwise.operators.frames import with_finite_doubles
-from stintwise.operators.ordered import GroupWindows, over_groups
+from stintwise.operators.ordered import POSITION, GroupWindows, over_groups
 from stintwise.sources.schemas import SEQUENCE_COLUMNS
 
 # Seconds. Halted races give laps of half an hour. The cap is a constant rather than a quantile,
@@ -79,22 +79,21 @@ def _recent_history(window: WindowSpec) -> dict[str, Column]:
 
 def compute_features(laps: DataFrame, windows: GroupWindows) -> DataFrame:
     """The definitions of all features. Spark drops the ones that a caller does not select."""
-    laps = laps.withColumn("lap_time_capped", capped("lap_time_s", LAP_TIME_CAP))
-    laps = windows.nearby(laps, LONGEST_LOOKBACK, _recent_history)
+    timed = laps.withColumn("lap_time_capped", capped("lap_time_s", LAP_TIME_CAP))
+    recent = windows.nearby(timed, LONGEST_LOOKBACK, _recent_history)
     counters = {
-        "_row": F.lit(1),
         "_stops": F.coalesce("pit_stop", F.lit(0)),
         "_tyre_changes": F.col("_fresh_tyres").cast("int"),
     }
-    laps = windows.running_sum(laps, counters)
-    laps = windows.running_max(laps, "_out_lap", F.when(F.col("_follows_stop"), F.col("_row")))
-    return laps.withColumns(
+    out_lap = F.when(F.col("_follows_stop"), F.col(POSITION))
+    features = windows.running(recent, counters, maxima={"_out_lap": out_lap}).withColumns(
         {
             "pit_stops_so_far": F.when(F.col("pit_stop").isNotNull(), F.col("_stops")),
             "recomputed_stint": F.col("_tyre_changes") + 1,
-            "laps_since_last_pit": F.col("_row") - F.coalesce("_out_lap", F.lit(1)),
+            "laps_since_last_pit": F.col(POSITION) - F.coalesce("_out_lap", F.lit(1)),
         }
-    ).drop(*counters, "_fresh_tyres", "_follows_stop", "_out_lap")
+    )
+    return features.select(*dict.fromkeys([*laps.columns, *HISTORY_FEATURES, *CANDIDATE_FEATURES]))
 
 
 def with_lap_features(laps: DataFrame, sequence: SequenceSpec = CAR_RACE) -> DataFrame:

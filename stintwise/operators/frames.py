@@ -6,7 +6,7 @@ import json
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stintwise.errors import DataCheckError
@@ -21,14 +21,18 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
+def record_array(records: Iterable[Mapping], schema: str) -> Column:
+    """A few records as a literal array of structs with the fields in ``schema``."""
+    return F.from_json(F.lit(json.dumps(list(records))), f"array<struct<{schema}>>")
+
+
 def small_table(spark: SparkSession, records: Iterable[Mapping], schema: str) -> DataFrame:
     """A few summary records as a DataFrame.
 
     They travel as one literal, because ``createDataFrame`` would start a Python worker on every
     core each time the rows are read.
     """
-    literal = F.from_json(F.lit(json.dumps(list(records))), f"array<struct<{schema}>>")
-    return spark.range(1, numPartitions=1).select(F.inline(literal))
+    return spark.range(1, numPartitions=1).select(F.inline(record_array(records, schema)))
 
 
 def floating_columns(rows: DataFrame) -> list[str]:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -20,113 +20,76 @@ from stintwise.functions.keys import SEED, seeded_hash
 from stintwise.session import max_window_rows, shuffle_partitions
 from stintwise.sources.scratch import materialize
 
-CHUNK = "_chunk"
+POSITION, SIZE = "_position", "_size"
+GROUP, CHUNK = "_group", "_chunk"
 # Several chunks per shuffle partition even out the tasks that the chunks are hashed to.
-CHUNKS_PER_PARTITION = 4
+CHUNKS_PER_PARTITION = 8
 # How many of its rows the size estimate sees of a group that is just at the limit.
 PROBES_AT_LIMIT = 200
 
-WindowColumns = Callable[[WindowSpec], Mapping[str, Column]]
+Columns = Mapping[str, Column]
+WindowColumns = Callable[[WindowSpec], Columns]
 
 
-@dataclass(frozen=True)
 class GroupWindows:
     """Window computations over groups that each fit one task."""
 
-    keys: Sequence[str]
-    order: Sequence[Column]
+    def __init__(self, keys: Sequence[str], order: Sequence[Column]):
+        self.window = Window.partitionBy(*keys).orderBy(*order)
 
     def nearby(self, rows: DataFrame, reach: int, columns: WindowColumns) -> DataFrame:
         """Add window columns that look at most ``reach`` rows back or ahead."""
-        return rows.withColumns(dict(columns(self._window(*self.keys))))
-
-    def running_sum(
-        self, rows: DataFrame, amounts: Mapping[str, Column], with_totals: bool = False
-    ) -> DataFrame:
-        """Add sums of non-null amounts through each row, and the group's as ``<name>_total``."""
-        window = self._window(*self.keys)
-        columns = {name: F.sum(amount).over(_so_far(window)) for name, amount in amounts.items()}
-        if with_totals:
-            for name, amount in amounts.items():
-                columns[f"{name}_total"] = F.sum(amount).over(_whole(window))
+        return rows.withColumns(dict(columns(self.window)))
+
+    def running(self, rows: DataFrame, sums: Columns, maxima: Columns | None = None) -> DataFrame:
+        """Add sums of non-null amounts, and maxima, from the group's start through each row.
+
+        Every sum also comes as ``<name>_total``, for the whole group.
+        """
+        so_far, whole = _so_far(self.window), _whole(self.window)
+        columns = {name: F.max(value).over(so_far) for name, value in (maxima or {}).items()}
+        for name, amount in sums.items():
+            columns[name] = F.sum(amount).over(so_far)
+            columns[f"{name}_total"] = F.sum(amount).over(whole)
         return rows.withColumns(columns)
 
-    def running_max(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
-        """Add the greatest known value through each row."""
-        return rows.withColumn(name, F.max(value).over(_so_far(self._window(*self.keys))))
 
-    def _window(self, *partition: str) -> WindowSpec:
-        return Window.partitionBy(*partition).orderBy(*self.order)
-
-
-@dataclass(frozen=True)
 class ChunkedWindows(GroupWindows):
-    """The same computations for rows with a ``CHUNK`` number that never falls along the order.
+    """The same computations for rows with a ``GROUP`` and a ``CHUNK`` that rises with the order."""
 
-    Every step reads its input twice. With ``store_steps`` each result is stored, so that the plan
-    of a chain of steps does not double with every step.
-    """
+    def __init__(self, order: Sequence[Column], chunk_rows: int | None = None):
+        """``nearby`` needs ``chunk_rows``: the number of consecutive positions in every chunk."""
+        super().__init__([GROUP, CHUNK], order)
+        self.chunk_rows = chunk_rows
 
-    store_steps: bool = False
+    def chunk_of(self, position: Column) -> Column:
+        return F.floor(position / self.chunk_rows)
 
     def nearby(self, rows: DataFrame, reach: int, columns: WindowColumns) -> DataFrame:
-        # Rows deep inside a chunk find their neighbours there. The rows near its ends find theirs
-        # among the end rows of all chunks, which are few enough for one window per group.
-        chunk = self._window(*self.keys, CHUNK)
-        position, size = F.row_number().over(chunk), F.count("*").over(_whole(chunk))
-        marked = rows.withColumn("_depth", F.least(position, size - position + 1))
-        depth = F.col("_depth")
-        inner = marked.withColumns(dict(columns(chunk))).where(depth > reach)
-        ends = super().nearby(marked.where(depth <= 2 * reach), reach, columns)
-        return self._finish(inner.unionByName(ends.where(depth <= reach)).drop("_depth"))
-
-    def running_sum(
-        self, rows: DataFrame, amounts: Mapping[str, Column], with_totals: bool = False
-    ) -> DataFrame:
-        chunk = _so_far(self._window("_piece"))
-        columns = {
-            name: F.sum(amount).over(chunk) + F.coalesce(F.col("_before")[name], F.lit(0))
-            for name, amount in amounts.items()
-        }
-        if with_totals:
-            columns.update({f"{name}_total": F.col("_overall")[name] for name in amounts})
-        return self._with_carry(rows, F.sum, amounts, columns)
-
-    def running_max(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
-        in_chunk = F.max(value).over(_so_far(self._window("_piece")))
-        greatest = F.greatest(in_chunk, F.col("_before")[name])
-        return self._with_carry(rows, F.max, {name: value}, {name: greatest})
-
-    def _with_carry(
-        self,
-        rows: DataFrame,
-        aggregate: Callable[[Column | str], Column],
-        values: Mapping[str, Column],
-        columns: dict[str, Column],
-    ) -> DataFrame:
-        """Add ``columns``, which may use the aggregates ``_before`` the chunk and ``_overall``."""
-        # A struct as the join key also matches groups whose key is null.
-        pieces = rows.withColumn("_piece", F.struct(*self.keys, CHUNK))
-        chunks = Window.partitionBy(*[f"_piece.{key}" for key in self.keys])
-        chunks = chunks.orderBy(f"_piece.{CHUNK}")
-
-        def over(frame: WindowSpec) -> Column:
-            return F.struct(*[aggregate(name).over(frame).alias(name) for name in values])
-
-        carry = (
-            pieces.groupBy("_piece")
-            .agg(*[aggregate(value).alias(name) for name, value in values.items()])
-            .select(
-                "_piece",
-                over(chunks.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
-                over(_whole(chunks)).alias("_overall"),
-            )
-        )
-        carried = pieces.join(carry, "_piece").withColumns(columns)
-        return self._finish(carried.drop("_piece", "_before", "_overall"))
-
-    def _finish(self, rows: DataFrame) -> DataFrame:
-        return materialize(rows) if self.store_steps else rows
+        # Rows near the end of a chunk also visit the adjoining chunks, just to be looked at.
+        position = F.col(POSITION)
+        visited = F.sequence(self.chunk_of(position - reach), self.chunk_of(position + reach))
+        # Sorted rows compress so well that adaptive execution would merge the chunks again.
+        n_tasks = shuffle_partitions(rows.sparkSession)
+        widened = rows.withColumn(CHUNK, F.explode(visited)).repartition(n_tasks, GROUP, CHUNK)
+        computed = super().nearby(widened, reach, columns)
+        return computed.where(F.col(CHUNK) == self.chunk_of(position))
+
+    def running(self, rows: DataFrame, sums: Columns, maxima: Columns | None = None) -> DataFrame:
+        chunks = Window.partitionBy(GROUP).orderBy(CHUNK)
+        earlier = chunks.rowsBetween(Window.unboundedPreceding, -1)
+        carried, corrected = {}, {}
+        for name, value in (maxima or {}).items():
+            carried[f"_before_{name}"] = F.max(F.max(value)).over(earlier)
+            corrected[name] = F.greatest(name, f"_before_{name}")
+        for name, amount in sums.items():
+            carried[f"_before_{name}"] = F.sum(F.sum(amount)).over(earlier)
+            carried[f"_all_{name}"] = F.sum(F.sum(amount)).over(_whole(chunks))
+            corrected[name] = F.col(name) + F.coalesce(f"_before_{name}", F.lit(0))
+            corrected[f"{name}_total"] = F.col(f"_all_{name}")
+        carry = rows.groupBy(GROUP, CHUNK).agg(*[c.alias(name) for name, c in carried.items()])
+        within_chunks = super().running(rows, sums, maxima)
+        return within_chunks.join(carry, [GROUP, CHUNK]).withColumns(corrected).drop(*carried)
 
 
 def over_groups(
@@ -138,41 +101,35 @@ def over_groups(
 ) -> DataFrame:
     """Apply ``compute`` to ordered groups, splitting those that are too large for one task.
 
-    ``row_id`` breaks ties in the order. Rows that share it are copies, and only one is kept. Without
-    oversized groups, dropping the copies and all of ``compute`` share one shuffle and one sort.
+    ``row_id`` breaks ties in the order. Rows that share it are copies, and only one is kept.
+    ``compute`` finds each row's ``POSITION``, from 1, and its group's ``SIZE`` among the columns.
+    For groups that fit a task, all of this takes one shuffle and one sort.
     """
     order = [*order, F.col(row_id)]
-
-    def compute_whole(groups: DataFrame) -> DataFrame:
-        windows = GroupWindows(keys, order)
-        marked = windows.nearby(groups, 1, lambda window: {"_last": F.lag(row_id).over(window)})
-        is_first_copy = F.col("_last").isNull() | ~F.col("_last").eqNullSafe(F.col(row_id))
-        return compute(marked.where(is_first_copy).drop("_last"), windows)
-
-    oversized = _oversized_groups(rows, keys)
-    if oversized.isEmpty():
-        return compute_whole(rows)
-
-    oversized = materialize(oversized)
-    n_chunks = _chunk_count(rows, oversized.agg(F.sum("_rows")).first()[0])
-    is_member = F.struct(*keys) == F.col("_group")
-    # Range boundaries differ between attempts, so the chunk numbers are stored before any use.
-    chunked = materialize(
-        rows.join(oversized, is_member, "left_semi")
-        .distinct()
-        .repartitionByRange(n_chunks, *keys, *order)
-        .withColumn(CHUNK, F.spark_partition_id())
+    windows = GroupWindows(keys, order)
+    small, large, n_large = _split_by_size(rows, keys)
+
+    window = windows.window
+    is_first_copy = F.row_number().over(window) == F.rank().over(window)
+    numbered = (
+        small.withColumns({POSITION: F.dense_rank().over(window), "_is_first": is_first_copy})
+        .where("_is_first")
+        .drop("_is_first")
+        .withColumn(POSITION, F.col(POSITION).cast("bigint"))
+        .withColumn(SIZE, F.count("*").over(_whole(window)))
     )
-    large = compute(chunked, ChunkedWindows(keys, order, store_steps=True)).drop(CHUNK)
-    return compute_whole(rows.join(oversized, is_member, "left_anti")).unionByName(large)
+    result = compute(numbered, windows)
+    if large is not None:
+        n_chunks = _chunk_count(rows, n_large)
+        chunked = ChunkedWindows([F.col(POSITION)], chunk_rows=math.ceil(n_large / n_chunks))
+        numbered = _numbered_in_parallel(large.distinct(), order, n_chunks)
+        numbered = numbered.withColumn(CHUNK, chunked.chunk_of(F.col(POSITION)))
+        result = result.unionByName(compute(numbered, chunked).drop(GROUP, CHUNK))
+    return result.drop(POSITION, SIZE)
 
 
 def cumulative_counts(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    counted: Mapping[str, Column],
-    descending: bool = False,
+    rows: DataFrame, keys: Sequence[str], value: str, counted: Columns, descending: bool = False
 ) -> DataFrame:
     """One row per group and distinct finite ``value``, with counts along the order of the values.
 
@@ -188,13 +145,17 @@ def cumulative_counts(
         )
     )
     order = [F.desc(value) if descending else F.asc(value)]
-    if _oversized_groups(counts, keys).isEmpty():
-        windows = GroupWindows(keys, order)
-    else:
-        counts = _with_quantile_chunks(counts, value, descending)
-        windows = ChunkedWindows(keys, order)
-    amounts = {f"{name}_so_far": F.col(name) for name in counted}
-    summed = windows.running_sum(counts, amounts, with_totals=True).drop(CHUNK)
+    sums = {f"{name}_so_far": F.col(name) for name in counted}
+    small, large, n_large = _split_by_size(counts, keys)
+
+    summed = GroupWindows(keys, order).running(small, sums)
+    if large is not None:
+        n_chunks = _chunk_count(rows, n_large)
+        shares = [no / n_chunks for no in range(1, n_chunks)]
+        edges = {-math.inf, *large.approxQuantile(value, shares, 0.25 / n_chunks), math.inf}
+        chunked = Bucketizer(splits=sorted(edges), inputCol=value, outputCol=CHUNK).transform(large)
+        chunked = chunked.withColumn(CHUNK, F.col(CHUNK).cast("int") * (-1 if descending else 1))
+        summed = summed.unionByName(ChunkedWindows(order).running(chunked, sums).drop(GROUP, CHUNK))
     return summed.withColumnsRenamed({f"{name}_so_far_total": f"{name}_total" for name in counted})
 
 
@@ -207,9 +168,9 @@ def with_shuffled_position(
     """
     draw = seeded_hash(seed, row_id)
     bits = (CHUNKS_PER_PARTITION * shuffle_partitions(rows.sparkSession)).bit_length()
-    chunked = rows.withColumn(CHUNK, F.shiftright(draw, 64 - bits))
-    windows = ChunkedWindows(keys, [draw, F.col(row_id)])
-    return windows.running_sum(chunked, {name: F.lit(1)}).drop(CHUNK)
+    chunked = rows.withColumns({GROUP: F.struct(*keys), CHUNK: F.shiftright(draw, 64 - bits)})
+    numbered = ChunkedWindows([draw, F.col(row_id)]).running(chunked, {name: F.lit(1)})
+    return numbered.select(*rows.columns, name)
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:
@@ -220,15 +181,38 @@ def _whole(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def _oversized_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Groups estimated to exceed the window limit. The estimate picks a plan, never a result."""
-    limit = max_window_rows(rows.sparkSession)
+class _Split(NamedTuple):
+    small: DataFrame
+    large: DataFrame | None = None
+    n_large: float = 0
+
+
+def _split_by_size(rows: DataFrame, keys: Sequence[str]) -> _Split:
+    """Set apart the rows of oversized groups, if there are any, with a ``GROUP`` number.
+
+    A group is oversized if it exceeds both the window limit and half an average shuffle partition.
+    So there are at most two per partition, which bounds the broadcast. Sizes are estimated from a
+    sample; that picks the plan for a group, never its result.
+    """
+    spark = rows.sparkSession
+    limit = max_window_rows(spark)
     fraction = min(1.0, PROBES_AT_LIMIT / limit)
-    sizes = rows.select(*keys).sample(fraction, SEED).groupBy(*keys).count()
-    estimates = sizes.select(
-        F.struct(*keys).alias("_group"), (F.col("count") / fraction).alias("_rows")
-    )
-    return estimates.where(F.col("_rows") > limit)
+    # As a struct, keys that are null match each other too.
+    members = F.struct(F.lit(0), *keys)
+    probes = rows.select(members.alias("_members_of")).sample(fraction, SEED)
+    sizes = probes.groupBy("_members_of").agg((F.count("*") / fraction).alias("n"))
+    if sizes.where(F.col("n") > limit).isEmpty():
+        return _Split(rows)
+
+    half_a_partition = sizes.agg(F.sum("n")).scalar() / (2 * shuffle_partitions(spark))
+    oversized = sizes.where(F.col("n") > F.greatest(F.lit(limit), half_a_partition))
+    oversized = materialize(oversized.withColumn(GROUP, F.monotonically_increasing_id()))
+    n_large = oversized.agg(F.sum("n")).first()[0]
+    if n_large is None:
+        return _Split(rows)
+    listed, is_listed = F.broadcast(oversized.drop("n")), members == F.col("_members_of")
+    large = rows.join(listed, is_listed).drop("_members_of")
+    return _Split(rows.join(listed, is_listed, "left_anti"), large, n_large)
 
 
 def _chunk_count(rows: DataFrame, n_rows: float) -> int:
@@ -237,10 +221,22 @@ def _chunk_count(rows: DataFrame, n_rows: float) -> int:
     return CHUNKS_PER_PARTITION * n_tasks
 
 
-def _with_quantile_chunks(counts: DataFrame, value: str, descending: bool) -> DataFrame:
-    n_chunks = _chunk_count(counts, counts.count())
-    shares = [no / n_chunks for no in range(1, n_chunks)]
-    edges = counts.approxQuantile(value, shares, relativeError=0.25 / n_chunks)
-    splits = sorted({-math.inf, *edges, math.inf})
-    chunked = Bucketizer(splits=splits, inputCol=value, outputCol=CHUNK).transform(counts)
-    return chunked.withColumn(CHUNK, F.col(CHUNK).cast("int") * (-1 if descending else 1))
+def _numbered_in_parallel(rows: DataFrame, order: Sequence[Column], n_ranges: int) -> DataFrame:
+    """Add ``POSITION`` and ``SIZE`` by sorting in ranges and counting the rows of earlier ones."""
+    # Range boundaries differ between attempts, so the ranges are stored before any use.
+    ranges = materialize(
+        rows.repartitionByRange(n_ranges, GROUP, *order)
+        .sortWithinPartitions(GROUP, *order)
+        .withColumns({"_range": F.spark_partition_id(), "_index": F.monotonically_increasing_id()})
+    )
+    in_order, n_rows = Window.partitionBy(GROUP).orderBy("_range"), F.sum(F.count("*"))
+    # At most one row per range and one more per group.
+    offsets = ranges.groupBy(GROUP, "_range").agg(
+        (n_rows.over(_so_far(in_order)) - F.max("_index")).alias("_offset"),
+        n_rows.over(_whole(in_order)).alias(SIZE),
+    )
+    return (
+        ranges.join(F.broadcast(offsets), [GROUP, "_range"])
+        .withColumn(POSITION, F.col("_index") + F.col("_offset"))
+        .drop("_range", "_index", "_offset")
+    )

@@ -24,7 +24,7 @@ def _label_conditions(label: str) -> dict[str, Column]:
 
 
 def _pair_share(pairs: Column) -> Column:
-    """Summed ``pairs`` over all positive-negative pairs, in doubles as the product outgrows longs."""
+    """Share of all positive-negative pairs, whose number can be too large for a long."""
     return F.try_divide(F.sum(pairs), F.sum("positives").cast("double") * F.sum("negatives"))
 
 
@@ -102,7 +102,7 @@ def _binned_metrics(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         *[F.count_if(condition).alias(name) for name, condition in counted.items()],
         (F.min("y_score") < F.max("y_score")).cast("double").alias("order_unknown"),
     )
-    steps = GroupWindows(keys, [F.desc("score_bin")]).running_sum(
+    steps = GroupWindows(keys, [F.desc("score_bin")]).running(
         bins, {f"{name}_so_far": F.col(name) for name in counted}
     )
     positives, negatives, unknown = F.col("positives"), F.col("negatives"), F.col("order_unknown")

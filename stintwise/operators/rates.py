@@ -11,7 +11,7 @@ from stintwise.functions.binning import bin_number, equal_width_edges
 
 
 def long_categories(rows: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """One row per non-null value of ``columns``: ``keep``, ``dimension`` and ``category`` as text."""
+    """One row per non-null value of ``columns``: ``keep``, ``dimension`` and ``category``."""
     texts = rows.select(*keep, *[F.col(name).cast("string") for name in columns])
     categories = texts.unpivot(list(keep), list(columns), "dimension", "category")
     return categories.where(F.col("category").isNotNull())

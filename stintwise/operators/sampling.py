@@ -38,7 +38,8 @@ def stratified_sample(
     def draw(value: int, n_laps: int) -> DataFrame:
         quota = max(1, round(Fraction(size * n_laps, sum(counts) or 1)))
         # Hashing the label too makes this sample independent of a uniform one with the same seed.
-        drawn = _lowest_draws(laps.where(F.col(label) == value), quota, seeded_hash(seed, label, "id"))
+        order = seeded_hash(seed, label, "id")
+        drawn = _lowest_draws(laps.where(F.col(label) == value), quota, order)
         return drawn.withColumn("n_label_laps", F.lit(n_laps).cast("bigint"))
 
     return union_all(map(draw, labels, counts))

@@ -14,7 +14,7 @@ from stintwise.operators.features import (
     SequenceSpec,
     with_previous_values,
 )
-from stintwise.operators.ordered import GroupWindows
+from stintwise.operators.ordered import POSITION, SIZE, GroupWindows
 from stintwise.sources.schemas import EVENT_COLUMNS
 from stintwise.sources.scratch import materialize
 
@@ -27,7 +27,7 @@ def _change(column: str) -> Column:
     return F.col(column).cast("double") - F.col(f"previous_{column}")
 
 
-def _one_row_each(rows: DataFrame, name: str, measures: Mapping[str, Sequence[Column]]) -> DataFrame:
+def _one_row_each(rows: DataFrame, name: str, measures: Mapping[str, list[Column]]) -> DataFrame:
     """Compute several like-shaped lists of aggregates in one pass, and give each its own row."""
     records = [F.struct(F.lit(key).alias(name), *columns) for key, columns in measures.items()]
     return rows.agg(F.array(*records).alias("records")).select(F.inline("records"))
@@ -156,8 +156,7 @@ def future_sensitivity(
     """
 
     def build_twice(rows: DataFrame, windows: GroupWindows) -> DataFrame:
-        rows = windows.running_sum(rows, {"place": F.lit(1)}, with_totals=True)
-        rows = rows.withColumn("is_future", 2 * F.col("place") > F.col("place_total") + 1)
+        rows = rows.withColumn("is_future", 2 * F.col(POSITION) > F.col(SIZE) + 1)
         original = build(rows, windows).withColumnsRenamed({f: f"original_{f}" for f in features})
         replaced = {
             name: F.when(F.col("is_future"), value).otherwise(F.col(name))

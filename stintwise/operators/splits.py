@@ -12,7 +12,7 @@ from stintwise.errors import DataCheckError
 from stintwise.functions.keys import SEED, seeded_hash
 from stintwise.operators.checks import require_columns
 from stintwise.operators.frames import join_group_summary
-from stintwise.operators.ordered import GroupWindows, over_groups, with_shuffled_position
+from stintwise.operators.ordered import POSITION, GroupWindows, over_groups, with_shuffled_position
 from stintwise.sources.schemas import EVENT_COLUMNS, LABEL
 from stintwise.sources.scratch import materialize
 
@@ -55,8 +55,7 @@ def with_group_folds(
     )
 
     def number(rows: DataFrame, windows: GroupWindows) -> DataFrame:
-        ranked = windows.running_sum(rows, {"card": F.lit(1)})
-        return ranked.withColumn("card", F.col("card") - 1)
+        return rows.withColumn("card", F.col(POSITION) - 1)
 
     by_positives = [F.desc("positives"), F.desc("n_laps")]
     groups = materialize(over_groups(sizes, ["all_groups"], by_positives, "_members", number))

@@ -45,7 +45,8 @@ def permutation_importance(
     leading = ranked.orderBy("importance_rank").take(N_REPORTED_FEATURES)
     metrics = {f"importance_{row.feature}": row.importance_mean for row in leading}
     logger.info("most important features: %s", metrics)
-    _log_explanation(study, "permutation_importance", model.family, {"n_repeats": n_repeats}, metrics)
+    params = {"n_repeats": n_repeats}
+    _log_explanation(study, "permutation_importance", model.family, params, metrics)
     return ranked
 
 

@@ -1,7 +1,8 @@
 WITH runs AS (
     SELECT DISTINCT *, list_filter(
         ['project', 'stage', 'model_family', 'feature_set', 'validation', 'seed'],
-        lambda tag: list_contains(list_transform(run_tags, lambda e: e.k), tag) IS NOT TRUE) AS absent
+        lambda tag: list_contains(list_transform(run_tags, lambda e: e.k), tag) IS NOT TRUE
+    ) AS absent
     FROM run_records
 )
 SELECT run_id, study_id, run_name, len(absent) = 0 AS accepted,

@@ -2,7 +2,9 @@ WITH scored AS (
     SELECT *, race || '|' || race_year AS event_key, (run_name, race, race_year) AS part
     FROM $usable_scores
 ), events AS (
-    SELECT run_name, event_key, count(*) AS n, avg(share_beaten) AS auc FROM $ranked_rows GROUP BY ALL
+    SELECT run_name, event_key, count(*) AS n, avg(share_beaten) AS auc
+    FROM $ranked_rows
+    GROUP BY ALL
 ), critical AS (
     SELECT DISTINCT policy_id, challenger, incumbent, unnest(critical_groups) AS event_key
     FROM challenger_policies

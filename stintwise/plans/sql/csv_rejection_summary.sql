@@ -2,7 +2,8 @@ WITH outcomes AS (
     SELECT delivery_id, side,
         CASE
             WHEN NOT bool_and(is_whole) THEN 'wrong number of fields'
-            WHEN NOT bool_and(is_valid) THEN 'invalid ' || arg_min(name, place) FILTER (NOT is_valid)
+            WHEN NOT bool_and(is_valid)
+                THEN 'invalid ' || arg_min(name, place) FILTER (NOT is_valid)
             WHEN bool_or(name = 'id' AND field IS NULL) THEN 'missing id'
         END AS rejection
     FROM $delivered_fields

@@ -5,7 +5,9 @@ WITH runs AS (
     WINDOW experiment AS (PARTITION BY study_id, run_name ORDER BY started_at, run_id)
 ), entries AS (
     SELECT run_id, entry.k AS k, entry.v AS v
-    FROM (SELECT *, unnest(run_metrics) AS entry, generate_subscripts(run_metrics, 1) AS i FROM runs)
+    FROM (
+        SELECT *, unnest(run_metrics) AS entry, generate_subscripts(run_metrics, 1) AS i FROM runs
+    )
     QUALIFY i = max(i) OVER (PARTITION BY run_id, entry.k)
 ), differences AS (
     SELECT runs.run_id, count(*) AS n, max(abs(again.v - original.v)) AS max_abs_diff

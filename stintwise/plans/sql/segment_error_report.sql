@@ -13,7 +13,8 @@ WITH spanned AS (
         unnest([
             race, race_year::VARCHAR, compound,
             list_filter(range(1, 6), lambda i: 5 * stint_offset <= i * stint_span)[1]::VARCHAR,
-            list_filter(range(1, 6), lambda i: 5 * position_offset <= i * position_span)[1]::VARCHAR,
+            list_filter(
+                range(1, 6), lambda i: 5 * position_offset <= i * position_span)[1]::VARCHAR,
             CASE WHEN race_progress <= 0 THEN NULL WHEN race_progress <= 0.33 THEN 'early'
                 WHEN race_progress <= 0.67 THEN 'mid' WHEN race_progress <= 1 THEN 'late' END
         ]) AS segment

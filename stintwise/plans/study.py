@@ -15,7 +15,13 @@ from stintwise.models.store import SavedModel, load_model, save_model
 from stintwise.models.validation import CrossValidation, Run, cross_validate, training_layout
 from stintwise.operators.checks import require_disjoint_groups
 from stintwise.operators.feature_sets import FULL_FEATURES
-from stintwise.operators.features import with_lap_features
+from stintwise.operators.features import (
+    CANDIDATE_FEATURES,
+    CAR_RACE,
+    FEATURE_INPUTS,
+    HISTORY_FEATURES,
+    with_lap_features,
+)
 from stintwise.operators.splits import N_FOLDS, with_group_folds, with_temporal_split
 from stintwise.sources.run_log import RunEntry, RunLog
 from stintwise.sources.schemas import EVENT_COLUMNS, HOLDOUT_YEAR, LABEL
@@ -62,7 +68,7 @@ class Study:
 
     @classmethod
     def with_model(cls, spark: SparkSession, data_dir: str, work_dir: str | None = None) -> Study:
-        """The study in ``work_dir`` as it is, or a new one whose final model has just been saved."""
+        """The study in ``work_dir`` as it is, or a new one with a newly saved final model."""
         study = cls.with_holdout(spark, data_dir, work_dir)
         if work_dir is None:
             study.save_final_model()
@@ -94,9 +100,11 @@ class Study:
     def _labelled_features(self, is_wanted_year: Column, further: Sequence[str]) -> DataFrame:
         # A season is part of the sequence key, so it can be chosen at the scan. Laps without a
         # valid label are history for the others and go only after the features are computed.
-        laps = with_lap_features(self.input("laps_train").where(is_wanted_year))
+        laps = self.input("laps_train").where(is_wanted_year)
         columns = dict.fromkeys(["id", *EVENT_COLUMNS, *FULL_FEATURES, *further, LABEL])
-        return laps.where(F.col(LABEL).isin(0, 1)).select(*columns)
+        given = [name for name in columns if name not in HISTORY_FEATURES + CANDIDATE_FEATURES]
+        features = with_lap_features(CAR_RACE.select(laps, [*FEATURE_INPUTS, *given]))
+        return features.where(F.col(LABEL).isin(0, 1)).select(*columns)
 
     def development_laps(self, *further: str) -> DataFrame:
         """Id, event, full features, ``further`` columns and label of the laps to learn from.

@@ -63,4 +63,5 @@ def file_fingerprints(spark: SparkSession, path: str) -> DataFrame:
     found = spark.read.format("binaryFile").load(path).withColumnRenamed("length", "n_bytes")
     fits = F.col("n_bytes") <= MAX_HASHED_BYTES
     hashed = found.where(fits).select("path", "n_bytes", F.sha2("content", 256).alias("sha256"))
-    return hashed.unionByName(found.where(~fits).select("path", "n_bytes"), allowMissingColumns=True)
+    too_large = found.where(~fits).select("path", "n_bytes")
+    return hashed.unionByName(too_large, allowMissingColumns=True)

@@ -63,6 +63,7 @@ class RunLog:
         if self.table.exists():
             records = records.join(self.read().select("run_id"), "run_id", "left_anti")
         lists = [
-            entries_to_map(F.col(f"run_{kind}")).alias(kind) for kind in ("tags", "params", "metrics")
+            entries_to_map(F.col(f"run_{kind}")).alias(kind)
+            for kind in ("tags", "params", "metrics")
         ]
         self.table.add(records.select("run_id", "study_id", "run_name", "started_at", *lists))

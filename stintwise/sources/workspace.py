@@ -116,9 +116,9 @@ class StoredTable(VersionedFolder):
         ]
         if not (self.key and increments):
             return union_all([base, *increments])
-        changes = union_all(rows.withColumn("_age", F.lit(no)) for no, rows in enumerate(increments))
+        changes = union_all(new.withColumn("_no", F.lit(no)) for no, new in enumerate(increments))
         untouched = base.join(changes.select(*self.key), list(self.key), "left_anti")
-        current = newest_per_key(changes, self.key, ["_age"]).drop("_age")
+        current = newest_per_key(changes, self.key, ["_no"]).drop("_no")
         return untouched.unionByName(current).select(*base.columns)
 
     def _live_versions(self) -> list[Version]:

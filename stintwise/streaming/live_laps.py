@@ -49,7 +49,7 @@ def _keep_features(
 def stream_lap_features(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep every live lap's history features in ``live_features``; a late lap revises later ones."""
+    """Keep each live lap's features in ``live_features``; a late lap revises the later ones."""
     features = _keep_features(Workspace.open(spark, work_dir), data_dir, "live_features", pace)
     return features.select(*CAR_RACE.columns, *HISTORY_FEATURES)
 

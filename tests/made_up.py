@@ -84,7 +84,7 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
 
 def lap(lap_id: int, **changes) -> dict:
     """An unremarkable lap, whose number is its id unless that is changed."""
-    usual = (lap_id, "A1", "SOFT", RACES[0], 2024, 0, lap_id, 1, 1.0, 5, 90.0, 0.0, 0.0, 0.5, 0.0, 0)
+    usual = (lap_id, "A1", "SOFT", RACES[0], 2024, 0, lap_id, 1, 1, 5, 90, 0, 0, 0.5, 0, 0)
     return {field.name: value for field, value in zip(TRAIN_FIELDS, usual, strict=True)} | changes
 
 

@@ -131,7 +131,8 @@ def test_streamed_scores_equal_scoring_all_current_laps_at_once(spark, study, tm
 
 def test_tyre_age_is_the_most_important_feature(study, fitted):
     table = run(explanations.permutation_importance, study).sort_values("importance_rank")
-    assert list(table.importance_rank) == list(range(1, 11)) and table.feature.iloc[0] == "tyre_life"
+    assert list(table.importance_rank) == list(range(1, 11))
+    assert table.feature.iloc[0] == "tyre_life"
     assert set(table.base_accuracy) == {((fitted.score_after > 0.5) == fitted.pit_next_lap).mean()}
 
 

@@ -4,8 +4,8 @@ import random
 
 import pytest
 
-from stintwise.plans.corrections import merge_lap_corrections, refresh_changed_features
 from stintwise.plain_sql import plain_sql
+from stintwise.plans.corrections import merge_lap_corrections, refresh_changed_features
 from stintwise.sources.workspace import StoredTable, Workspace
 from stintwise.streaming import live_laps, monitors
 from stintwise.streaming.runner import Pace
@@ -67,7 +67,8 @@ def apply_in_pieces(job, spark, folder):
     """Run a job on the halves of the feed and then on the first half again."""
     first, second = in_pieces("lap_feed", 2)
     for no, piece in enumerate([first, second, first]):
-        data_dir = write_tables(folder / str(no), laps_test=odd_tables()["laps_test"], lap_feed=piece)
+        laps = odd_tables()["laps_test"]
+        data_dir = write_tables(folder / str(no), laps_test=laps, lap_feed=piece)
         result = job(spark, data_dir, str(folder))
     return result
 

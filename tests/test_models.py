@@ -88,9 +88,12 @@ def test_every_family_learns_and_scores_nulls_and_unseen_compounds(spark, laps,
     assert with_score(fitted, strange).where("y_score BETWEEN 0 AND 1").count() == 2
 
 
-@pytest.mark.parametrize("model", [Logistic(), Logistic(automatic=True), Boosted(), Forest(), Prior()])
+@pytest.mark.parametrize(
+    "model", [Logistic(), Logistic(automatic=True), Boosted(), Forest(), Prior()]
+)
 def test_a_handful_of_laps_with_empty_columns_can_be_fitted(spark, model):
-    rows = frame(spark, [lap(no, pit_next_lap=no % 2, compound=None, stint=None) for no in range(4)])
+    few = [lap(no, pit_next_lap=no % 2, compound=None, stint=None) for no in range(4)]
+    rows = frame(spark, few)
     scored = with_score(model.fit(training_layout(rows), RAW_FEATURES), rows)
     assert scored.where("y_score BETWEEN 0 AND 1").count() == 4
 
@@ -170,7 +173,8 @@ def test_each_fold_is_scored_by_a_model_of_the_other_folds(laps):
     for row in result.fold_scores.collect():
         fold = table[table.fold_idx == row.fold_idx]
         assert (row.n_valid, row.n_train) == (len(fold), len(table) - len(fold))
-        assert row.roc_auc == pytest.approx(pairwise_auc(fold.pit_next_lap, fold.tyre_life.fillna(0)))
+        expected = pairwise_auc(fold.pit_next_lap, fold.tyre_life.fillna(0))
+        assert row.roc_auc == pytest.approx(expected)
         assert row.fit_seconds > 0 and row.predict_ms_per_1k_rows > 0
 
 
@@ -198,7 +202,8 @@ def test_the_search_picks_the_best_model_that_it_had_time_for(laps, seconds, win
 
 def test_drawn_settings_repeat_and_fill_their_ranges():
     for family in SEARCH_SPACES:
-        assert draw_settings(family, 20) == draw_settings(family, 20) != draw_settings(family, 20, 1)
+        drawn = draw_settings(family, 20)
+        assert draw_settings(family, 20) == drawn != draw_settings(family, 20, seed=1)
     boosted = pd.DataFrame(draw_settings("boosted", 5000))
     assert (boosted.max_trees.min(), boosted.max_trees.max()) == (100, 399)
     assert boosted.learning_rate.median() == pytest.approx(math.sqrt(0.01 * 0.3), rel=0.1)
@@ -221,7 +226,8 @@ def test_shapley_values_equal_the_sum_over_all_feature_orders(spark):
     def model(a, b, tyre, unused):
         return (a * (b or 0) + 3 * a * (tyre == "SOFT") + (b or 0)) / 100
 
-    features, columns = ["a", "b", "tyre", "unused"], "id int, a int, b double, tyre string, unused int"
+    features = ["a", "b", "tyre", "unused"]
+    columns = "id int, a int, b double, tyre string, unused int"
     explained = (4, 2.5, "SOFT", 1)
     background = [(1, None, "HARD", 2), (2, 7.0, None, 3), (0, 1.0, "SOFT", 4)]
     expected = dict.fromkeys(features, 0.0)

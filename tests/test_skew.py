@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 from stintwise.functions.keys import seeded_hash
 from stintwise.operators.features import SequenceSpec, with_lap_features
 from stintwise.operators.frames import join_group_summary
-from stintwise.operators.ordered import CHUNK, cumulative_counts, over_groups, with_shuffled_position
+from stintwise.operators.ordered import (
+    CHUNK,
+    cumulative_counts,
+    over_groups,
+    with_shuffled_position,
+)
 from tests.helpers import AS_IF_HUGE, assert_same_records, records, settings
 from tests.made_up import frame, odd_lap, with_copies
 
@@ -27,7 +32,7 @@ def test_features_do_not_depend_on_chunk_size_even_with_null_keys(spark, limit):
 
 
 def test_a_hot_group_is_split_even_if_its_order_column_is_constant(spark):
-    rows = spark.range(6000).withColumn("key", F.when(F.col("id") < 3000, -1).otherwise(F.col("id")))
+    rows = spark.range(6000).selectExpr("id", "if(id < 3000, -1, id) AS key")
 
     def note_chunk(part, windows):
         return part.withColumn("chunk", F.col(CHUNK) if CHUNK in part.columns else F.lit(0))

@@ -90,18 +90,23 @@ def test_samples_have_their_exact_size(spark, odd_dir, labels):
     stratified = splits.stratified_lap_sample(spark, odd_dir, size=100).collect()
     for label, n_laps in Counter(labels.values()).items():
         drawn = [(r.draw_no, r.n_label_laps) for r in stratified if r.pit_next_lap == label]
-        assert sorted(drawn) == [(no + 1, n_laps) for no in range(round(100 * n_laps / len(labels)))]
+        quota = round(100 * n_laps / len(labels))
+        assert sorted(drawn) == [(no + 1, n_laps) for no in range(quota)]
     for sample in (uniform, stratified):
         assert len({row.id for row in sample if labels[row.id] == row.pit_next_lap}) == len(sample)
 
 
-@pytest.mark.parametrize(("n_positive", "quotas"), [(25, {0: 8, 1: 2}), (1, {0: 10, 1: 1}), (0, {0: 10})])
+@pytest.mark.parametrize(
+    ("n_positive", "quotas"), [(25, {0: 8, 1: 2}), (1, {0: 10, 1: 1}), (0, {0: 10})]
+)
 def test_quotas_go_half_to_even_but_not_to_nothing(spark, n_positive, quotas):
     laps = spark.range(100).withColumn("y", (F.col("id") < n_positive).cast("int"))
     assert Counter(row.y for row in stratified_sample(laps, 10, "y").collect()) == quotas
 
 
-@pytest.mark.parametrize(("years", "side"), [([1999], "validation"), ([2022, 2023, 2024], "training")])
+@pytest.mark.parametrize(
+    ("years", "side"), [([1999], "validation"), ([2022, 2023, 2024], "training")]
+)
 def test_a_temporal_split_needs_laps_on_both_sides(spark, odd_dir, years, side):
     with pytest.raises(DataCheckError, match=f"no {side} laps"):
         splits.temporal_validation_split(spark, odd_dir, validation_years=years)
