@@ -23,17 +23,16 @@ from pyspark.sql import functions as F
 from stintwise.errors import DataCheckError
 from stintwise.functions.keys import SEED, seeded_hash
 from stintwise.models.preprocessing import (
-    FEATURE_VECTOR,
     AutomaticPreprocessing,
     DeclaredPreprocessing,
+    Encoding,
+    Preprocessing,
     largest_vocabulary,
 )
+from stintwise.models.training import TrainingSet
 from stintwise.operators.checks import require_columns
 from stintwise.operators.feature_sets import CATEGORICAL_FEATURES, require_safe_features
-from stintwise.sources.schemas import LABEL
 
-# Declares two classes, which saves a pass and keeps both probabilities if one label is absent.
-BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 # For regressions whose single probabilities matter, and not only the order that they give.
 STRICT_TOLERANCE = 1e-10
 
@@ -48,34 +47,31 @@ class ModelSpec(ABC):
         return dataclasses.asdict(self)
 
     @abstractmethod
-    def fit(self, laps: DataFrame, features: Sequence[str], label: str = LABEL) -> Transformer:
-        """Learn from ``laps``; the result adds the usual ``probability`` vector to any laps."""
+    def fit(self, training: TrainingSet, features: Sequence[str]) -> Transformer:
+        """Learn a model that adds the usual ``probability`` vector to any laps."""
 
 
 @dataclass(frozen=True, kw_only=True)
 class PipelineSpec(ModelSpec):
     """Preprocessing and one classifier. ``automatic`` lets the data choose the preprocessing."""
 
-    missing: ClassVar[str] = "marker"
-    linear: ClassVar[bool] = False
+    encoding: ClassVar[Encoding] = Encoding.MARKED
 
     automatic: bool = False
 
-    def preprocessing(self, features: Sequence[str]) -> Estimator:
+    def preprocessing(self, features: Sequence[str]) -> Preprocessing:
         if self.automatic:
-            return AutomaticPreprocessing(features, self.missing, self.linear)
-        numeric = [name for name in features if name not in CATEGORICAL_FEATURES]
-        categorical = [name for name in features if name in CATEGORICAL_FEATURES]
-        return DeclaredPreprocessing(numeric, categorical, self.missing, self.linear)
-
-    def fit(self, laps: DataFrame, features: Sequence[str], label: str = LABEL) -> PipelineModel:
-        """Fit preprocessing and classifier on all ``laps``; null features drop none of them."""
-        require_safe_features(features, label)
-        require_columns(laps, ["id", *features, label])
-        encoder = self.preprocessing(features).fit(laps)
-        target = F.col(label).cast("double").alias("label", metadata=BINARY_LABEL)
-        encoded = encoder.transform(laps).select("id", FEATURE_VECTOR, target)
-        return PipelineModel([*encoder.stages, self.fit_classifier(encoded)])
+            return AutomaticPreprocessing(tuple(features), self.encoding)
+        numeric = tuple(name for name in features if name not in CATEGORICAL_FEATURES)
+        categorical = tuple(name for name in features if name in CATEGORICAL_FEATURES)
+        return DeclaredPreprocessing(numeric, categorical, self.encoding)
+
+    def fit(self, training: TrainingSet, features: Sequence[str]) -> PipelineModel:
+        """Fit preprocessing and classifier on all training laps; null features drop none."""
+        require_safe_features(features, training.label)
+        require_columns(training.laps, ["id", *features, training.label])
+        encoder, encoded = training.encoded(self.preprocessing(features))
+        return PipelineModel([*encoder.copy().stages, self.fit_classifier(encoded)])
 
     @abstractmethod
     def fit_classifier(self, encoded: DataFrame) -> Transformer:
@@ -100,8 +96,7 @@ class Logistic(PipelineSpec):
     """
 
     family: ClassVar[str] = "logistic"
-    missing: ClassVar[str] = "median"
-    linear: ClassVar[bool] = True
+    encoding: ClassVar[Encoding] = Encoding.LINEAR
 
     inverse_penalty: float = 1.0
     balanced: bool = False
@@ -176,7 +171,7 @@ class Forest(PipelineSpec):
     """The mean of trees grown on bootstrap samples with a random choice of features per split."""
 
     family: ClassVar[str] = "forest"
-    missing: ClassVar[str] = "median"
+    encoding: ClassVar[Encoding] = Encoding.FILLED
 
     n_trees: int = 200
     max_depth: int = 5
@@ -201,8 +196,7 @@ class AnyClassifier(PipelineSpec):
     """Any probabilistic Spark ML classifier, on standardised numbers and category indicators."""
 
     family: ClassVar[str] = "custom"
-    missing: ClassVar[str] = "median"
-    linear: ClassVar[bool] = True
+    encoding: ClassVar[Encoding] = Encoding.LINEAR
 
     make_classifier: Callable[[], Estimator]
 

@@ -1,15 +1,18 @@
-"""Pipelines that turn feature columns into the vector that a classifier reads.
+"""Turning feature columns into the vector that a classifier reads.
 
-They are fitted together with the classifier, so they only ever see training laps. Once fitted they
-consist of Spark's own stages, and a saved model loads without this library.
+Preprocessing is fitted on the same laps as its classifier, so it never sees validation laps. Once
+fitted it consists of Spark's own stages, and a saved model loads without this library.
 """
 
 from __future__ import annotations
 
 import math
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from enum import Enum
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import (
     FeatureHasher,
     OneHotEncoder,
@@ -31,6 +34,14 @@ MAX_CATEGORIES = 40
 HASHED_WIDTH = 32
 
 
+class Encoding(Enum):
+    """What a kind of classifier needs of its inputs."""
+
+    MARKED = "missing numbers are marked, and categories are numbered"
+    FILLED = "missing numbers become the median, and categories are numbered"
+    LINEAR = "numbers are filled and standardised, and categories become indicators"
+
+
 def _adding_columns(expressions: Mapping[str, str]) -> SQLTransformer:
     added = [f"{expression} AS `{name}`" for name, expression in expressions.items()]
     return SQLTransformer(statement=f"SELECT {', '.join(['*', *added])} FROM __THIS__")
@@ -76,70 +87,73 @@ def median_imputation(
     return expressions
 
 
-class DeclaredPreprocessing(Estimator):
-    """Preprocessing for columns whose roles the caller names.
+class Preprocessing(ABC):
+    """A description of preprocessing. Models with equal descriptions can share one fit."""
 
-    ``missing`` is ``median`` or ``marker``. A ``linear`` model gets standardised numbers and one
-    indicator per category; trees get plain numbers and split on the categories themselves.
-    ``extra`` columns are added to the vector as they are.
-    """
+    @abstractmethod
+    def fit(self, laps: DataFrame) -> PipelineModel:
+        """Stages that add ``FEATURE_VECTOR`` to any laps."""
+
+
+@dataclass(frozen=True)
+class NoPreprocessing(Preprocessing):
+    """Numbers without nulls, taken as they are."""
+
+    features: tuple[str, ...]
+
+    def fit(self, laps: DataFrame) -> PipelineModel:
+        assembler = VectorAssembler(inputCols=list(self.features), outputCol=FEATURE_VECTOR)
+        return PipelineModel([assembler])
+
+
+@dataclass(frozen=True)
+class DeclaredPreprocessing(Preprocessing):
+    """For columns whose roles the caller names. ``extra`` columns are taken as they are."""
+
+    numeric: tuple[str, ...]
+    categorical: tuple[str, ...]
+    encoding: Encoding
+    extra: tuple[str, ...] = ()
 
-    def __init__(
-        self,
-        numeric: Sequence[str],
-        categorical: Sequence[str],
-        missing: str,
-        linear: bool,
-        extra: Sequence[str] = (),
-    ):
-        super().__init__()
-        self.numeric = numeric
-        self.categorical = categorical
-        self.missing = missing
-        self.linear = linear
-        self.extra = extra
-
-    def _fit(self, dataset: DataFrame) -> PipelineModel:
-        if self.missing == "median":
-            expressions = median_imputation(dataset, self.numeric, standardize=self.linear)
+    def fit(self, laps: DataFrame) -> PipelineModel:
+        if self.encoding is Encoding.MARKED:
+            numbers = {name: _filled(name, MISSING_MARKER) for name in self.numeric}
         else:
-            expressions = {name: _filled(name, MISSING_MARKER) for name in self.numeric}
-        expressions = {f"{name}__number": sql for name, sql in expressions.items()}
+            numbers = median_imputation(laps, self.numeric, self.encoding is Encoding.LINEAR)
+        expressions = {f"{name}__number": sql for name, sql in numbers.items()}
 
         inputs, encoders = list(expressions), []
         for name in self.categorical:
-            if vocabulary := distinct_values(dataset, name):
+            if vocabulary := distinct_values(laps, name):
                 # The prefix admits the empty string, which Spark refuses as a category's name.
                 expressions[f"{name}__text"] = f"concat('=', `{name}`)"
                 encoders += self._category_stages(name, [f"={value}" for value in vocabulary])
                 inputs.append(encoders[-1].getOutputCol())
         assembler = VectorAssembler(inputCols=[*inputs, *self.extra], outputCol=FEATURE_VECTOR)
-        return Pipeline(stages=[_adding_columns(expressions), *encoders, assembler]).fit(dataset)
+        return Pipeline(stages=[_adding_columns(expressions), *encoders, assembler]).fit(laps)
 
     def _category_stages(self, name: str, labels: list[str]) -> list:
         """Null and unseen values share the last index, which as indicators is all zeros."""
         index = f"{name}__index"
         stages = [StringIndexerModel.from_labels(labels, f"{name}__text", index, "keep")]
-        if self.linear:
+        if self.encoding is Encoding.LINEAR:
             stages.append(OneHotEncoder(inputCol=index, outputCol=f"{name}__flags", dropLast=True))
         return stages
 
 
-class AutomaticPreprocessing(Estimator):
-    """Preprocessing chosen from each column's type and training values.
+@dataclass(frozen=True)
+class AutomaticPreprocessing(Preprocessing):
+    """Chosen from each column's type and training values.
 
     Text is a category, or is hashed if it has many values; everything else is a number. Columns
     without values are left out, and filled numbers get an indicator of having been missing.
     """
 
-    def __init__(self, features: Sequence[str], missing: str, linear: bool):
-        super().__init__()
-        self.features = features
-        self.missing = missing
-        self.linear = linear
+    features: tuple[str, ...]
+    encoding: Encoding
 
-    def _fit(self, dataset: DataFrame) -> PipelineModel:
-        profiles = dataset.agg(
+    def fit(self, laps: DataFrame) -> PipelineModel:
+        profiles = laps.agg(
             *[
                 F.struct(
                     F.approx_count_distinct(name).alias("n_values"),
@@ -148,26 +162,26 @@ class AutomaticPreprocessing(Estimator):
                 for name in self.features
             ]
         ).first()
-        types = dict(dataset.dtypes)
+        types = dict(laps.dtypes)
         usable = [name for name in self.features if profiles[name].n_values]
-        numeric = [name for name in usable if types[name] != "string"]
+        numeric = tuple(name for name in usable if types[name] != "string")
         texts = [name for name in usable if types[name] == "string"]
-        categorical = [name for name in texts if profiles[name].n_values <= MAX_CATEGORIES]
+        categorical = tuple(name for name in texts if profiles[name].n_values <= MAX_CATEGORIES)
 
         flags = {
             f"{name}__missing": f"CAST(`{name}` IS NULL AS DOUBLE)"
             for name in numeric
-            if self.missing == "median" and profiles[name].has_nulls
+            if self.encoding is not Encoding.MARKED and profiles[name].has_nulls
         }
         hashers = [
             FeatureHasher(inputCols=[name], outputCol=f"{name}__hashed", numFeatures=HASHED_WIDTH)
             for name in texts
             if name not in categorical
         ]
-        extra = [*flags, *(hasher.getOutputCol() for hasher in hashers)]
+        extra = (*flags, *(hasher.getOutputCol() for hasher in hashers))
         first = PipelineModel([_adding_columns(flags), *hashers])
-        rest = DeclaredPreprocessing(numeric, categorical, self.missing, self.linear, extra)
-        return PipelineModel([*first.stages, *rest.fit(first.transform(dataset)).stages])
+        rest = DeclaredPreprocessing(numeric, categorical, self.encoding, extra)
+        return PipelineModel([*first.stages, *rest.fit(first.transform(laps)).stages])
 
 
 def vector_width(encoded: DataFrame) -> int:

@@ -6,7 +6,6 @@ them and studying their errors all need the out-of-fold scores, so those are the
 
 from __future__ import annotations
 
-import math
 import time
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -18,19 +17,17 @@ from pyspark.sql import functions as F
 
 from stintwise.errors import DataCheckError
 from stintwise.models.families import ModelSpec, with_score
+from stintwise.models.training import TrainingSet
 from stintwise.operators.checks import require_disjoint_groups
 from stintwise.operators.comparison import summarize_folds
 from stintwise.operators.feature_sets import feature_set
-from stintwise.operators.frames import distinct_values, small_table, union_all
+from stintwise.operators.frames import distinct_values, small_table
 from stintwise.operators.ranking import rank_metrics
 from stintwise.session import run_concurrently
 from stintwise.sources.schemas import EVENT_COLUMNS, LABEL
-from stintwise.sources.scratch import checkpoint, materialize
+from stintwise.sources.scratch import ScratchTable
 
-# A fit passes over its laps hundreds of times. Below the first size, starting a task costs more
-# than its work; above the second, a task's cached laps crowd the executor's memory.
-MIN_LAPS_PER_TASK = 60_000
-MAX_LAPS_PER_TASK = 1_000_000
+Folds = tuple[int, ...]
 
 
 @dataclass(frozen=True)
@@ -77,32 +74,29 @@ class CrossValidation:
         )
 
 
-def training_layout(laps: DataFrame) -> DataFrame:
-    """Store laps in even partitions whose content and order follow from the ids alone.
+def score_held_out(
+    laps: DataFrame, runs: Sequence[Run], held_out: Sequence[Folds], label: str = LABEL
+) -> tuple[DataFrame, dict[tuple[str, Folds], HeldOutScores]]:
+    """For each run and each tuple of folds, fit on the other folds and score those of the tuple.
 
-    Spark's learners draw their random numbers per partition, so this is what makes a fit
-    repeatable. ``laps`` is read twice and should be cheap to compute.
+    Returns all scores together, and apart by run name and tuple. The models are not kept.
     """
-    n_laps = laps.count()
-    cores = laps.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(
-        1, min(cores, math.ceil(n_laps / MIN_LAPS_PER_TASK)), math.ceil(n_laps / MAX_LAPS_PER_TASK)
-    )
-    return checkpoint(laps.repartition(n_tasks, "id").sortWithinPartitions("id"))
+    table = ScratchTable(laps.sparkSession)
+    training = {folds: TrainingSet(laps, label).without_folds(*folds) for folds in held_out}
 
+    def fit_and_score(task: tuple[Run, Folds]) -> tuple[tuple[str, Folds], HeldOutScores]:
+        run, folds = task
+        started = time.perf_counter()
+        model = run.model.fit(training[folds], run.features)
+        fitted = time.perf_counter()
+        scored = with_score(model, laps.where(F.col("fold_idx").isin(*folds)))
+        name, y_true = F.lit(run.name).alias("run_name"), F.col(label).alias("y_true")
+        scores = table.add(scored.select(name, "id", "fold_idx", y_true, "y_score"))
+        outcome = HeldOutScores(scores, fitted - started, time.perf_counter() - fitted)
+        return (run.name, folds), outcome
 
-def score_held_out(
-    laps: DataFrame, run: Run, held_out: Sequence[int], label: str = LABEL
-) -> HeldOutScores:
-    """Fit on all other folds and score the ``held_out`` ones. The model itself is not kept."""
-    is_held_out = F.col("fold_idx").isin(*held_out)
-    started = time.perf_counter()
-    model = run.model.fit(laps.where(~is_held_out), run.features, label)
-    fitted = time.perf_counter()
-    scores = with_score(model, laps.where(is_held_out)).select(
-        F.lit(run.name).alias("run_name"), "id", "fold_idx", F.col(label).alias("y_true"), "y_score"
-    )
-    return HeldOutScores(materialize(scores), fitted - started, time.perf_counter() - fitted)
+    outcomes = dict(run_concurrently(laps.sparkSession, fit_and_score, product(runs, held_out)))
+    return table.read(), outcomes
 
 
 def cross_validate(
@@ -114,7 +108,7 @@ def cross_validate(
 ) -> CrossValidation:
     """Score each fold with a model, preprocessing included, that saw only the other folds.
 
-    ``laps`` has ``id`` and ``fold_idx`` and comes from :func:`training_layout`. ``folds`` names the
+    ``laps`` has ``id`` and ``fold_idx`` and comes from ``training_layout``. ``folds`` names the
     folds to score, by default all. Fails if a group of ``group_columns`` lies in several folds;
     pass none to allow that.
     """
@@ -126,25 +120,20 @@ def cross_validate(
     if len(present) < 2:
         raise DataCheckError("cross-validation needs laps in at least two folds")
 
-    tasks = list(product(runs, folds or present))
-    outcomes = run_concurrently(
-        laps.sparkSession, lambda task: score_held_out(laps, task[0], [task[1]], label), tasks
-    )
-    scores = union_all(outcome.scores for outcome in outcomes)
-    by_fold = {(run.name, fold): out for (run, fold), out in zip(tasks, outcomes, strict=True)}
-    return CrossValidation(runs, scores, _fold_scores(scores, runs, by_fold, laps.count()))
+    scores, outcomes = score_held_out(laps, runs, [(fold,) for fold in folds or present], label)
+    return CrossValidation(runs, scores, _fold_scores(scores, runs, outcomes, laps.count()))
 
 
 def _fold_scores(
     scores: DataFrame,
     runs: Sequence[Run],
-    outcomes: Mapping[tuple[str, int], HeldOutScores],
+    outcomes: Mapping[tuple[str, Folds], HeldOutScores],
     n_laps: int,
 ) -> DataFrame:
     n_features = {run.name: len(run.features) for run in runs}
     records = []
     for fold in sorted(rank_metrics(scores, ["run_name", "fold_idx"]).collect()):
-        outcome = outcomes[fold.run_name, fold.fold_idx]
+        outcome = outcomes[fold.run_name, (fold.fold_idx,)]
         records.append(
             {
                 "run_name": fold.run_name,

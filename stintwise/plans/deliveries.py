@@ -63,6 +63,7 @@ def csv_rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("side", "rejection", "delivery_id")
         .count()
     )
+    # Stored first, or the filter would be pushed into the scan and parse every line again.
     return (
         materialize(outcomes)
         .dropna()

@@ -5,14 +5,15 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stintwise.errors import MissingInputError
 from stintwise.functions.keys import SEED
 from stintwise.models.families import TUNED_BOOSTED, PipelineSpec
 from stintwise.models.store import SavedModel, load_model, save_model
-from stintwise.models.validation import CrossValidation, Run, cross_validate, training_layout
+from stintwise.models.training import TrainingSet, training_layout
+from stintwise.models.validation import CrossValidation, Run, cross_validate
 from stintwise.operators.checks import require_disjoint_groups
 from stintwise.operators.feature_sets import FULL_FEATURES
 from stintwise.operators.features import (
@@ -46,6 +47,14 @@ def run_tags(
     }
 
 
+def _model_input(laps: DataFrame, further: Sequence[str] = ()) -> DataFrame:
+    """Laps without a valid label are history for the others, so they are left out last."""
+    columns = dict.fromkeys(["id", *EVENT_COLUMNS, *FULL_FEATURES, *further, LABEL])
+    given = [name for name in columns if name not in HISTORY_FEATURES + CANDIDATE_FEATURES]
+    features = with_lap_features(CAR_RACE.select(laps, [*FEATURE_INPUTS, *given]))
+    return features.where(F.col(LABEL).isin(0, 1)).select(*columns)
+
+
 @dataclass(frozen=True)
 class Study:
     """The input tables in ``data_dir`` and everything that has been stored about them."""
@@ -97,29 +106,23 @@ class Study:
             )
         return frozen.read()
 
-    def _labelled_features(self, is_wanted_year: Column, further: Sequence[str]) -> DataFrame:
-        # A season is part of the sequence key, so it can be chosen at the scan. Laps without a
-        # valid label are history for the others and go only after the features are computed.
-        laps = self.input("laps_train").where(is_wanted_year)
-        columns = dict.fromkeys(["id", *EVENT_COLUMNS, *FULL_FEATURES, *further, LABEL])
-        given = [name for name in columns if name not in HISTORY_FEATURES + CANDIDATE_FEATURES]
-        features = with_lap_features(CAR_RACE.select(laps, [*FEATURE_INPUTS, *given]))
-        return features.where(F.col(LABEL).isin(0, 1)).select(*columns)
-
     def development_laps(self, *further: str) -> DataFrame:
         """Id, event, full features, ``further`` columns and label of the laps to learn from.
 
         Both the frozen ids and any laps of the holdout season that arrived later are left out.
         """
         frozen = self.holdout_ids()
-        laps = self._labelled_features(F.col("race_year") != HOLDOUT_YEAR, further)
-        return laps.join(frozen, "id", "left_anti")
+        laps = self.input("laps_train").where(F.col("race_year") != HOLDOUT_YEAR)
+        # Frozen laps outside their season are rare. Finding them by id first spares the wide rows
+        # a shuffle against the whole holdout.
+        strays = materialize(laps.select("id").join(frozen, "id", "left_semi"))
+        return _model_input(laps, further).join(strays, "id", "left_anti")
 
     def holdout_laps(self) -> DataFrame:
         """The frozen laps that have a valid label, in the form of :meth:`development_laps`."""
         frozen = self.holdout_ids()
-        laps = self._labelled_features(F.col("race_year") == HOLDOUT_YEAR, ())
-        return laps.join(frozen, "id", "left_semi")
+        laps = self.input("laps_train").where(F.col("race_year") == HOLDOUT_YEAR)
+        return _model_input(laps).join(frozen, "id", "left_semi")
 
     def folded_laps(self, *further: str) -> DataFrame:
         """:meth:`development_laps` in the event folds that all experiments share."""
@@ -163,7 +166,7 @@ class Study:
     def save_final_model(self, model: PipelineSpec = TUNED_BOOSTED) -> DataFrame:
         """Fit on all development laps and save; returns their scores before and after loading."""
         laps = training_layout(materialize(self.development_laps().drop(*EVENT_COLUMNS)))
-        fitted = model.fit(laps, FULL_FEATURES)
+        fitted = model.fit(TrainingSet(laps), FULL_FEATURES)
         return save_model(self.workspace.folder("final_model"), fitted, model.family, laps)
 
     def final_model(self) -> SavedModel:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -46,7 +47,10 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not create {path}")
 
 
-def remove_at_exit(spark: SparkSession, path: str) -> None:
-    """Remove a folder that this application created when the application ends."""
+def create_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Create a new folder in ``parent``. It alone is removed when the application ends."""
+    path = f"{parent}/temporary-{uuid.uuid4().hex}"
     file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    return path

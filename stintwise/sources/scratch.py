@@ -26,22 +26,29 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+class ScratchTable:
+    """A Parquet table that several threads can add to. It lasts until the application ends."""
 
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.path = files.create_temporary_folder(spark, shared_folder(spark))
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once into a Parquet table that lasts until the application ends.
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` into the table and return them as stored."""
+        part = f"{self.path}/{uuid.uuid4().hex}"
+        rows.write.parquet(part)
+        return self.spark.read.schema(rows.schema).parquet(part)
 
-    Later steps read only the columns they need, and Spark plans their joins from the table's true
-    size. ``spark`` is the session that reads the table back, by default that of ``rows``.
+    def read(self) -> DataFrame:
+        return self.spark.read.parquet(self.path, recursiveFileLookup=True)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a scratch table.
+
+    Later steps read only the columns they need, and Spark plans their joins from the true size.
     """
-    spark = spark or rows.sparkSession
-    path = new_folder(spark, "intermediate")
-    rows.write.parquet(path)
-    files.remove_at_exit(spark, path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return ScratchTable(rows.sparkSession).add(rows)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -143,7 +143,7 @@ class Workspace:
     def open(cls, spark: SparkSession, work_dir: str | None = None) -> Workspace:
         """The workspace at ``work_dir``, or a new one in the cluster's shared folder."""
         if work_dir is None:
-            work_dir = scratch.new_folder(spark, "study")
+            work_dir = f"{scratch.shared_folder(spark)}/study-{uuid.uuid4().hex}"
             logger.info("results are stored in %s", work_dir)
         return cls(spark, str(work_dir))
 

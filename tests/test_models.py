@@ -24,7 +24,8 @@ from stintwise.models.families import (
 from stintwise.models.preprocessing import HASHED_WIDTH, vector_width
 from stintwise.models.search import SEARCH_SPACES, BudgetedSearch, draw_settings
 from stintwise.models.stacking import nested_stack_scores
-from stintwise.models.validation import Run, cross_validate, training_layout
+from stintwise.models.training import TrainingSet, training_layout
+from stintwise.models.validation import Run, cross_validate
 from stintwise.operators.feature_sets import RAW_FEATURES
 from stintwise.plain_sql import plain_sql
 from stintwise.plans.comparison import BASE_RUNS, stack_oof_scores
@@ -55,8 +56,8 @@ class Fixed(ModelSpec):
     expression: str
     shown: list = field(default_factory=list)
 
-    def fit(self, laps, features, label="pit_next_lap"):
-        self.shown.append(sorted({row.fold_idx for row in laps.collect()}))
+    def fit(self, training, features):
+        self.shown.append(sorted({row.fold_idx for row in training.laps.collect()}))
         return Formula(self.expression)
 
 
@@ -65,6 +66,10 @@ def laps(spark, odd_dir):
     return Study.with_holdout(spark, odd_dir).folded_laps()
 
 
+def fit(model: ModelSpec, laps, features=RAW_FEATURES):
+    return model.fit(TrainingSet(laps), features)
+
+
 def scores_by_id(scored, column="y_score") -> dict[int, float]:
     return dict(scored.select("id", column).collect())
 
@@ -81,7 +86,7 @@ def scores_by_id(scored, column="y_score") -> dict[int, float]:
     ids=lambda model: model.family,
 )
 def test_every_family_learns_and_scores_nulls_and_unseen_compounds(spark, laps, model):
-    fitted = model.fit(laps.where("race_year <> 2024"), RAW_FEATURES)
+    fitted = fit(model, laps.where("race_year <> 2024"))
     held_out = with_score(fitted, laps.where("race_year = 2024")).toPandas()
     assert pairwise_auc(held_out.pit_next_lap, held_out.y_score) > 0.7
     strange = frame(spark, [lap(1, compound="UNSEEN"), lap(2, **dict.fromkeys(RAW_FEATURES))])
@@ -94,24 +99,24 @@ def test_every_family_learns_and_scores_nulls_and_unseen_compounds(spark, laps,
 def test_a_handful_of_laps_with_empty_columns_can_be_fitted(spark, model):
     few = [lap(no, pit_next_lap=no % 2, compound=None, stint=None) for no in range(4)]
     rows = frame(spark, few)
-    scored = with_score(model.fit(training_layout(rows), RAW_FEATURES), rows)
+    scored = with_score(fit(model, training_layout(rows)), rows)
     assert scored.where("y_score BETWEEN 0 AND 1").count() == 4
 
 
 def test_the_prior_is_the_share_of_positive_laps(laps):
-    scored = with_score(Prior().fit(laps, RAW_FEATURES), laps).toPandas()
+    scored = with_score(fit(Prior(), laps), laps).toPandas()
     assert np.allclose(scored.y_score, scored.pit_next_lap.mean())
 
 
 def test_boosting_keeps_its_limits_and_stops_when_trees_no_longer_help(laps):
-    capped = Boosted(max_trees=3, max_leaves=7, stopping_share=0).fit(laps, RAW_FEATURES).stages[-1]
+    capped = fit(Boosted(max_trees=3, max_leaves=7, stopping_share=0), laps).stages[-1]
     assert [tree.depth for tree in capped.trees] == [3, 3, 3]
-    assert Boosted(max_leaves=7).fit(laps, ["track_position"]).stages[-1].getNumTrees < 20
+    assert fit(Boosted(max_leaves=7), laps, ["track_position"]).stages[-1].getNumTrees < 20
 
 
 def test_a_fit_does_not_depend_on_how_the_laps_were_laid_out(laps):
     first, second = [
-        with_score(Forest(n_trees=5).fit(training_layout(rows), RAW_FEATURES), laps)
+        with_score(fit(Forest(n_trees=5), training_layout(rows)), laps)
         for rows in (laps, laps.repartition(5).sortWithinPartitions(F.desc("id")))
     ]
     assert scores_by_id(first) == scores_by_id(second)
@@ -130,9 +135,9 @@ def test_automatic_preprocessing_follows_the_data(spark):
 
 def test_unfit_inputs_are_refused(laps):
     with pytest.raises(DataCheckError, match="not allowed as features: pit_next_lap"):
-        BudgetedSearch().fit(laps, ["stint", "pit_next_lap"])
+        fit(BudgetedSearch(), laps, ["stint", "pit_next_lap"])
     with pytest.raises(DataCheckError, match="both labels"):
-        Logistic().fit(laps.where("pit_next_lap = 0"), ["stint"])
+        fit(Logistic(), laps.where("pit_next_lap = 0"), ["stint"])
     with pytest.raises(DataCheckError, match="several fold_idx"):
         cross_validate(laps.withColumn("fold_idx", F.col("id") % 2), [Run("prior", Prior())])
 
@@ -195,7 +200,7 @@ def test_the_labels_of_a_fold_never_reach_its_nested_stack(laps):
 def test_the_search_picks_the_best_model_that_it_had_time_for(laps, seconds, winner):
     portfolio = {"poor": Fixed("1 - pit_next_lap"), "good": Fixed("pit_next_lap")}
     search = BudgetedSearch(portfolio=list(portfolio.values()), time_limit_s=seconds)
-    chosen = search.fit(laps.where("fold_idx > 0"), RAW_FEATURES)
+    chosen = fit(search, laps.where("fold_idx > 0"))
     assert [model.expression for model in chosen.models] == [portfolio[winner].expression]
     assert portfolio["good"].shown == ([[1, 2, 3]] if seconds else [])
 
