@@ -29,7 +29,7 @@ from stintwise.models.preprocessing import (
     Preprocessing,
     largest_vocabulary,
 )
-from stintwise.models.training import TrainingSet
+from stintwise.models.training import TrainingSet, merge_equal_rows
 from stintwise.operators.checks import require_columns
 from stintwise.operators.feature_sets import CATEGORICAL_FEATURES, require_safe_features
 
@@ -157,13 +157,24 @@ class Boosted(PipelineSpec):
             validationTol=self.min_gain * self.learning_rate,
             seed=self.seed,
         )
-        if self.stopping_share:
-            draw = seeded_hash(self.seed, F.lit("early stopping"), "id") / 2.0**64 + 0.5
-            encoded = encoded.withColumn("judges", draw < self.stopping_share)
-            # With very few laps, the draw can leave none on one side.
-            if not any(encoded.where(side).isEmpty() for side in ("judges", "NOT judges")):
-                classifier.setValidationIndicatorCol("judges")
-        return classifier.fit(encoded)
+        draw = seeded_hash(self.seed, F.lit("early stopping"), "id") / 2.0**64 + 0.5
+        laps = encoded.withColumn("judges", draw < self.stopping_share).drop("id")
+        n_laps, n_judges, n_kinds = laps.agg(
+            F.count("*"), F.count_if("judges"), F.approx_count_distinct(F.xxhash64(*laps.columns))
+        ).first()
+        # With very few laps, the draw can leave none on one side.
+        if 0 < n_judges < n_laps:
+            classifier.setValidationIndicatorCol("judges")
+
+        # Most features are small counts, so the kinds of lap grow far slower than the laps. One
+        # weighted row per kind poses the same problem, as long as the trees do not draw rows.
+        leaf_share = (self.min_leaf_laps - 0.5) / max(n_laps - n_judges, 1)
+        if self.row_share == 1 and 2 * n_kinds <= n_laps and leaf_share < 0.5:
+            laps = merge_equal_rows(laps, "weight")
+            classifier.setParams(
+                weightCol="weight", minInstancesPerNode=1, minWeightFractionPerNode=leaf_share
+            )
+        return classifier.fit(laps)
 
 
 @dataclass(frozen=True, kw_only=True)

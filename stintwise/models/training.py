@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stintwise.models.preprocessing import FEATURE_VECTOR, Preprocessing
 from stintwise.sources.schemas import LABEL
-from stintwise.sources.scratch import checkpoint
+from stintwise.sources.scratch import checkpoint, materialize
 
 # A fit passes over its laps hundreds of times. Below the first size, starting a task costs more
 # than its work; above the second, a task's cached laps crowd the executor's memory.
@@ -36,6 +36,14 @@ def training_layout(laps: DataFrame) -> DataFrame:
     return checkpoint(laps.repartition(n_tasks, "id").sortWithinPartitions("id"))
 
 
+def merge_equal_rows(rows: DataFrame, weight: str) -> DataFrame:
+    """Each distinct row once, with how often it occurs as ``weight``, in the training layout."""
+    merged = rows.groupBy(*rows.columns).agg(
+        F.count("*").cast("double").alias(weight), F.xxhash64(*rows.columns).alias("id")
+    )
+    return training_layout(materialize(merged))
+
+
 class TrainingSet:
     """Labelled laps. Models that need the same preprocessing of them share one fit of it."""
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor, as_completed
 from typing import TypeVar
@@ -24,6 +25,18 @@ SESSION_DEFAULTS = {
     ),
 }
 
+# On one machine, most of the time goes into planning many small Spark jobs and compiling them.
+LOCAL_DEFAULTS = {
+    "spark.sql.shuffle.partitions": str(os.cpu_count() or 8),
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -Xmn1g -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+    ),
+    "spark.broadcast.blockSize": "512k",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -32,6 +45,8 @@ def build_session(
     builder = SparkSession.builder.appName("stintwise")
     if master:
         builder = builder.master(master)
+        if master.startswith("local"):
+            builder = builder.config(map=LOCAL_DEFAULTS)
     return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 

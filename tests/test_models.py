@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import Transformer
-from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
@@ -114,6 +114,18 @@ def test_boosting_keeps_its_limits_and_stops_when_trees_no_longer_help(laps):
     assert fit(Boosted(max_leaves=7), laps, ["track_position"]).stages[-1].getNumTrees < 20
 
 
+def test_merging_equal_laps_leaves_the_boosted_model_as_it_is(laps):
+    copies = laps.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("id") % 7 + 2)))
+    copies = training_layout(copies.withColumn("id", 10 * F.col("id") + F.col("copy")))
+    model = Boosted(max_trees=3, max_leaves=7, min_leaf_laps=120, stopping_share=0)
+    encoder, encoded = TrainingSet(copies).encoded(model.preprocessing(RAW_FEATURES))
+    merged = model.fit_classifier(encoded)
+    plain = GBTClassifier(maxIter=3, maxDepth=3, minInstancesPerNode=120, maxBins=128).fit(encoded)
+    assert merged.getWeightCol() == "weight"
+    first, second = [scores_by_id(with_score(m, encoder.transform(laps))) for m in (merged, plain)]
+    assert first == pytest.approx(second)
+
+
 def test_a_fit_does_not_depend_on_how_the_laps_were_laid_out(laps):
     first, second = [
         with_score(fit(Forest(n_trees=5), training_layout(rows)), laps)
