@@ -33,6 +33,7 @@ from stintwise.plans import (
 from stintwise.session import build_session
 from stintwise.sources.workspace import Workspace
 from stintwise.streaming import live_laps, monitors
+from stintwise.streaming.runner import Pace
 
 JOB_MODULES = (
     deliveries,
@@ -76,6 +77,9 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Callable[..., DataFra
         flag, default = "--" + name.replace("_", "-"), parameter.default
         if name.endswith("_dir"):
             parser.add_argument(flag, required=default is parameter.empty)
+        elif isinstance(default, Pace):
+            keep_running = 'keep running, with this time between batches, such as "30 seconds"'
+            parser.add_argument("--every", dest=name, type=Pace, default=default, help=keep_running)
         elif isinstance(default, bool):
             parser.add_argument(flag, action="store_true")
         elif isinstance(default, int | str):

@@ -17,6 +17,7 @@ from stintwise.functions.csv_text import (
     split_lines,
     typed_field,
 )
+from stintwise.session import max_window_rows, shuffle_partitions
 from stintwise.sources.schemas import CSV_FILES, LABEL_HEADER, TRAIN_FIELDS
 
 LAP_SIDES = ("train", "test")
@@ -33,10 +34,15 @@ def _with_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def _data_lines(files: DataFrame, *keep: Column | str) -> DataFrame:
-    """One row per data line with its ``row_no``, ``fields`` and the header's ``n_cols``."""
+def _data_lines(files: DataFrame, *keep: Column | str, spread: bool = False) -> DataFrame:
+    """One row per data line with its ``row_no``, ``fields`` and the header's ``n_cols``.
+
+    With ``spread``, the lines of each file are dealt to all tasks before they are split.
+    """
     per_file = files.select(*keep, F.size("header").alias("n_cols"), "data_lines")
     lines = per_file.select("*", F.posexplode("data_lines").alias("row_no", "line"))
+    if spread:
+        lines = lines.repartition(shuffle_partitions(files.sparkSession), "row_no", "line")
     return lines.drop("data_lines").withColumns(
         {"row_no": F.col("row_no").cast("bigint") + 1, "fields": split_fields(F.col("line"))}
     )
@@ -106,7 +112,8 @@ def parse_lap_lines(files: DataFrame, manifest: DataFrame) -> DataFrame:
     text of rejected lines only.
     """
     is_lap_file = F.col("file_name").isin(*[CSV_FILES[side] for side in LAP_SIDES])
-    chosen = manifest.where(is_lap_file & (F.col("delivery_status") == "ok")).select("file_id")
+    chosen = manifest.where(is_lap_file & (F.col("delivery_status") == "ok"))
+    huge_files = chosen.where(F.col("n_rows") > max_window_rows(files.sparkSession))
     places = F.array(
         *[(F.array_position("header", field.csv_header) - 1).cast("int") for field in TRAIN_FIELDS]
     )
@@ -115,6 +122,7 @@ def parse_lap_lines(files: DataFrame, manifest: DataFrame) -> DataFrame:
         "delivery_id",
         _side(),
         places.alias("places"),
+        spread=not huge_files.isEmpty(),
     )
 
     texts = {field: F.get("fields", F.col("places")[no]) for no, field in enumerate(TRAIN_FIELDS)}

@@ -51,7 +51,7 @@ def build_session(
 
 
 def max_window_rows(spark: SparkSession) -> int:
-    """Size above which an ordered group is split over several tasks."""
+    """Rows above which an ordered group, or a delivered file, is split over several tasks."""
     return int(spark.conf.get("spark.stintwise.maxWindowRows", "250000"))
 
 

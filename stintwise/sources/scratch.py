@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +14,8 @@ from stintwise.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -31,7 +36,10 @@ class ScratchTable:
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
-        self.path = files.create_temporary_folder(spark, shared_folder(spark))
+        folder = files.TemporaryFolder(spark, shared_folder(spark))
+        self.path = folder.path
+        if cleanup := _cleanup.get():
+            cleanup.callback(folder.remove)
 
     def add(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` into the table and return them as stored."""
@@ -51,6 +59,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return ScratchTable(rows.sparkSession).add(rows)
 
 
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the scratch tables that this thread makes in the block as soon as the block ends."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, keeping their partitions and the order within each."""
     shared_folder(rows.sparkSession)

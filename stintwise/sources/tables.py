@@ -46,8 +46,10 @@ def labelled_laps(spark: SparkSession, data_dir: str, *columns: str) -> DataFram
 
 def development_laps(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Like :func:`labelled_laps`, without the holdout season."""
-    laps = read_table(spark, data_dir, "laps_train").where(F.col("race_year") != HOLDOUT_YEAR)
-    return _once_per_lap(laps, (LABEL, *columns)).where(F.col(LABEL).isin(0, 1))
+    laps = read_table(spark, data_dir, "laps_train")
+    require_columns(laps, ["race_year"])
+    earlier = laps.where(F.col("race_year") != HOLDOUT_YEAR)
+    return _once_per_lap(earlier, (LABEL, *columns)).where(F.col(LABEL).isin(0, 1))
 
 
 def unlabelled_laps(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

@@ -78,7 +78,8 @@ class VersionedFolder:
 class StoredTable(VersionedFolder):
     """A Parquet table: its newest whole version plus the increments added since.
 
-    With a ``key``, a row of an increment replaces the earlier row with that key.
+    With a ``key``, a row of an increment replaces the earlier row with that key. The key is stored
+    with the table, so only writers have to name it.
     """
 
     key: tuple[str, ...] = ()
@@ -93,7 +94,7 @@ class StoredTable(VersionedFolder):
 
         ``check`` sees the written rows first; if it raises, the table stays as it was.
         """
-        with self.new_version(whole=True, schema=rows.schema.jsonValue()) as path:
+        with self.new_version(whole=True, key=self.key, schema=rows.schema.jsonValue()) as path:
             rows.write.parquet(path, partitionBy=list(partition_by))
             stored = self.spark.read.schema(rows.schema).parquet(path)
             if check:
@@ -102,7 +103,7 @@ class StoredTable(VersionedFolder):
 
     def add(self, rows: DataFrame) -> DataFrame:
         """Append ``rows``, or upsert them if the table has a key, and return them as stored."""
-        with self.new_version(whole=False, schema=rows.schema.jsonValue()) as path:
+        with self.new_version(whole=False, key=self.key, schema=rows.schema.jsonValue()) as path:
             rows.write.parquet(path)
         if self.key and len(self._live_versions()) > MAX_INCREMENTS:
             self.replace(self.read())
@@ -110,15 +111,17 @@ class StoredTable(VersionedFolder):
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not affect the returned DataFrame."""
+        versions = self._live_versions()
+        key = versions[-1].details["key"]
         base, *increments = [
             self.spark.read.schema(StructType.fromJson(details["schema"])).parquet(path)
-            for _, path, details in self._live_versions()
+            for _, path, details in versions
         ]
-        if not (self.key and increments):
+        if not (key and increments):
             return union_all([base, *increments])
         changes = union_all(new.withColumn("_no", F.lit(no)) for no, new in enumerate(increments))
-        untouched = base.join(changes.select(*self.key), list(self.key), "left_anti")
-        current = newest_per_key(changes, self.key, ["_no"]).drop("_no")
+        untouched = base.join(changes.select(*key), key, "left_anti")
+        current = newest_per_key(changes, key, ["_no"]).drop("_no")
         return untouched.unionByName(current).select(*base.columns)
 
     def _live_versions(self) -> list[Version]:

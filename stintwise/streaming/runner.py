@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stintwise.operators.corrections import current_laps
 from stintwise.sources.schemas import FEED_SCHEMA
-from stintwise.sources.scratch import ScratchTable
+from stintwise.sources.scratch import ScratchTable, short_lived_scratch
 from stintwise.sources.tables import table_path
 from stintwise.sources.workspace import Workspace
 
@@ -60,8 +60,9 @@ def run_updates(
     """
 
     def apply_batch(changes: DataFrame, batch_id: int) -> None:
-        # Stored first, so that the state is updated once however often the rows are read.
-        apply(ScratchTable(workspace.spark).add(changes))
+        with short_lived_scratch():
+            # Stored first, so that the state is updated once however often the rows are read.
+            apply(ScratchTable(workspace.spark).add(changes))
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (

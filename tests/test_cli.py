@@ -17,6 +17,11 @@ def test_a_job_takes_its_options_and_exports_its_result(spark, odd_dir, tmp_path
     assert [row["draw_no"] for row in csv.DictReader(exported.read_text().split())] == list("123")
 
 
+def test_a_stream_can_be_told_to_keep_running():
+    arguments = ["stream_lap_ingest", "--data-dir", "laps", "--every", "1 minute"]
+    assert build_parser().parse_args(arguments).pace.interval == "1 minute"
+
+
 def test_a_missing_step_is_reported_without_a_traceback(spark, odd_dir, tmp_path, capsys):
     assert main(["train_baselines", "--data-dir", odd_dir, "--work-dir", str(tmp_path)]) == 1
     assert "run freeze_final_holdout first" in capsys.readouterr().err

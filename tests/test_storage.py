@@ -6,7 +6,7 @@ from stintwise.errors import DataCheckError, MissingInputError
 from stintwise.plain_sql import plain_sql
 from stintwise.plans.study import Study, run_tags
 from stintwise.plans.tracking import append_run_log
-from stintwise.sources import scratch
+from stintwise.sources import files, scratch
 from stintwise.sources import workspace as storage
 from stintwise.sources.run_log import RunEntry, RunLog
 from stintwise.sources.tables import read_table
@@ -50,7 +50,7 @@ def test_upserts_keep_the_latest_row_across_compaction(spark, workspace, monkeyp
         rows = {step % 2: f"step {step}", 10 + step: None}
         table.add(frame(spark, list(rows.items()), COLUMNS))
         expected |= rows
-        assert sorted(table.read().collect()) == sorted(expected.items())
+        assert sorted(workspace.table("laps").read().collect()) == sorted(expected.items())
     assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) <= 3
 
 
@@ -64,6 +64,16 @@ def test_intermediate_tables_lie_in_the_configured_folder(spark):
     assert paths and all(spark.conf.get("spark.checkpoint.dir") in path for path in paths)
 
 
+def test_short_lived_scratch_removes_only_what_was_made_within_it(spark):
+    before = scratch.materialize(spark.range(3))
+    with scratch.short_lived_scratch():
+        within = scratch.ScratchTable(spark)
+        within.add(before)
+    after = scratch.materialize(before)
+    assert not files.exists(spark, within.path)
+    assert before.count() == after.count() == 3
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
