@@ -13,7 +13,8 @@ from stintwise.models.stacking import stack_on_same_folds
 from stintwise.operators import comparison, coverage
 from stintwise.operators.ranking import rank_metrics
 from stintwise.plans.study import Study
-from stintwise.sources.schemas import EVENT_COLUMNS, HOLDOUT_YEAR, LABEL
+from stintwise.session import holdout_year
+from stintwise.sources.schemas import EVENT_COLUMNS, LABEL
 from stintwise.sources.scratch import materialize
 from stintwise.sources.tables import distinct_laps, distinct_scores, read_table, usable_scores
 from stintwise.sources.workspace import Workspace
@@ -32,7 +33,7 @@ def oof_coverage_audit(
 ) -> DataFrame:
     """Check that each run scored every development lap once and left the holdout alone."""
     scores = read_table(spark, data_dir, "model_scores").where(is_finite("y_score"))
-    is_holdout = F.col("race_year") == HOLDOUT_YEAR
+    is_holdout = F.col("race_year") == holdout_year(spark)
     laps = distinct_laps(spark, data_dir, "race_year", LABEL).select(
         "id",
         is_holdout.alias("is_holdout"),

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stintwise.operators.frames import small_table
 from stintwise.plans import drift, exploration, leakage
 from stintwise.session import run_concurrently
+from stintwise.sources.tables import deduplicated_lap_tables
 from stintwise.sources.workspace import Workspace
 
 REPORT_JOBS = (
@@ -30,9 +31,10 @@ REPORT_JOBS = (
 def eda_report(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store the result of every exploration job under ``eda/`` and list the stored tables."""
     workspace = Workspace.open(spark, work_dir)
+    laps_dir = deduplicated_lap_tables(spark, data_dir)
 
     def publish(job: Callable[[SparkSession, str], DataFrame]) -> dict:
-        stored = workspace.publish(f"eda/{job.__name__}", job(spark, data_dir))
+        stored = workspace.publish(f"eda/{job.__name__}", job(spark, laps_dir))
         return {
             "report_table": job.__name__,
             "n_rows": stored.count(),

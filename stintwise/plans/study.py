@@ -24,8 +24,9 @@ from stintwise.operators.features import (
     with_lap_features,
 )
 from stintwise.operators.splits import N_FOLDS, with_group_folds, with_temporal_split
+from stintwise.session import holdout_year
 from stintwise.sources.run_log import RunEntry, RunLog
-from stintwise.sources.schemas import EVENT_COLUMNS, HOLDOUT_YEAR, LABEL
+from stintwise.sources.schemas import EVENT_COLUMNS, LABEL
 from stintwise.sources.scratch import materialize
 from stintwise.sources.tables import read_table
 from stintwise.sources.workspace import Workspace
@@ -94,9 +95,10 @@ class Study:
         """Store the ids of the holdout season, unless that has been done before."""
         frozen = self.workspace.table("holdout_ids")
         if not frozen.exists():
-            split = with_temporal_split(self.input("laps_train"), [HOLDOUT_YEAR])
+            year = holdout_year(self.spark)
+            split = with_temporal_split(self.input("laps_train"), [year])
             require_disjoint_groups(split, EVENT_COLUMNS, "split_side")
-            frozen.replace(split.where(F.col("race_year") == HOLDOUT_YEAR).select("id").distinct())
+            frozen.replace(split.where(F.col("race_year") == year).select("id").distinct())
 
     def holdout_ids(self) -> DataFrame:
         frozen = self.workspace.table("holdout_ids")
@@ -112,7 +114,7 @@ class Study:
         Both the frozen ids and any laps of the holdout season that arrived later are left out.
         """
         frozen = self.holdout_ids()
-        laps = self.input("laps_train").where(F.col("race_year") != HOLDOUT_YEAR)
+        laps = self.input("laps_train").where(F.col("race_year") != holdout_year(self.spark))
         # Frozen laps outside their season are rare. Finding them by id first spares the wide rows
         # a shuffle against the whole holdout.
         strays = materialize(laps.select("id").join(frozen, "id", "left_semi"))
@@ -121,7 +123,7 @@ class Study:
     def holdout_laps(self) -> DataFrame:
         """The frozen laps that have a valid label, in the form of :meth:`development_laps`."""
         frozen = self.holdout_ids()
-        laps = self.input("laps_train").where(F.col("race_year") == HOLDOUT_YEAR)
+        laps = self.input("laps_train").where(F.col("race_year") == holdout_year(self.spark))
         return _model_input(laps).join(frozen, "id", "left_semi")
 
     def folded_laps(self, *further: str) -> DataFrame:

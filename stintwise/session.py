@@ -50,6 +50,11 @@ def build_session(
     return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def holdout_year(spark: SparkSession) -> int:
+    """The season that is kept back for the final confirmation."""
+    return int(spark.conf.get("spark.stintwise.holdoutYear", "2025"))
+
+
 def max_window_rows(spark: SparkSession) -> int:
     """Rows above which an ordered group, or a delivered file, is split over several tasks."""
     return int(spark.conf.get("spark.stintwise.maxWindowRows", "250000"))

@@ -48,7 +48,6 @@ EVENT_COLUMNS = ("race", "race_year")
 # One car in one event: the unit within which a lap has a history.
 SEQUENCE_COLUMNS = ("driver", "race", "race_year")
 
-HOLDOUT_YEAR = 2025
 VALIDATION_YEARS = (2024,)
 # The season in which far fewer laps are labelled as stops than in the others.
 DRIFT_YEAR = 2023

@@ -9,8 +9,10 @@ from stintwise.errors import MissingInputError
 from stintwise.functions.predictions import is_usable_score
 from stintwise.operators.checks import require_columns
 from stintwise.operators.frames import with_finite_doubles
+from stintwise.session import holdout_year
 from stintwise.sources import files
-from stintwise.sources.schemas import HOLDOUT_YEAR, LABEL
+from stintwise.sources.schemas import LABEL
+from stintwise.sources.scratch import shared_folder
 
 LAP_TABLES = {"train": "laps_train", "test": "laps_test"}
 
@@ -28,15 +30,29 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(spark, data_dir, name))
 
 
-def _once_per_lap(laps: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+class DeduplicatedFolder(str):
+    """A ``data_dir`` whose lap tables are known to have no copies."""
+
+
+def deduplicated_lap_tables(spark: SparkSession, data_dir: str) -> DeduplicatedFolder:
+    """Both lap tables without their copies, in scratch space, for many jobs to read in turn."""
+    folder = files.TemporaryFolder(spark, shared_folder(spark))
+    for name in LAP_TABLES.values():
+        laps = with_finite_doubles(read_table(spark, data_dir, name))
+        laps.distinct().write.parquet(f"{folder.path}/{name}.parquet")
+    return DeduplicatedFolder(folder.path)
+
+
+def _once_per_lap(laps: DataFrame, data_dir: str, columns: tuple[str, ...]) -> DataFrame:
     # Rows with one id are copies, so the other columns can be pruned before the shuffle.
     require_columns(laps, ["id", *columns])
-    return with_finite_doubles(laps.select("id", *columns)).distinct()
+    pruned = with_finite_doubles(laps.select("id", *columns))
+    return pruned if isinstance(data_dir, DeduplicatedFolder) else pruned.distinct()
 
 
 def distinct_laps(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Id and ``columns`` of every training lap, once, with NaN and infinities as null."""
-    return _once_per_lap(read_table(spark, data_dir, "laps_train"), columns)
+    return _once_per_lap(read_table(spark, data_dir, "laps_train"), data_dir, columns)
 
 
 def labelled_laps(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -48,13 +64,13 @@ def development_laps(spark: SparkSession, data_dir: str, *columns: str) -> DataF
     """Like :func:`labelled_laps`, without the holdout season."""
     laps = read_table(spark, data_dir, "laps_train")
     require_columns(laps, ["race_year"])
-    earlier = laps.where(F.col("race_year") != HOLDOUT_YEAR)
-    return _once_per_lap(earlier, (LABEL, *columns)).where(F.col(LABEL).isin(0, 1))
+    earlier = laps.where(F.col("race_year") != holdout_year(spark))
+    return _once_per_lap(earlier, data_dir, (LABEL, *columns)).where(F.col(LABEL).isin(0, 1))
 
 
 def unlabelled_laps(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Id and ``columns`` of every test lap, once, with NaN and infinities as null."""
-    return _once_per_lap(read_table(spark, data_dir, "laps_test"), columns)
+    return _once_per_lap(read_table(spark, data_dir, "laps_test"), data_dir, columns)
 
 
 def usable_scores(spark: SparkSession, data_dir: str) -> DataFrame:

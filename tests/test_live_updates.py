@@ -1,6 +1,8 @@
 """Stored tables end up the same however the input is cut into pieces, ordered or interrupted."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -63,6 +65,33 @@ def test_a_window_disappears_when_a_correction_takes_its_only_lap(spark, tmp_pat
     assert n_windows == [1, 0]
 
 
+def test_a_running_stream_takes_in_new_files_until_it_is_stopped(spark, tmp_path):
+    def deliver(lap_id: int) -> str:
+        # A file has to appear in the watched folder all at once.
+        write_tables(tmp_path / "draft", lap_feed=[lap(lap_id, message_id=lap_id, revision=0)])
+        (draft,) = tmp_path.glob("draft/*/*.parquet")
+        (tmp_path / "lap_feed.parquet").mkdir(exist_ok=True)
+        draft.rename(tmp_path / "lap_feed.parquet" / f"{lap_id}.parquet")
+        return str(tmp_path)
+
+    workspace = Workspace.open(spark, tmp_path / "study")
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(
+            live_laps.stream_lap_ingest, spark, deliver(1), workspace.path, pace=Pace("1 second")
+        )
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            assert workspace.table("live_laps").read().count() == 1
+            deliver(2)
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        assert job.result().count() == 2
+
+
 def apply_in_pieces(job, spark, folder):
     """Run a job on the halves of the feed and then on the first half again."""
     first, second = in_pieces("lap_feed", 2)

@@ -125,6 +125,13 @@ def test_the_holdout_is_frozen_once_and_stays_out_of_development(spark, tmp_path
     assert [row.id for row in development_feature_sets(spark, restated, work_dir).collect()] == [1]
 
 
+def test_another_season_can_be_the_holdout(spark, tmp_path):
+    data_dir = write_tables(tmp_path, laps_train=[lap(1, race_year=2025), lap(2, race_year=2026)])
+    with settings(spark, {"spark.stintwise.holdoutYear": 2026}):
+        assert [row.id for row in development_feature_sets(spark, data_dir).collect()] == [1]
+        assert [row.id for row in splits.uniform_lap_sample(spark, data_dir).collect()] == [1]
+
+
 def test_nothing_is_frozen_without_a_holdout_season(spark, tmp_path):
     with pytest.raises(DataCheckError, match="2025"):
         splits.freeze_final_holdout(spark, write_tables(tmp_path, laps_train=[lap(1)]))
