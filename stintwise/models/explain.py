@@ -38,16 +38,16 @@ def permutation_importances(
     """
     spark = laps.sparkSession
     is_right = ((F.col("y_score") > 0.5) == (F.col(label) == 1)).cast("int")
-    judged = materialize(
+    predicted = materialize(
         with_score(model, laps).select("id", *features, label, is_right.alias("was_right"))
     )
-    n_laps, base_accuracy = judged.agg(F.count("*"), F.avg("was_right")).first()
+    n_laps, base_accuracy = predicted.agg(F.count("*"), F.avg("was_right")).first()
 
     seat = seeded_hash(seed, "repeat", "id")
     n_rings = math.ceil((n_laps + 1) / max_window_rows(spark))
     ring = Window.partitionBy("repeat", F.pmod(seat, F.lit(n_rings))).orderBy(seat, "id")
     own = F.struct(*features)
-    seated = judged.withColumn("repeat", F.explode(F.lit(list(range(n_repeats))))).withColumn(
+    seated = predicted.withColumn("repeat", F.explode(F.lit(list(range(n_repeats))))).withColumn(
         "donor", F.coalesce(F.lead(own).over(ring), F.first(own).over(ring))
     )
     differing = [F.when(~F.col(name).eqNullSafe(F.col("donor")[name]), name) for name in features]

@@ -127,7 +127,7 @@ class Boosted(PipelineSpec):
     """Gradient-boosted trees for log loss.
 
     Spark grows trees level by level, so ``max_leaves`` becomes the greatest depth that exceeds it
-    by at most one leaf. A random ``stopping_share`` of the training laps judges each new tree, and
+    by at most one leaf. A random ``stopping_share`` of the training laps tests each new tree, and
     boosting ends with the first one that lowers their loss by less than the share
     ``min_gain * learning_rate``. A ``stopping_share`` of 0 always grows ``max_trees``.
     """
@@ -158,17 +158,17 @@ class Boosted(PipelineSpec):
             seed=self.seed,
         )
         draw = seeded_hash(self.seed, F.lit("early stopping"), "id") / 2.0**64 + 0.5
-        laps = encoded.withColumn("judges", draw < self.stopping_share).drop("id")
-        n_laps, n_judges, n_kinds = laps.agg(
-            F.count("*"), F.count_if("judges"), F.approx_count_distinct(F.xxhash64(*laps.columns))
+        laps = encoded.withColumn("aside", draw < self.stopping_share).drop("id")
+        n_laps, n_aside, n_kinds = laps.agg(
+            F.count("*"), F.count_if("aside"), F.approx_count_distinct(F.xxhash64(*laps.columns))
         ).first()
         # With very few laps, the draw can leave none on one side.
-        if 0 < n_judges < n_laps:
-            classifier.setValidationIndicatorCol("judges")
+        if 0 < n_aside < n_laps:
+            classifier.setValidationIndicatorCol("aside")
 
         # Most features are small counts, so the kinds of lap grow far slower than the laps. One
         # weighted row per kind poses the same problem, as long as the trees do not draw rows.
-        leaf_share = (self.min_leaf_laps - 0.5) / max(n_laps - n_judges, 1)
+        leaf_share = (self.min_leaf_laps - 0.5) / max(n_laps - n_aside, 1)
         if self.row_share == 1 and 2 * n_kinds <= n_laps and leaf_share < 0.5:
             laps = merge_equal_rows(laps, "weight")
             classifier.setParams(

@@ -47,7 +47,10 @@ class Run:
 
 
 class HeldOutScores(NamedTuple):
-    """Scores of laps that a model did not learn from, and what it took to get them."""
+    """Scores of laps that a model did not learn from.
+
+    The timings are elapsed seconds, during which other fits were using the same executors.
+    """
 
     scores: DataFrame
     fit_seconds: float

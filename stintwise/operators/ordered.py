@@ -24,8 +24,8 @@ POSITION, SIZE = "_position", "_size"
 GROUP, CHUNK = "_group", "_chunk"
 # Several chunks per shuffle partition even out the tasks that the chunks are hashed to.
 CHUNKS_PER_PARTITION = 8
-# How many of its rows the size estimate sees of a group that is just at the limit.
-PROBES_AT_LIMIT = 200
+# How many rows an estimate sees of a chunk, or of a group that is just at the window limit.
+PROBES = 200
 
 Columns = Mapping[str, Column]
 WindowColumns = Callable[[WindowSpec], Columns]
@@ -89,7 +89,10 @@ class ChunkedWindows(GroupWindows):
             corrected[f"{name}_total"] = F.col(f"_all_{name}")
         carry = rows.groupBy(GROUP, CHUNK).agg(*[c.alias(name) for name, c in carried.items()])
         within_chunks = super().running(rows, sums, maxima)
-        return within_chunks.join(carry, [GROUP, CHUNK]).withColumns(corrected).drop(*carried)
+        # The join reuses the window's partitions. Left to itself, Spark may take the well
+        # compressed rows for the smaller side and send them all to the one task of the carry.
+        joined = within_chunks.join(carry.hint("shuffle_hash"), [GROUP, CHUNK])
+        return joined.withColumns(corrected).drop(*carried)
 
 
 def over_groups(
@@ -150,11 +153,7 @@ def cumulative_counts(
 
     summed = GroupWindows(keys, order).running(small, sums)
     if large is not None:
-        n_chunks = _chunk_count(rows, n_large)
-        shares = [no / n_chunks for no in range(1, n_chunks)]
-        edges = {-math.inf, *large.approxQuantile(value, shares, 0.25 / n_chunks), math.inf}
-        chunked = Bucketizer(splits=sorted(edges), inputCol=value, outputCol=CHUNK).transform(large)
-        chunked = chunked.withColumn(CHUNK, F.col(CHUNK).cast("int") * (-1 if descending else 1))
+        chunked = _with_quantile_chunks(large, n_large, value, descending)
         summed = summed.unionByName(ChunkedWindows(order).running(chunked, sums).drop(GROUP, CHUNK))
     return summed.withColumnsRenamed({f"{name}_so_far_total": f"{name}_total" for name in counted})
 
@@ -196,7 +195,7 @@ def _split_by_size(rows: DataFrame, keys: Sequence[str]) -> _Split:
     """
     spark = rows.sparkSession
     limit = max_window_rows(spark)
-    fraction = min(1.0, PROBES_AT_LIMIT / limit)
+    fraction = min(1.0, PROBES / limit)
     # As a struct, keys that are null match each other too.
     members = F.struct(F.lit(0), *keys)
     probes = rows.select(members.alias("_members_of")).sample(fraction, SEED)
@@ -221,6 +220,16 @@ def _chunk_count(rows: DataFrame, n_rows: float) -> int:
     return CHUNKS_PER_PARTITION * n_tasks
 
 
+def _with_quantile_chunks(rows: DataFrame, n_rows: float, value: str, reverse: bool) -> DataFrame:
+    """Add a ``CHUNK`` between estimated quantiles. Any edges give the same result in the end."""
+    n_chunks = _chunk_count(rows, n_rows)
+    probes = rows.select(value).sample(min(1.0, PROBES * n_chunks / n_rows), SEED)
+    shares = [no / n_chunks for no in range(1, n_chunks)]
+    edges = {-math.inf, *probes.approxQuantile(value, shares, 0.25 / n_chunks), math.inf}
+    chunked = Bucketizer(splits=sorted(edges), inputCol=value, outputCol=CHUNK).transform(rows)
+    return chunked.withColumn(CHUNK, F.col(CHUNK).cast("int") * (-1 if reverse else 1))
+
+
 def _numbered_in_parallel(rows: DataFrame, order: Sequence[Column], n_ranges: int) -> DataFrame:
     """Add ``POSITION`` and ``SIZE`` by sorting in ranges and counting the rows of earlier ones."""
     # Range boundaries differ between attempts, so the ranges are stored before any use.

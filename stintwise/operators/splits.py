@@ -73,6 +73,7 @@ def _deal(cards: DataFrame, n_cards: int, n_piles: int, seed: int) -> DataFrame:
     dealt in the same way, as the cards of one hand per deck.
     """
     n_decks = math.ceil(n_cards / (n_piles * HANDS_PER_DECK))
+    # A hand holds at most one card per pile, and a deck at most ``HANDS_PER_DECK`` hands.
     hands = cards.groupBy(F.expr(f"card div {n_piles}").alias("hand")).agg(
         F.sort_array(F.collect_list(F.struct("weight", "card")), asc=False).alias("cards")
     )

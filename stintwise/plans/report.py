@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stintwise.operators.frames import small_table
 from stintwise.plans import drift, exploration, leakage
 from stintwise.session import run_concurrently
+from stintwise.sources.scratch import short_lived_scratch
 from stintwise.sources.tables import deduplicated_lap_tables
 from stintwise.sources.workspace import Workspace
 
@@ -31,9 +33,8 @@ REPORT_JOBS = (
 def eda_report(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store the result of every exploration job under ``eda/`` and list the stored tables."""
     workspace = Workspace.open(spark, work_dir)
-    laps_dir = deduplicated_lap_tables(spark, data_dir)
 
-    def publish(job: Callable[[SparkSession, str], DataFrame]) -> dict:
+    def publish(laps_dir: str, job: Callable[[SparkSession, str], DataFrame]) -> dict:
         stored = workspace.publish(f"eda/{job.__name__}", job(spark, laps_dir))
         return {
             "report_table": job.__name__,
@@ -41,5 +42,7 @@ def eda_report(spark: SparkSession, data_dir: str, work_dir: str | None = None)
             "n_cols": len(stored.columns),
         }
 
-    tables = run_concurrently(spark, publish, REPORT_JOBS)
+    with short_lived_scratch():
+        laps_dir = deduplicated_lap_tables(spark, data_dir)
+        tables = run_concurrently(spark, partial(publish, laps_dir), REPORT_JOBS)
     return small_table(spark, tables, "report_table string, n_rows bigint, n_cols int")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor, as_completed
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -80,7 +81,10 @@ def run_concurrently(
     """
     pool = ThreadPoolExecutor(int(spark.conf.get("spark.stintwise.concurrentJobs", "10")))
     try:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item)
+            for item in items
+        ]
         for future in as_completed(futures):
             future.result()
         return [future.result() for future in futures]

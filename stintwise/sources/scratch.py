@@ -31,15 +31,20 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder that lasts until the application, or :func:`short_lived_scratch`, ends."""
+    folder = files.TemporaryFolder(spark, shared_folder(spark))
+    if cleanup := _cleanup.get():
+        cleanup.callback(folder.remove)
+    return folder.path
+
+
 class ScratchTable:
-    """A Parquet table that several threads can add to. It lasts until the application ends."""
+    """A Parquet table in a scratch folder, to which several threads can add."""
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
-        folder = files.TemporaryFolder(spark, shared_folder(spark))
-        self.path = folder.path
-        if cleanup := _cleanup.get():
-            cleanup.callback(folder.remove)
+        self.path = scratch_folder(spark)
 
     def add(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` into the table and return them as stored."""
@@ -61,7 +66,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def short_lived_scratch() -> Iterator[None]:
-    """Remove the scratch tables that this thread makes in the block as soon as the block ends."""
+    """Remove the scratch folders that the block makes as soon as it ends."""
     with ExitStack() as cleanup:
         cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
         yield

@@ -12,7 +12,7 @@ from stintwise.operators.frames import with_finite_doubles
 from stintwise.session import holdout_year
 from stintwise.sources import files
 from stintwise.sources.schemas import LABEL
-from stintwise.sources.scratch import shared_folder
+from stintwise.sources.scratch import scratch_folder
 
 LAP_TABLES = {"train": "laps_train", "test": "laps_test"}
 
@@ -36,11 +36,11 @@ class DeduplicatedFolder(str):
 
 def deduplicated_lap_tables(spark: SparkSession, data_dir: str) -> DeduplicatedFolder:
     """Both lap tables without their copies, in scratch space, for many jobs to read in turn."""
-    folder = files.TemporaryFolder(spark, shared_folder(spark))
+    folder = scratch_folder(spark)
     for name in LAP_TABLES.values():
         laps = with_finite_doubles(read_table(spark, data_dir, name))
-        laps.distinct().write.parquet(f"{folder.path}/{name}.parquet")
-    return DeduplicatedFolder(folder.path)
+        laps.distinct().write.parquet(f"{folder}/{name}.parquet")
+    return DeduplicatedFolder(folder)
 
 
 def _once_per_lap(laps: DataFrame, data_dir: str, columns: tuple[str, ...]) -> DataFrame:

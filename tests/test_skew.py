@@ -1,13 +1,14 @@
 """The plans for oversized groups give the same rows as the plain ones, in smaller tasks."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from stintwise.functions.keys import seeded_hash
-from stintwise.operators.features import SequenceSpec, with_lap_features
+from stintwise.operators.features import HISTORY_FEATURES, SequenceSpec, with_lap_features
 from stintwise.operators.frames import join_group_summary
 from stintwise.operators.ordered import (
     CHUNK,
@@ -16,7 +17,11 @@ from stintwise.operators.ordered import (
     with_shuffled_position,
 )
 from tests.helpers import AS_IF_HUGE, assert_same_records, records, settings
-from tests.made_up import frame, odd_lap, with_copies
+from tests.made_up import frame, lap, odd_lap, with_copies
+
+
+def largest_task_share(rows: list[dict]) -> float:
+    return max(Counter(row["task"] for row in rows).values()) / len(rows)
 
 
 @pytest.mark.parametrize("limit", [2, 150])
@@ -43,6 +48,19 @@ def test_a_hot_group_is_split_even_if_its_order_column_is_constant(spark):
     assert chunked.groupBy("key", "chunk").count().agg(F.max("count")).first()[0] <= 500
 
 
+@pytest.mark.parametrize("broadcast_limit", ["100k", "1m", "1g"])
+def test_one_huge_sequence_ends_up_in_many_tasks(spark, broadcast_limit):
+    laps = frame(spark, [lap(no) for no in range(6000)])
+    limits = {
+        "spark.stintwise.maxWindowRows": 100,
+        "spark.sql.autoBroadcastJoinThreshold": broadcast_limit,
+    }
+    with settings(spark, limits):
+        features = with_lap_features(laps).select(*HISTORY_FEATURES)
+        rows = records(features.withColumn("task", F.spark_partition_id()))
+    assert largest_task_share(rows) < 1 / 3
+
+
 def test_distinct_values_in_a_narrow_range_are_spread_over_tasks(spark):
     rows = spark.range(4000).select((0.5 + F.col("id") * 1e-14).alias("score"))
     limits = {"spark.stintwise.maxWindowRows": 100, "spark.sql.adaptive.enabled": False}
@@ -51,8 +69,7 @@ def test_distinct_values_in_a_narrow_range_are_spread_over_tasks(spark):
         steps = records(counts.withColumn("task", F.spark_partition_id()))
     steps.sort(key=lambda step: step["score"])
     assert [step["n_so_far"] for step in steps] == list(range(1, 4001))
-    tasks = [step["task"] for step in steps]
-    assert max(map(tasks.count, set(tasks))) < len(tasks) / 3
+    assert largest_task_share(steps) < 1 / 3
 
 
 def test_shuffled_positions_equal_a_plain_row_number(spark):
