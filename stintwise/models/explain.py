@@ -14,9 +14,10 @@ from stintwise.errors import DataCheckError
 from stintwise.functions.keys import SEED, seeded_hash
 from stintwise.models.families import with_score
 from stintwise.operators.frames import record_array, small_table
-from stintwise.session import max_window_rows
 from stintwise.sources.scratch import materialize
 
+# Small rings spread the scoring evenly over the tasks.
+RING_LAPS = 1000
 MAX_BACKGROUND_LAPS = 1000
 ADDITIVITY_TOLERANCE = 1e-9
 
@@ -44,7 +45,7 @@ def permutation_importances(
     n_laps, base_accuracy = predicted.agg(F.count("*"), F.avg("was_right")).first()
 
     seat = seeded_hash(seed, "repeat", "id")
-    n_rings = math.ceil((n_laps + 1) / max_window_rows(spark))
+    n_rings = math.ceil((n_laps + 1) / RING_LAPS)
     ring = Window.partitionBy("repeat", F.pmod(seat, F.lit(n_rings))).orderBy(seat, "id")
     own = F.struct(*features)
     seated = predicted.withColumn("repeat", F.explode(F.lit(list(range(n_repeats))))).withColumn(

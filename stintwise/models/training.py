@@ -26,13 +26,12 @@ def training_layout(laps: DataFrame) -> DataFrame:
     """Store laps in even partitions whose content and order follow from the ids alone.
 
     Spark's learners draw their random numbers per partition, so this is what makes a fit
-    repeatable. ``laps`` is read twice and should be cheap to compute.
+    repeatable on a given number of cores. ``laps`` is read twice and should be cheap to compute.
     """
     n_laps = laps.count()
     cores = laps.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(
-        1, min(cores, math.ceil(n_laps / MIN_LAPS_PER_TASK)), math.ceil(n_laps / MAX_LAPS_PER_TASK)
-    )
+    worthwhile = min(cores, math.ceil(n_laps / MIN_LAPS_PER_TASK))
+    n_tasks = max(1, worthwhile, math.ceil(n_laps / MAX_LAPS_PER_TASK))
     return checkpoint(laps.repartition(n_tasks, "id").sortWithinPartitions("id"))
 
 

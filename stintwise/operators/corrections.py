@@ -47,7 +47,10 @@ def newer_laps(stored: DataFrame, arrived: DataFrame) -> DataFrame:
 
     A lap that the feed introduced stays ``inserted`` through its later corrections.
     """
-    known = stored.select("id", F.struct(*VERSION).alias("stored_version"), "merge_action")
+    # The semi join lets a small delivery be matched without shuffling the stored table.
+    known = stored.join(arrived.select("id"), "id", "left_semi").select(
+        "id", F.struct(*VERSION).alias("stored_version"), "merge_action"
+    )
     is_new = F.col("merge_action").isNull()
     action = F.when(is_new | (F.col("merge_action") == "inserted"), "inserted").otherwise("updated")
     return (

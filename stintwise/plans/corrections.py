@@ -28,7 +28,8 @@ def merge_lap_corrections(
     if not table.exists():
         laps = as_unrevised(read_table(spark, data_dir, "laps_test")).distinct()
         table.replace(laps.withColumn("merge_action", F.lit("kept")))
-    table.add(newer_laps(table.read(), current_laps(read_table(spark, data_dir, "lap_feed"))))
+    arrived = materialize(current_laps(read_table(spark, data_dir, "lap_feed")))
+    table.add(newer_laps(table.read(), arrived))
     return table.read().drop("message_id")
 
 

@@ -31,7 +31,7 @@ from stintwise.plain_sql import plain_sql
 from stintwise.plans.comparison import BASE_RUNS, stack_oof_scores
 from stintwise.plans.experiments import logistic_temporal_scores
 from stintwise.plans.study import Study
-from tests.helpers import QUICK_BOOSTED, newton_logistic, pairwise_auc, run_sql, settings
+from tests.helpers import QUICK_BOOSTED, newton_logistic, pairwise_auc, run_sql
 from tests.made_up import frame, lap
 
 
@@ -227,12 +227,12 @@ def test_drawn_settings_repeat_and_fill_their_ranges():
 
 
 @pytest.mark.parametrize("ring_size", [100, 100_000])
-def test_shuffling_a_perfect_feature_leaves_chance_accuracy(spark, ring_size):
+def test_shuffling_a_perfect_feature_leaves_chance_accuracy(spark, monkeypatch, ring_size):
     rows = spark.range(2000).selectExpr(
         "id", "int(id < 500) AS y", "if(id < 500, NULL, 1) AS signal", "id % 9 AS noise"
     )
-    with settings(spark, {"spark.stintwise.maxWindowRows": ring_size}):
-        table = permutation_importances(Formula("signal IS NULL"), rows, ["signal", "noise"], "y")
+    monkeypatch.setattr("stintwise.models.explain.RING_LAPS", ring_size)
+    table = permutation_importances(Formula("signal IS NULL"), rows, ["signal", "noise"], "y")
     noise, signal = sorted(table.collect())
     assert (noise.importance_mean, noise.importance_std, noise.base_accuracy) == (0, 0, 1)
     assert signal.importance_mean == pytest.approx(2 * 0.25 * 0.75, abs=0.015)
