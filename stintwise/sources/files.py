@@ -31,22 +31,30 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def read_text(spark: SparkSession, path: str) -> str:
+def read_bytes(spark: SparkSession, path: str) -> bytes:
     file_system, location = _locate(spark, path)
     with closing(file_system.open(location)) as stream:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
+def read_text(spark: SparkSession, path: str) -> str:
+    return read_bytes(spark, path).decode()
+
+
+def create_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that appears under its name only once it is complete."""
     file_system, location = _locate(spark, path)
     draft = location.suffix(".draft")
     with closing(file_system.create(draft, False)) as stream:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     if not file_system.rename(draft, location):
         raise OSError(f"could not create {path}")
 
 
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    create_bytes(spark, path, text.encode())
+
+
 class TemporaryFolder:
     """A new folder in ``parent``, removed on request or else when the application ends."""
 
