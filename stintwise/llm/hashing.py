@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 from xxhash import xxh3_64_intdigest
@@ -19,18 +19,18 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def word_hashes(words: Sequence[str]) -> np.ndarray:
-    return np.fromiter(map(xxh3_64_intdigest, map(str.encode, words)), np.uint64, len(words))
+def word_hashes(words: Iterable[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64)
 
 
-def gram_hashes(symbols: np.ndarray, size: int) -> np.ndarray:
-    """One hash for every ``size`` consecutive symbols; its high bits are the well mixed ones."""
-    count = max(len(symbols) - size + 1, 0)
-    hashes = np.full(count, size, np.uint64)
-    for start in range(size):
+def gram_hashes(symbols: np.ndarray, longest: int) -> Iterator[np.ndarray]:
+    """The hashes of all runs of 1, 2, ... ``longest`` symbols. Their high bits are well mixed."""
+    hashes = (symbols + GOLDEN) * GOLDEN
+    yield hashes
+    for size in range(1, longest):
+        hashes = hashes[:-1] + symbols[size:]
         hashes *= GOLDEN
-        hashes += symbols[start : start + count]
-    return hashes * GOLDEN
+        yield hashes
 
 
 def count_up(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -13,6 +13,7 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,25 +22,27 @@ from pyspark.sql import functions as F
 
 from stintwise.llm.columns import named, valid_text
 from stintwise.llm.hashing import gram_hashes, word_hashes
-from stintwise.llm.tasks import share
+from stintwise.llm.tasks import Shareable, share
 from stintwise.sources import files
 from stintwise.sources.scratch import materialize
 
-WORD_GRAMS = (1, 2)
-CHARACTER_GRAMS = (2, 3, 4)
+LONGEST_WORD_GRAM = 2
+LONGEST_CHARACTER_GRAM = 4
+# A doubled word counts as this many n-grams, about as many as its characters make.
+DOUBLED_WORD_GRAMS = 16
 ACCEPT_FROM = 0.3
 
 
 def subword_buckets(text: str, buckets: int) -> Iterator[np.ndarray]:
     """The table rows of all n-grams of a text, one kind at a time. Letter case is kept."""
-    words = word_hashes(text.split())
-    characters = np.frombuffer(f" {text} ".encode("utf-32-le"), np.uint32)
+    words = word_hashes(text.encode().split())
+    characters = np.frombuffer(f" {text} ".encode("utf-32-le"), np.uint32).astype(np.uint64)
+    subwords = islice(gram_hashes(characters, LONGEST_CHARACTER_GRAM), 1, None)
     shift = np.uint64(65 - buckets.bit_length())
-    for symbols, sizes in ((words, WORD_GRAMS), (characters, CHARACTER_GRAMS)):
-        for size in sizes:
-            yield (gram_hashes(symbols, size) >> shift).view(np.int64)
+    for hashes in chain(gram_hashes(words, LONGEST_WORD_GRAM), subwords):
+        yield (hashes >> shift).view(np.int64)
     # All doubled words share one more row, so stuttering is recognised for unseen words too.
-    yield np.zeros(np.count_nonzero(words[1:] == words[:-1]), np.int64)
+    yield np.zeros(DOUBLED_WORD_GRAMS * np.count_nonzero(words[1:] == words[:-1]), np.int64)
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -48,7 +51,7 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 
 @dataclass
-class SubwordModel:
+class SubwordModel(Shareable):
     """``embeddings`` has a row per hash bucket, ``output`` a column per class."""
 
     embeddings: np.ndarray
@@ -58,12 +61,14 @@ class SubwordModel:
     @cached_property
     def _bucket_logits(self) -> np.ndarray:
         # The output layer is linear, so it can be applied before the mean instead of after it.
-        return np.ascontiguousarray((self.embeddings @ self.output).T)
+        # A softmax needs only the differences to the first class.
+        return (self.output[:, 1:] - self.output[:, :1]).T @ self.embeddings.T
 
     def probabilities(self, text: str) -> np.ndarray:
         total, count = np.zeros(len(self.bias)), 0
         for rows in subword_buckets(text, len(self.embeddings)):
-            total += self._bucket_logits.take(rows, axis=1).sum(axis=1)
+            for label, logits in enumerate(self._bucket_logits, 1):
+                total[label] += logits[rows].sum()
             count += len(rows)
         return _softmax(total / count + self.bias)
 
@@ -124,8 +129,8 @@ class Training:
     rounds: int = 3
     shard_steps: int = 2_500
     max_shards: int = 6
-    embedding_rate: float = 100.0
-    output_rate: float = 0.05
+    embedding_rate: float = 300.0
+    output_rate: float = 0.02
     seed: int = 42
 
     def untrained(self) -> SubwordModel:

@@ -15,8 +15,9 @@ def weighted_shingles(text: str, size: int) -> tuple[np.ndarray, np.ndarray]:
     Words are parted by white space and compared in lower case. A shorter text, also an empty one,
     is a single shingle.
     """
-    words = word_hashes(text.lower().split())
-    return np.unique(scramble(gram_hashes(words, min(size, len(words)))), return_counts=True)
+    words = word_hashes(map(str.encode, text.lower().split() or [""]))
+    *_, shingles = gram_hashes(words, min(size, len(words)))
+    return np.unique(scramble(shingles), return_counts=True)
 
 
 class ShingleBlock:
