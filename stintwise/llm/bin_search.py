@@ -47,12 +47,21 @@ class SwapSearch:
         self.fills = np.bincount(bins, lengths).astype(np.int64)
         # No packing has fewer bins than the total needs, or than there are items above half a bin.
         self.fewest = max(-(-lengths.sum() // capacity), np.count_nonzero(2 * lengths > capacity))
+        self.exchanges = 0
+        self.changed_at = np.zeros(len(self.fills), np.int64)
+        self.examined_at = np.full(len(self.fills), -1)
 
     def _improve(self, number: int, movable: np.ndarray) -> bool:
         """Make the best exchange of an offer of this bin for one item of another, if any gains."""
-        here = self.bins[movable] == number
-        others = movable[~here]
-        if not len(others) or not 0 < self.fills[number] < self.capacity:
+        if not 0 < self.fills[number] < self.capacity:
+            return False
+        homes = self.bins[movable]
+        here = homes == number
+        # Two bins that are both as they were at the last look still have nothing to exchange.
+        since, self.examined_at[number] = self.examined_at[number], self.exchanges
+        fresh = self.changed_at[number] > since or self.changed_at[homes] > since
+        others = movable[~here & fresh]
+        if not len(others):
             return False
         offers = _offers(movable[here], self.lengths)
         totals = np.array(sorted(offers))
@@ -72,13 +81,15 @@ class SwapSearch:
         self.bins[others[best]] = number
         self.fills[number] += received[end, best]
         self.fills[partner] -= received[end, best]
+        self.exchanges += 1
+        self.changed_at[[number, partner]] = self.exchanges
         return True
 
     def run(self) -> np.ndarray:
         """Exchange until no exchange gains or no bin can be saved. Bins are numbered from 0."""
-        improved = True
+        improved, by_length = True, np.argsort(self.lengths, kind="stable")
         while improved and np.count_nonzero(self.fills) > self.fewest:
-            movable = np.flatnonzero(self.fills[self.bins] < self.capacity)
+            movable = by_length[self.fills[self.bins[by_length]] < self.capacity]
             underfull = np.unique(self.bins[movable])
             improved = False
             for number in underfull[np.argsort(-self.fills[underfull], kind="stable")]:
