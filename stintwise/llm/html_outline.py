@@ -15,6 +15,7 @@ CONTAINERS = frozenset(
     "table td th tr".split()
 )
 FURNITURE = frozenset("aside dialog footer form menu nav".split())
+BLOCKS = PROSE | CONTAINERS | FURNITURE
 INVISIBLE = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title "
     "video".split()
@@ -22,7 +23,8 @@ INVISIBLE = frozenset(
 UNNESTED = frozenset(
     "area base body br col embed head hr html img input link meta param source track wbr".split()
 )
-# The open elements that a start tag ends, besides a paragraph or heading.
+# The open blocks that any other block ends, and those that certain start tags end.
+LEAVES = HEADINGS | {"p"}
 IMPLIED_ENDS = {
     "li": ("li",),
     "dt": ("dt", "dd"),
@@ -31,7 +33,8 @@ IMPLIED_ENDS = {
     "th": ("td", "th"),
     "tr": ("td", "th", "tr"),
 }
-# Words in a class, id or role that mark the surroundings of an article.
+# Attributes, and the words in them that mark the surroundings of an article.
+NAMING_ATTRIBUTES = ("class", "id", "role")
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies footer masthead menu modal nav navbar "
@@ -55,10 +58,11 @@ class Element(NamedTuple):
 
 
 class _Open(NamedTuple):
-    """An open tag, and the state of the text inside it."""
+    """An open tag and the state of the text in it; ``block`` is the innermost block's tag."""
 
     tag: str
     element: Element
+    block: str = ""
     depth: int = 0
     hidden: bool = False
     in_link: bool = False
@@ -80,54 +84,55 @@ class _OutlineParser(HTMLParser):
             self._parts, self._link_chars = [], 0
 
     def _is_furniture(self, tag: str, attributes: dict) -> bool:
-        names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role"))
-        words = {word.lower() for word in _WORD.findall(names)}
-        if tag == "header" or "header" in words:
-            return not (self._open_tags["article"] or self._open_tags["main"])
-        return tag in FURNITURE or (tag not in HEADINGS and not FURNITURE_WORDS.isdisjoint(words))
+        names = attributes and " ".join(attributes.get(key) or "" for key in NAMING_ATTRIBUTES)
+        words = {word.lower() for word in _WORD.findall(names)} if names else ()
+        if tag in HEADINGS:
+            return False
+        if tag in FURNITURE or not FURNITURE_WORDS.isdisjoint(words):
+            return True
+        is_header = tag == "header" or "header" in words
+        return is_header and not (self._open_tags["article"] or self._open_tags["main"])
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in UNNESTED:
             if tag in ("br", "hr"):
                 self._end_block()
             return
-        is_block = tag in PROSE or tag in CONTAINERS or tag in FURNITURE
-        if is_block and not self._stack[-1].hidden:
+        if is_block := tag in BLOCKS:
+            while (block := self._stack[-1].block) in LEAVES or block in IMPLIED_ENDS.get(tag, ()):
+                self.handle_endtag(block)
+        attributes, (_, element, block, depth, hidden, in_link) = dict(attrs), self._stack[-1]
+        furniture = self._is_furniture(tag, attributes)
+        if is_block:
             self._end_block()
-            ended = ("p", *HEADINGS, *IMPLIED_ENDS.get(tag, ()))
-            while self._stack[-1].element.tag in ended:
-                self.handle_endtag(self._stack[-1].element.tag)
-        attributes, (_, element, depth, hidden, in_link) = dict(attrs), self._stack[-1]
-        furniture = bool(attrs or is_block) and self._is_furniture(tag, attributes)
+        if is_block or tag in INVISIBLE:
+            block = tag
         hidden = (
             hidden
             or tag in INVISIBLE
-            or (furniture and tag in ("a", "span", "ins"))
+            or (furniture and not is_block)
             or "hidden" in attributes
             or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
         )
-        if (is_block or furniture) and not hidden and depth < MAX_DEPTH:
-            self._end_block()
+        if is_block and not hidden and depth < MAX_DEPTH:
             names = (attributes.get("class") or attributes.get("id") or "").split()
             child = Element(tag, re.sub(r"\d+", "", names[0]) if names else "", furniture, [])
             element.children.append(child)
             element, depth = child, depth + 1
         in_link = in_link or (tag == "a" and "href" in attributes)
-        self._stack.append(_Open(tag, element, depth, hidden, in_link))
+        self._stack.append(_Open(tag, element, block, depth, hidden, in_link))
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if not self._open_tags[tag]:
-            if tag == "p":
-                self._end_block()
-            return
-        while True:
-            if self._stack[-1].element is not self._stack[-2].element:
+        while self._open_tags[tag]:
+            if self._stack[-1].tag in BLOCKS:
                 self._end_block()
             closed = self._stack.pop().tag
             self._open_tags[closed] -= 1
             if closed == tag:
                 return
+        if tag == "p":
+            self._end_block()
 
     def handle_data(self, data: str) -> None:
         if not self._stack[-1].hidden:

@@ -80,6 +80,11 @@ class Node:
         self.children = [Node(kind[0], members) for kind, members in kinds.items()]
         self._measure()
 
+    @classmethod
+    def of_page(cls, root: Element) -> Node:
+        tree = cls((root.tag, root.name), [((), root)])
+        return tree.prune(tree.chars)
+
     def _measure(self) -> None:
         self.tags = {self.tag}.union(*(child.tags for child in self.children))
         self.chars = sum(len(block.text) for block in self.blocks)
@@ -207,7 +212,6 @@ def _main_text(page: Node) -> str:
 
 def main_texts(outlines: Sequence[Element]) -> list[str]:
     """The article of each of some pages of one site."""
-    trees = [Node(("body", ""), [((), root)]) for root in outlines]
-    pages = [tree.prune(tree.chars) for tree in trees]
+    pages = [Node.of_page(root) for root in outlines]
     induce_wrapper(pages)
     return [_main_text(page) for page in pages]
