@@ -99,19 +99,18 @@ def place_pieces(
 ) -> DataFrame:
     """Add or replace ``sequence_id`` and ``offset``, gapless from 0, for rows with a ``length``.
 
-    The pieces are dealt into shards of about ``shard_pieces``, each packed by one task with
+    The pieces are dealt by a hash into shards of about ``shard_pieces``, each packed by a task with
     :mod:`stintwise.llm.bin_search`. A shard has the lengths of the whole corpus in small, so this
     costs about half a sequence per shard. Repeated rows are placed like any others. Rows without a
     length from 1 to ``capacity`` get nulls.
     """
     ship_package(pieces.sparkSession)
     pieces = pieces.drop("sequence_id", "offset")
-    # The numbers are stored before they are used, so a retried task deals the same way.
     numbered = materialize(
         pieces.select(
             F.struct("*").alias("piece"),
             F.col("length").cast("long").alias("length"),
-            F.monotonically_increasing_id().alias("number"),
+            F.xxhash64("*").alias("number"),
         )
     )
     shards = max(1, math.ceil(numbered.count() / shard_pieces))
@@ -134,7 +133,7 @@ def place_pieces(
     unplaced = numbered.where(~fits).select(
         "piece", nowhere.alias("sequence_id"), nowhere.alias("offset")
     )
-    dealt = numbered.where(fits).withColumn("shard", F.pmod(F.xxhash64("number"), F.lit(shards)))
+    dealt = numbered.where(fits).withColumn("shard", F.pmod("number", F.lit(shards)))
     placed = dealt.repartition(shards, "shard").groupBy("shard").applyInArrow(place, unplaced.schema)
     return placed.unionByName(unplaced).select("piece.*", "sequence_id", "offset")
 
