@@ -38,7 +38,8 @@ def signature(elements: np.ndarray, weights: np.ndarray, coordinates: int) -> np
     earliest = np.full(coordinates, np.inf)
     while True:
         in_region, area, area_seed = _branch(region_seed, np.ceil(rank_limit * width).astype(int))
-        in_area, _, dart = _branch(area_seed, POISSON_STEPS.searchsorted(area_seed >> np.uint64(32)))
+        n_darts = POISSON_STEPS.searchsorted(area_seed >> np.uint64(32))
+        in_area, _, dart = _branch(area_seed, n_darts)
         home = in_region[in_area]
         # A dart's 64 bits are its place in rank (32), its place in weight (16) and its coordinate.
         rank = (area[in_area] + (dart >> np.uint64(32)) / 2**32) / width[home]

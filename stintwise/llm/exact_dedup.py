@@ -137,7 +137,8 @@ def _index(
     content = fold_case(text_or_empty("text")).cast("binary")
     entries = rows.withColumn("key", F.shiftleft(F.xxhash64(content), 64 - key_bits))
     directory, depth = _build_directory(entries, bucket_bytes)
-    filled = _fill_buckets(entries.select("*", _slot(depth)), content, store("directory", directory))
+    slotted = entries.select("*", _slot(depth))
+    filled = _fill_buckets(slotted, content, store("directory", directory))
     return _merge_pages(store("buckets", filled.drop(*set(rows.columns) - set(stored))))
 
 

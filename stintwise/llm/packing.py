@@ -134,7 +134,9 @@ def place_pieces(
         "piece", nowhere.alias("sequence_id"), nowhere.alias("offset")
     )
     dealt = numbered.where(fits).withColumn("shard", F.pmod("number", F.lit(shards)))
-    placed = dealt.repartition(shards, "shard").groupBy("shard").applyInArrow(place, unplaced.schema)
+    # Naming the number of tasks keeps Spark from merging shards that are small in bytes only.
+    by_shard = dealt.repartition(shards, "shard").groupBy("shard")
+    placed = by_shard.applyInArrow(place, unplaced.schema)
     return placed.unionByName(unplaced).select("piece.*", "sequence_id", "offset")
 
 

@@ -96,9 +96,9 @@ def _inverted_lists(points: DataFrame, shards: int, index: PivotIndex) -> DataFr
 
     def entries(pivots: Column) -> Column:
         def under(pivot: Column, at: Column) -> Column:
-            higher = F.slice(pivots, at + 2, index.nearest)
             return F.transform(
-                higher, lambda next_: F.struct(pivot.alias("pivot"), (next_ % shards).alias("shard"))
+                F.slice(pivots, at + 2, index.nearest),
+                lambda higher: F.struct(pivot.alias("pivot"), (higher % shards).alias("shard")),
             )
 
         return F.array_distinct(F.flatten(F.transform(pivots, under)))
@@ -163,16 +163,17 @@ def _verified_links(tiles: DataFrame, shards: int, threshold: float) -> DataFram
         others = nodes[local_components(len(nodes), left, right)]
         return pa.table({"node": nodes, "other": others, "links": links}).filter(links > 0)
 
-    found = tiles.groupBy(*LIST_KEY, "tile").applyInArrow(verify, "node long, other long, links long")
-    return materialize(found)
+    grouped = tiles.groupBy(*LIST_KEY, "tile")
+    return materialize(grouped.applyInArrow(verify, "node long, other long, links long"))
 
 
 def _search(points: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
     largest = points.groupBy("group").count().agg(F.max("count")).first()[0] or 1
     count = min(max(round(index.nearest * math.sqrt(largest)), index.min_pivots), index.max_pivots)
     shards = max(1, 2 * largest * math.comb(index.nearest, 2) // (count * index.block_rows))
+    pivots = _permutation(F.col("vector"), count, index)
     # Stored, so that all entries of a vector carry the same pivots after any retry.
-    described = materialize(points.withColumn("pivots", _permutation(F.col("vector"), count, index)))
+    described = materialize(points.withColumn("pivots", pivots))
     tiles = _tiles(_inverted_lists(described, shards, index), index)
     return _verified_links(tiles, shards, threshold)
 

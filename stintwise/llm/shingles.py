@@ -38,7 +38,8 @@ class ShingleBlock:
         other, number = count_up(self.lengths[others])
         places = self.starts[others][other] + number
         self._held[self.codes[own]] = self.weights[own]
-        common = np.bincount(other, np.minimum(self._held[self.codes[places]], self.weights[places]))
+        in_both = np.minimum(self._held[self.codes[places]], self.weights[places])
+        common = np.bincount(other, in_both)
         self._held[self.codes[own]] = 0
         return common / (self.totals[text] + self.totals[others] - common)
 

@@ -70,7 +70,8 @@ def site_rules(rules: DataFrame) -> DataFrame:
     Such a rule fits its host and all subdomains where the URL's path starts with the rule's.
     """
     host, path = fold_case(F.col("host")), F.col("path")
-    regex = F.concat(F.lit(r"\A(?:[^/?#]*\.)?"), _escaped(host), F.lit("(?![^/?#])"), _escaped(path))
+    subdomains, end_of_host = F.lit(r"\A(?:[^/?#]*\.)?"), F.lit("(?![^/?#])")
+    regex = F.concat(subdomains, _escaped(host), end_of_host, _escaped(path))
     glob = F.concat(host, F.lit("^"), path, F.lit("*"))
     return _compiled(rules, True, F.concat(host, path), regex, glob)
 
@@ -150,7 +151,9 @@ def judge_urls(
     """
     index = index_rules(rules, pages, url_column)
     url = text_or_empty(url_column)
-    rows = pages.select(F.struct("*").alias("page"), url.alias("url"), _address(url).alias("address"))
+    rows = pages.select(
+        F.struct("*").alias("page"), url.alias("url"), _address(url).alias("address")
+    )
     short = index.count() <= max_broadcast_rows(pages.sparkSession)
     judged = _look_up_in_row(rows, index) if short else _look_up_by_join(rows, index)
     added = {

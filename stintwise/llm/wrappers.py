@@ -93,15 +93,15 @@ class Node:
 
     def prune(self, page_chars: int) -> Node:
         """Drop what is marked as furniture, unless it wraps the page, and lists of links."""
-        inner = (
-            child.prune(page_chars)
-            for child in self.children
-            if not child.is_furniture or (child.tags & {"main", "h1"} and 2 * child.chars > page_chars)
-        )
+        inner = (child.prune(page_chars) for child in self.children if child._counts(page_chars))
         self.children = [child for child in inner if child.chars and not child._is_menu()]
         self._measure()
         return self
 
+    def _counts(self, page_chars: int) -> bool:
+        wraps_the_page = bool(self.tags & {"main", "h1"}) and 2 * self.chars > page_chars
+        return wraps_the_page or not self.is_furniture
+
     def _is_menu(self) -> bool:
         is_text = self.tag in ("p", "li", "td") or self.tag in HEADINGS
         return not is_text and "h1" not in self.tags and self.link_chars > 0.7 * self.chars
@@ -190,11 +190,10 @@ def _article_nodes(node: Node) -> list[Node]:
     found = [inner for part in parts for inner in _article_nodes(part)]
     if declared or titled:
         return found
-    beside = (child for child in node.children if child not in parts)
-    prose = (
-        inner for child in beside for inner in child.walk() if child.tag in PROSE or inner.tag == "h1"
-    )
-    return [node, *prose, *found]
+    for child in node.children:
+        if child not in parts:
+            found += [inner for inner in child.walk() if child.tag in PROSE or inner.tag == "h1"]
+    return [node, *found]
 
 
 def _main_text(page: Node) -> str:
