@@ -15,7 +15,7 @@ from stintwise.llm.exact_dedup import drop_exact_copies
 from stintwise.llm.near_duplicates import drop_near_duplicates
 from stintwise.llm.quality import drop_low_quality
 from stintwise.llm.secret_scan import mask_secrets
-from stintwise.sources.scratch import materialize
+from stintwise.sources.scratch import ScratchTable, short_lived_scratch
 from stintwise.sources.tables import read_table
 
 
@@ -60,5 +60,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``; each result is written to the shared folder and reread."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        result = ScratchTable(spark)
+        with short_lived_scratch():
+            docs = result.add(stage(spark, docs, sf_dir))
     return docs
