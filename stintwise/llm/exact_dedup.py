@@ -35,6 +35,14 @@ def fold_case(text: Column) -> Column:
     return F.when(only_ascii, F.lower(text)).otherwise(translated)
 
 
+def _content() -> Column:
+    return fold_case(text_or_empty("text")).cast("binary")
+
+
+def _key(bits: int) -> Column:
+    return F.shiftleft(F.xxhash64(_content()), 64 - bits)
+
+
 def _slot(depth: int) -> Column:
     return F.shiftrightunsigned("key", 64 - depth).alias("slot")
 
@@ -79,7 +87,7 @@ def _build_directory(entries: DataFrame, bucket_bytes: int) -> tuple[DataFrame,
     return directory, depth
 
 
-def _fill_buckets(entries: DataFrame, content: Column, directory: DataFrame) -> DataFrame:
+def _fill_buckets(entries: DataFrame, directory: DataFrame) -> DataFrame:
     """Send the entries to their owners, which sort each key's chain and group equal bytes."""
     chain = ["key", "bucket", "page"]
     copies = Window.partitionBy(*chain, "content").orderBy(F.desc("id"), "text")
@@ -88,7 +96,7 @@ def _fill_buckets(entries: DataFrame, content: Column, directory: DataFrame) ->
         entries.join(F.broadcast(directory), "slot")
         .withColumn("page", F.pmod(F.xxhash64("id"), "pages"))
         .repartition("bucket", "page")
-        .withColumn("content", content)
+        .withColumn("content", _content())
         .select(
             "*",
             F.max("id").over(all_copies).alias("keep_id"),
@@ -134,11 +142,9 @@ def _index(
         table.write.parquet(f"{folder}/{name}")
         return spark.read.schema(table.schema).parquet(f"{folder}/{name}")
 
-    content = fold_case(text_or_empty("text")).cast("binary")
-    entries = rows.withColumn("key", F.shiftleft(F.xxhash64(content), 64 - key_bits))
+    entries = rows.withColumn("key", _key(key_bits))
     directory, depth = _build_directory(entries, bucket_bytes)
-    slotted = entries.select("*", _slot(depth))
-    filled = _fill_buckets(slotted, content, store("directory", directory))
+    filled = _fill_buckets(entries.select("*", _slot(depth)), store("directory", directory))
     return _merge_pages(store("buckets", filled.drop(*set(rows.columns) - set(stored))))
 
 
@@ -181,3 +187,29 @@ def drop_exact_copies(
     names = [roles.get(name, f"carried_{place}") for place, name in enumerate(docs.columns)]
     groups = _index(docs.toDF(*names), names, index_dir, bucket_bytes, key_bits=64)
     return groups.where("kept").select(*names).toDF(*docs.columns)
+
+
+def find_indexed_copies(
+    docs: DataFrame,
+    index_dir: str,
+    text_column: str = "text",
+    id_column: str = "doc_id",
+    key_bits: int = 64,
+) -> DataFrame:
+    """For every row of a later corpus: its id and the ``keep_id`` of its text in a stored index.
+
+    That is null for a new text. The index does not hold the texts, so their SHA-256 is compared.
+    """
+    read = docs.sparkSession.read.parquet
+    directory = read(f"{index_dir}/directory")
+    depth = directory.agg(F.max("depth")).first()[0] or 1
+    place = ["bucket", "key", "text_sha256"]
+    known = _merge_pages(read(f"{index_dir}/buckets")).where("kept").select(*place, "keep_id")
+    return (
+        docs.select(named(id_column).alias("id"), named(text_column).alias("text"))
+        .select("id", _key(key_bits).alias("key"), F.sha2(_content(), 256).alias("text_sha256"))
+        .select("*", _slot(depth))
+        .join(F.broadcast(directory), "slot", "left")
+        .join(known, place, "left")
+        .select(F.col("id").alias(id_column), "keep_id")
+    )

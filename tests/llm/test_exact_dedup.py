@@ -8,6 +8,7 @@ from stintwise.llm import jobs
 from stintwise.llm.exact_dedup import (
     MAX_DEPTH,
     drop_exact_copies,
+    find_indexed_copies,
     group_exact_copies,
     split_buckets,
 )
@@ -43,7 +44,7 @@ def test_groups_are_exact_even_when_most_keys_collide(spark, key_bits):
     assert as_bag(groups.collect()) == as_bag(plain_groups(ROWS))
 
 
-def test_the_stored_directory_covers_all_keys_and_pages_a_hot_text(spark, tmp_path):
+def test_the_stored_index_covers_all_keys_pages_a_hot_text_and_answers_later(spark, tmp_path):
     group_exact_copies(frame(spark, ROWS, DOCUMENT), index_dir=str(tmp_path))
     directory = spark.read.parquet(str(tmp_path / "directory")).toPandas()
     assert sorted(directory.slot) == list(range(2 ** directory.depth.max()))
@@ -52,6 +53,10 @@ def test_the_stored_directory_covers_all_keys_and_pages_a_hot_text(spark, tmp_pa
     pages = spark.read.parquet(str(tmp_path / "buckets")).groupBy("bucket", "page").count()
     assert pages.agg(F.max("count")).first()[0] < 40
 
+    later = documents(spark, ["sAME tEXT", HOT, "never seen", None])
+    found = find_indexed_copies(later, str(tmp_path)).collect()
+    assert sorted(found) == [(0, 102), (1, 1597), (2, None), (3, 1)]
+
 
 def test_splitting_at_once_equals_inserting_key_by_key(spark):
     keys = random.Random(3).sample(range(2**MAX_DEPTH), 200)
