@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 import struct
 from collections.abc import Iterator
 from functools import cached_property
@@ -74,6 +75,8 @@ def cut_pieces(
     full = capacity * ID_BYTES
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core, so the library's own threads would only cost memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
             documents = (ids + end for ids in shared.value.encode(part["text"]))
             pieces = (
@@ -101,8 +104,8 @@ def place_pieces(
 
     The pieces are dealt by a hash into shards of about ``shard_pieces``, each packed by a task with
     :mod:`stintwise.llm.bin_search`. A shard has the lengths of the whole corpus in small, so this
-    costs about half a sequence per shard. Repeated rows are placed like any others. Rows without a
-    length from 1 to ``capacity`` get nulls.
+    costs about half a sequence per shard. Repeated rows each get a place, in the same shard, so
+    pieces should carry their ids. Rows without a length from 1 to ``capacity`` get nulls.
     """
     ship_package(pieces.sparkSession)
     pieces = pieces.drop("sequence_id", "offset")

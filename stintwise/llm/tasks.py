@@ -24,7 +24,7 @@ from stintwise.sources.scratch import shared_folder
 Value = TypeVar("Value")
 
 PACKAGE = Path(__file__).resolve().parents[1]
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 MEMO_BYTES = 64 << 20
 
 _shipped: WeakSet[SparkContext] = WeakSet()
@@ -78,6 +78,8 @@ def slices(values: pa.Array) -> Iterator[slice]:
     while start < len(values):
         stop = int(np.searchsorted(ends, ends[start] + SLICE_BYTES, side="right"))
         yield slice(start, stop)
+        # Arrow's allocator would otherwise hold on to the working memory of every run.
+        pa.default_memory_pool().release_unused()
         start = stop
 
 
