@@ -7,3 +7,7 @@ class DataCheckError(ValueError):
 
 class MissingInputError(FileNotFoundError):
     """An input table, or the stored result of an earlier job, does not exist."""
+
+
+class WriteConflictError(RuntimeError):
+    """Another writer changed a stored table first; nothing was published, so a retry is safe."""

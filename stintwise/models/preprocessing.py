@@ -71,9 +71,7 @@ def median_imputation(
     if not columns:
         return {}
     values = long_values(training, columns)
-    medians = dict.fromkeys(columns, 0.0)
-    medians.update(exact_medians(values, ["feature"], "value").collect())
-    expressions = {name: _filled(name, median) for name, median in medians.items()}
+    statistics = exact_medians(values, ["feature"], "value")
     if standardize:
         moments = values.groupBy("feature").agg(
             F.avg(F.col("value").isNotNull().cast("int")).alias("share"),
@@ -81,9 +79,13 @@ def median_imputation(
             F.var_pop("value").alias("variance"),
             (F.min("value") < F.max("value")).alias("varies"),
         )
-        for known in moments.collect():
-            mean, scale = _center_and_scale(known, medians[known.feature])
-            expressions[known.feature] = f"({expressions[known.feature]} - {mean!r}D) / {scale!r}D"
+        statistics = statistics.join(moments, "feature")
+    expressions = {name: _filled(name, 0.0) for name in columns}
+    for known in statistics.collect():
+        expressions[known.feature] = filled = _filled(known.feature, known.median)
+        if standardize:
+            mean, scale = _center_and_scale(known, known.median)
+            expressions[known.feature] = f"({filled} - {mean!r}D) / {scale!r}D"
     return expressions
 
 
@@ -153,19 +155,19 @@ class AutomaticPreprocessing(Preprocessing):
     encoding: Encoding
 
     def fit(self, laps: DataFrame) -> PipelineModel:
+        texts = [name for name, kind in laps.select(*self.features).dtypes if kind == "string"]
         profiles = laps.agg(
             *[
                 F.struct(
-                    F.approx_count_distinct(name).alias("n_values"),
+                    (F.count_distinct if name in texts else F.count)(name).alias("n_values"),
                     F.bool_or(F.col(name).isNull()).alias("has_nulls"),
                 ).alias(name)
                 for name in self.features
             ]
         ).first()
-        types = dict(laps.dtypes)
         usable = [name for name in self.features if profiles[name].n_values]
-        numeric = tuple(name for name in usable if types[name] != "string")
-        texts = [name for name in usable if types[name] == "string"]
+        numeric = tuple(name for name in usable if name not in texts)
+        texts = [name for name in usable if name in texts]
         categorical = tuple(name for name in texts if profiles[name].n_values <= MAX_CATEGORIES)
 
         flags = {

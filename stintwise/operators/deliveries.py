@@ -21,6 +21,7 @@ from stintwise.session import max_window_rows, shuffle_partitions
 from stintwise.sources.schemas import CSV_FILES, LABEL_HEADER, TRAIN_FIELDS
 
 LAP_SIDES = ("train", "test")
+TYPICAL_LINE_BYTES = 100
 
 
 def _with_lines(files: DataFrame) -> DataFrame:
@@ -148,11 +149,11 @@ def parse_lap_lines(files: DataFrame, manifest: DataFrame) -> DataFrame:
     )
 
 
-def _column_kinds(files: DataFrame) -> DataFrame:
+def _column_kinds(files: DataFrame, spread: bool) -> DataFrame:
     """The widest kind of field under each distinct header name of each file."""
     files = _with_lines(files)
     kinds = (
-        _data_lines(files, "file_id")
+        _data_lines(files, "file_id", spread=spread)
         .where(F.size("fields") == F.col("n_cols"))
         .select("file_id", F.posexplode("fields").alias("place", "field"))
         .groupBy("file_id", "place")
@@ -178,9 +179,12 @@ def column_differences(files: DataFrame) -> DataFrame:
     complete = files.groupBy("delivery_id").agg(*newest).dropna()
     chosen = complete.select(F.explode(F.array(*LAP_SIDES)).alias("file_id"))
 
+    is_huge = F.octet_length("file_text") > TYPICAL_LINE_BYTES * max_window_rows(files.sparkSession)
+    spread = not files.where(is_huge).isEmpty()
+
     side = F.col("side")
     columns = (
-        _column_kinds(files.join(chosen, "file_id", "left_semi"))
+        _column_kinds(files.join(chosen, "file_id", "left_semi"), spread)
         .where((side != "train") | (F.col("column_name") != LABEL_HEADER))
         .groupBy("delivery_id", "column_name")
         .agg(*[F.max(F.when(side == s, F.col("kind"))).alias(f"{s}_kind") for s in LAP_SIDES])

@@ -11,10 +11,7 @@ from pyspark.sql import functions as F
 
 from stintwise.errors import DataCheckError
 from stintwise.functions.numbers import finite
-from stintwise.session import max_broadcast_rows
-
-# Most distinct values that may become columns, models or indicators; Spark's limit for pivots.
-MAX_DISTINCT_VALUES = 10_000
+from stintwise.session import max_broadcast_rows, max_distinct_values
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -35,6 +32,11 @@ def small_table(spark: SparkSession, records: Iterable[Mapping], schema: str) ->
     return spark.range(1, numPartitions=1).select(F.inline(record_array(records, schema)))
 
 
+def content_digest(rows: DataFrame) -> str:
+    """A checksum of distinct rows that does not depend on their order or partitioning."""
+    return "{}-{}".format(*rows.agg(F.count("*"), F.bit_xor(F.xxhash64(*rows.columns))).first())
+
+
 def floating_columns(rows: DataFrame) -> list[str]:
     return [name for name, data_type in rows.dtypes if data_type in ("double", "float")]
 
@@ -53,9 +55,13 @@ def with_nan_as_null(rows: DataFrame) -> DataFrame:
 
 def distinct_values(rows: DataFrame, column: str) -> list:
     """The sorted non-null values of a column that has few of them, such as a fold or a run name."""
-    known = rows.select(column).dropna().distinct().take(MAX_DISTINCT_VALUES + 1)
-    if len(known) > MAX_DISTINCT_VALUES:
-        raise DataCheckError(f"{column} has more than {MAX_DISTINCT_VALUES} distinct values")
+    limit = max_distinct_values(rows.sparkSession)
+    known = rows.select(column).dropna().distinct().take(limit + 1)
+    if len(known) > limit:
+        raise DataCheckError(
+            f"{column} has more than {limit} values; clean it, or raise "
+            "spark.stintwise.maxDistinctValues"
+        )
     return sorted(row[0] for row in known)
 
 

@@ -66,20 +66,35 @@ def max_broadcast_rows(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.stintwise.maxBroadcastRows", "20000"))
 
 
+def max_distinct_values(spark: SparkSession) -> int:
+    """Most values of a column that may become columns, models or indicators."""
+    return int(spark.conf.get("spark.stintwise.maxDistinctValues", "10000"))
+
+
+def table_buckets(spark: SparkSession) -> int:
+    """Into how many buckets a new table of changing laps is divided."""
+    return int(spark.conf.get("spark.stintwise.tableBuckets", None) or shuffle_partitions(spark))
+
+
+def concurrent_jobs(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.stintwise.concurrentJobs", "10"))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def run_concurrently(
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = 0
 ) -> list[Result]:
     """Apply ``work`` to the items from several threads and return the results in order.
 
     A model fit is a long chain of short Spark jobs; submitting several chains at once keeps the
     executors busy. The threads inherit the caller's job group, so cancelling it reaches them, and
-    the first failure drops the items that have not started.
+    the first failure drops the items that have not started. ``at_once`` overrides the session's
+    number of threads.
     """
-    pool = ThreadPoolExecutor(int(spark.conf.get("spark.stintwise.concurrentJobs", "10")))
+    pool = ThreadPoolExecutor(at_once or concurrent_jobs(spark))
     try:
         futures = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stintwise.errors import MissingInputError
 from stintwise.operators.checks import require_label_only_in_train
-from stintwise.operators.frames import with_nan_as_null
+from stintwise.operators.frames import small_table, with_nan_as_null
 from stintwise.sources import files
 from stintwise.sources.schemas import CSV_FILES, LABEL, SUBMISSION_FIELDS, TRAIN_FIELDS, Field
 
@@ -58,10 +58,11 @@ def read_csv_folder(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 def file_fingerprints(spark: SparkSession, path: str) -> DataFrame:
     """``path``, ``n_bytes`` and ``sha256`` of a file or of each file in a folder.
 
-    A file too large to be one value has a null digest; deliver such a table in parts.
+    A file too large to be one value is digested as a stream of blocks.
     """
     found = spark.read.format("binaryFile").load(path).withColumnRenamed("length", "n_bytes")
     fits = F.col("n_bytes") <= MAX_HASHED_BYTES
     hashed = found.where(fits).select("path", "n_bytes", F.sha2("content", 256).alias("sha256"))
-    too_large = found.where(~fits).select("path", "n_bytes")
-    return hashed.unionByName(too_large, allowMissingColumns=True)
+    too_large = found.where(~fits).select("path").collect()
+    streamed = [files.fingerprint(spark, row.path)._asdict() for row in too_large]
+    return hashed.union(small_table(spark, streamed, "path string, n_bytes bigint, sha256 string"))

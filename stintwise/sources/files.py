@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 from contextlib import closing
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -26,9 +28,32 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
+class Artifact(NamedTuple):
+    """A stored file or folder, with the size and SHA-256 of its data files in order of path."""
+
+    path: str
+    n_bytes: int
+    sha256: str
+
+
+def _data_files(file_system, location) -> Iterator:
+    for status in file_system.listStatus(location):
+        if status.isDirectory():
+            yield from _data_files(file_system, status.getPath())
+        elif not status.getPath().getName().startswith((".", "_")):
+            yield status.getPath()
+
+
+def fingerprint(spark: SparkSession, path: str) -> Artifact:
+    """Digest a file or folder of any size as one stream of blocks, as SHA-256 cannot be split."""
     file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
+    java = spark._jvm.java
+    digest, n_bytes = java.security.MessageDigest.getInstance("SHA-256"), 0
+    sink = java.security.DigestOutputStream(java.io.OutputStream.nullOutputStream(), digest)
+    for file in sorted(_data_files(file_system, location), key=str):
+        with closing(file_system.open(file)) as stream:
+            n_bytes += stream.transferTo(sink)
+    return Artifact(path, n_bytes, bytes(digest.digest()).hex())
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:

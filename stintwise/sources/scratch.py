@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-import tempfile
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 from stintwise.sources import files
@@ -20,14 +22,15 @@ _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a session on a single machine may leave the setting out. It then gets a folder in Spark's
+    own scratch space, ``spark.local.dir``, which is removed when the application ends.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not configured and not context.master.startswith("local"):
+        folder = spark.conf.get(CHECKPOINT_SETTING, None)
+        if not folder and not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="stintwise-"))
+        context.setCheckpointDir(folder or Path(SparkFiles.getRootDirectory(), "scratch").as_uri())
     return context.getCheckpointDir()
 
 
