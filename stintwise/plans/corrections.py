@@ -12,6 +12,7 @@ from stintwise.operators.corrections import (
     refreshed_features,
 )
 from stintwise.operators.features import CAR_RACE, HISTORY_FEATURES
+from stintwise.sources.lap_table import LapTable
 from stintwise.sources.scratch import materialize
 from stintwise.sources.tables import read_table
 from stintwise.sources.workspace import Workspace
@@ -22,14 +23,15 @@ def merge_lap_corrections(
 ) -> DataFrame:
     """Upsert the feed's laps into ``merged_laps``, which starts as the test laps, and return it.
 
-    Only laps that change are written, and an older message never replaces a newer one.
+    Only the buckets of touched events are read and written, and an older message never replaces
+    a newer one.
     """
-    table = Workspace.open(spark, work_dir).table("merged_laps", key=["id"])
+    table = LapTable.open(Workspace.open(spark, work_dir), "merged_laps")
     if not table.exists():
         laps = as_unrevised(read_table(spark, data_dir, "laps_test")).distinct()
-        table.replace(laps.withColumn("merge_action", F.lit("kept")))
+        table.update(laps.withColumn("merge_action", F.lit("kept")))
     arrived = materialize(current_laps(read_table(spark, data_dir, "lap_feed")))
-    table.add(newer_laps(table.read(), arrived))
+    table.update(arrived, lambda stored: newer_laps(stored, arrived))
     return table.read().drop("message_id")
 
 
@@ -38,12 +40,12 @@ def refresh_changed_features(
 ) -> DataFrame:
     """Bring ``test_features`` up to date with the feed, and return the rows that were redone.
 
-    Only sequences that hold, gain or lose a lap of the feed are computed and written again.
+    Only sequences that hold, gain or lose a lap of the feed are computed again.
     """
-    table = Workspace.open(spark, work_dir).table("test_features", key=["id"])
+    table = LapTable.open(Workspace.open(spark, work_dir), "test_features")
     if not table.exists():
         laps = as_unrevised(read_table(spark, data_dir, "laps_test"))
-        table.replace(refreshed_features(None, laps))
+        table.update(laps, lambda stored: refreshed_features(stored, laps))
     arrived = materialize(current_laps(read_table(spark, data_dir, "lap_feed")))
-    redone = table.add(refreshed_features(table.read(), arrived))
+    redone = table.update(arrived, lambda stored: refreshed_features(stored, arrived))
     return redone.select(*CAR_RACE.columns, *HISTORY_FEATURES)

@@ -10,17 +10,19 @@ from __future__ import annotations
 import json
 import logging
 import re
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stintwise.errors import MissingInputError
+from stintwise.errors import MissingInputError, WriteConflictError
 from stintwise.operators.frames import newest_per_key, union_all
 from stintwise.sources import files, scratch
 
@@ -28,9 +30,11 @@ logger = logging.getLogger(__name__)
 
 MARKER = "_PUBLISHED"
 VERSION_NAME = re.compile(r"v(\d{8})-[0-9a-f]+")
-# Number of increments from which a keyed table is written out whole again.
+# Number of increments from which they are merged into one.
 MAX_INCREMENTS = 32
 
+_publishing = threading.Lock()
+
 
 class Version(NamedTuple):
     name: str
@@ -62,13 +66,19 @@ class VersionedFolder:
                 yield Version(name, path, details)
 
     @contextmanager
-    def new_version(self, **details) -> Iterator[str]:
-        """Yield a path to write to. It becomes the newest version unless the block raises."""
+    def new_version(self, unless: Callable[[], bool] = lambda: False, **details) -> Iterator[str]:
+        """Yield a path to write to. It becomes the newest version unless the block raises.
+
+        ``unless`` tells, just before publishing, whether another writer has got in between.
+        """
         names = self._names()
         number = int(VERSION_NAME.fullmatch(names[-1])[1]) + 1 if names else 1
         path = f"{self.path}/v{number:08d}-{uuid.uuid4().hex[:8]}"
         yield path
-        files.create_text(self.spark, f"{path}/{MARKER}", json.dumps(details))
+        with _publishing:
+            if unless():
+                raise WriteConflictError(f"{self.path} was changed by another writer")
+            files.create_text(self.spark, f"{path}/{MARKER}", json.dumps(details))
 
     def _names(self) -> list[str]:
         return list(filter(VERSION_NAME.fullmatch, files.list_names(self.spark, self.path)))
@@ -89,12 +99,14 @@ class StoredTable(VersionedFolder):
         rows: DataFrame,
         partition_by: Sequence[str] = (),
         check: Callable[[DataFrame], None] | None = None,
+        **details,
     ) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored.
 
-        ``check`` sees the written rows first; if it raises, the table stays as it was.
+        ``check`` sees the written rows first; if it raises, the table stays as it was. ``details``
+        are passed to :meth:`new_version`.
         """
-        with self.new_version(whole=True, key=self.key, schema=rows.schema.jsonValue()) as path:
+        with self._writing(rows, whole=True, **details) as path:
             rows.write.parquet(path, partitionBy=list(partition_by))
             stored = self.spark.read.schema(rows.schema).parquet(path)
             if check:
@@ -102,21 +114,36 @@ class StoredTable(VersionedFolder):
         return stored
 
     def add(self, rows: DataFrame) -> DataFrame:
-        """Append ``rows``, or upsert them if the table has a key, and return them as stored."""
-        with self.new_version(whole=False, key=self.key, schema=rows.schema.jsonValue()) as path:
-            rows.write.parquet(path)
-        if self.key and len(self._live_versions()) > MAX_INCREMENTS:
-            self.replace(self.read())
-        return self.spark.read.schema(rows.schema).parquet(path)
+        """Append ``rows``, or upsert them if the table has a key, and return them as stored.
+
+        Writers may overlap: rows that a newer whole version would hide are added after it, and a
+        merge of the increments is given up if it has missed one.
+        """
+
+        def is_hidden() -> bool:
+            newer = takewhile(lambda version: version.path > path, self.newest_first())
+            return any(version.details["whole"] for version in newer)
+
+        try:
+            with self._writing(rows, whole=False, unless=is_hidden) as path:
+                rows.write.parquet(path)
+                stored = self.spark.read.schema(rows.schema).parquet(path)
+        except WriteConflictError:
+            return self.add(stored)
+        if len(live := self._live_versions()) > MAX_INCREMENTS:
+            with suppress(WriteConflictError):
+                self.replace(self.read(), unless=lambda: self._live_versions() != live)
+        return stored
+
+    def _writing(self, rows: DataFrame, **details):
+        return self.new_version(key=self.key, schema=rows.schema.jsonValue(), **details)
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not affect the returned DataFrame."""
         versions = self._live_versions()
         key = versions[-1].details["key"]
-        base, *increments = [
-            self.spark.read.schema(StructType.fromJson(details["schema"])).parquet(path)
-            for _, path, details in versions
-        ]
+        schema = StructType.fromJson(versions[-1].details["schema"])
+        base, *increments = [self.spark.read.schema(schema).parquet(old.path) for old in versions]
         if not (key and increments):
             return union_all([base, *increments])
         changes = union_all(new.withColumn("_no", F.lit(no)) for no, new in enumerate(increments))

@@ -15,6 +15,7 @@ from stintwise.models.families import with_score
 from stintwise.operators.corrections import refreshed_features
 from stintwise.operators.features import CAR_RACE, HISTORY_FEATURES
 from stintwise.plans.study import Study
+from stintwise.sources.lap_table import LapTable
 from stintwise.sources.workspace import Workspace
 from stintwise.streaming.runner import CATCH_UP, Pace, changing_laps, run_updates
 
@@ -24,8 +25,8 @@ def stream_lap_ingest(
 ) -> DataFrame:
     """Keep the latest version of every lap in ``live_laps``, in whatever order messages come."""
     workspace = Workspace.open(spark, work_dir)
-    table = workspace.table("live_laps", key=["id"])
-    run_updates(changing_laps(spark, data_dir, pace), workspace, "live_laps", table.add, pace)
+    table = LapTable.open(workspace, "live_laps")
+    run_updates(changing_laps(spark, data_dir, pace), workspace, "live_laps", table.update, pace)
     return table.read()
 
 
@@ -36,11 +37,10 @@ def _keep_features(
     pace: Pace,
     finish: Callable[[DataFrame], DataFrame] = lambda features: features,
 ) -> DataFrame:
-    table = workspace.table(name, key=["id"])
+    table = LapTable.open(workspace, name)
 
     def apply(arrived: DataFrame) -> None:
-        stored = table.read() if table.exists() else None
-        table.add(finish(refreshed_features(stored, arrived)))
+        table.update(arrived, lambda stored: finish(refreshed_features(stored, arrived)))
 
     run_updates(changing_laps(workspace.spark, data_dir, pace), workspace, name, apply, pace)
     return table.read()

@@ -9,6 +9,7 @@ from stintwise.functions.numbers import capped
 from stintwise.functions.predictions import is_usable_score, is_wrong
 from stintwise.operators.corrections import touched_groups
 from stintwise.operators.features import LAP_TIME_CAP
+from stintwise.sources.lap_table import LapTable
 from stintwise.sources.schemas import EVENT_COLUMNS, SCORE_SCHEMA
 from stintwise.sources.workspace import Workspace
 from stintwise.streaming.runner import CATCH_UP, Pace, changing_laps, read_stream, run_updates
@@ -53,14 +54,17 @@ def stream_pit_rate_windows(
     """
     workspace = Workspace.open(spark, work_dir)
     windows = workspace.table("pit_rate_windows", key=WINDOW_KEY)
-    members = workspace.table("pit_rate_window_laps", key=["id"])
+    members = LapTable.open(workspace, "pit_rate_window_laps")
 
     def apply(laps: DataFrame) -> None:
         arrived = _window_members(laps)
-        stored = members.read() if members.exists() else arrived.limit(0)
-        # In this order, a batch that is repeated still finds the windows that its laps have left.
-        windows.add(_recounted_windows(stored, arrived))
-        members.add(arrived)
+
+        def recount(stored: DataFrame | None) -> DataFrame:
+            # Windows come first, so a repeated batch still finds those that its laps have left.
+            windows.add(_recounted_windows(arrived.limit(0) if stored is None else stored, arrived))
+            return arrived
+
+        members.update(arrived, recount)
 
     run_updates(changing_laps(spark, data_dir, pace), workspace, "pit_rate_windows", apply, pace)
     return windows.read().where(F.col("n_laps") > 0)

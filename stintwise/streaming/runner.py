@@ -76,5 +76,5 @@ def run_updates(
         query.awaitTermination()
     finally:
         query.stop()
-    if not workspace.table(name).exists():
+    if not workspace.folder(name).exists():
         apply(workspace.spark.createDataFrame([], aggregation.schema))

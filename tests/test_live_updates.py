@@ -8,7 +8,9 @@ import pytest
 
 from stintwise.plain_sql import plain_sql
 from stintwise.plans.corrections import merge_lap_corrections, refresh_changed_features
-from stintwise.sources.workspace import StoredTable, Workspace
+from stintwise.sources import files
+from stintwise.sources.lap_table import LapTable
+from stintwise.sources.workspace import Workspace
 from stintwise.streaming import live_laps, monitors
 from stintwise.streaming.runner import Pace
 from tests.helpers import assert_matches_sql, assert_same_records, records, run_sql
@@ -36,14 +38,14 @@ def test_a_stream_survives_late_files_and_a_crash(spark, tmp_path, monkeypatch,
     for piece in later:
         write_tables(tmp_path, **{table: piece})
 
-    add = StoredTable.add
+    publish = files.create_text
 
-    def add_and_crash(self, rows):
-        add(self, rows)
+    def publish_and_crash(*arguments):
+        publish(*arguments)
         raise RuntimeError("stopped after a write and before its commit")
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="before its commit"):
-        patch.setattr(StoredTable, "add", add_and_crash)
+        patch.setattr(files, "create_text", publish_and_crash)
         job(spark, data_dir, work_dir, pace=Pace(max_files=1))
     resumed = job(spark, data_dir, work_dir, pace=Pace(max_files=1))
     assert_matches_sql(resumed, data_dir, job.__name__)
@@ -84,7 +86,7 @@ def test_a_running_stream_takes_in_new_files_until_it_is_stopped(spark, tmp_path
         (query,) = spark.streams.active
         try:
             query.processAllAvailable()
-            assert workspace.table("live_laps").read().count() == 1
+            assert LapTable.open(workspace, "live_laps").read().count() == 1
             deliver(2)
             query.processAllAvailable()
         finally:
@@ -107,11 +109,38 @@ def test_merging_in_pieces_equals_merging_at_once(spark, odd_dir, tmp_path):
     assert_matches_sql(merged, odd_dir, "merge_lap_corrections")
 
 
-def test_refreshed_features_equal_a_full_rebuild(spark, odd_dir, tmp_path):
-    columns = apply_in_pieces(refresh_changed_features, spark, tmp_path).columns
-    stored = Workspace.open(spark, tmp_path).table("test_features", key=["id"]).read()
+def assert_features_equal_a_rebuild(table: LapTable, columns: list[str], data_dir: str) -> None:
     rebuild = f"""
         WITH laps AS (SELECT 'test' AS side, * FROM ({plain_sql("merge_lap_corrections")}))
         SELECT {", ".join(columns)} FROM ({plain_sql("lap_features")})
     """
-    assert_same_records(records(stored.select(*columns)), run_sql(odd_dir, rebuild))
+    assert_same_records(records(table.read().select(*columns)), run_sql(data_dir, rebuild))
+
+
+def test_refreshed_features_equal_a_full_rebuild(spark, odd_dir, tmp_path):
+    columns = apply_in_pieces(refresh_changed_features, spark, tmp_path).columns
+    table = LapTable.open(Workspace.open(spark, tmp_path), "test_features")
+    assert_features_equal_a_rebuild(table, columns, odd_dir)
+
+
+def test_moving_one_lap_reads_and_rewrites_only_its_two_buckets(spark, tmp_path, monkeypatch):
+    laps = [lap(no, race=f"Race {no % 40}", lap_time_s=80 + no / 10) for no in range(200)]
+    data_dir = write_tables(tmp_path, laps_test=laps, lap_feed=[])
+    refresh_changed_features(spark, data_dir, str(tmp_path))
+    table = LapTable.open(Workspace.open(spark, tmp_path), "test_features")
+    before, scanned, scan = set(table.read().inputFiles()), set(), LapTable._scan
+
+    def scan_and_note(*arguments):
+        rows = scan(*arguments)
+        scanned.update(rows.inputFiles())
+        return rows
+
+    write_tables(tmp_path, lap_feed=[lap(41, race="Race 2", message_id=1, revision=1)])
+    with monkeypatch.context() as patch:
+        patch.setattr(LapTable, "_scan", scan_and_note)
+        redone = refresh_changed_features(spark, data_dir, str(tmp_path))
+    rewritten = before.difference(table.read().inputFiles())
+    assert len(before) == 8 and 1 <= len(rewritten) <= 2 and redone.count() == 10
+    assert scanned & before == rewritten and len(scanned - before) == 1
+    assert len(table.superseded()) == len(rewritten) + 1
+    assert_features_equal_a_rebuild(table, redone.columns, data_dir)
