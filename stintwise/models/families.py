@@ -12,8 +12,10 @@ from typing import ClassVar
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
+    GBTClassificationModel,
     GBTClassifier,
     LogisticRegression,
+    RandomForestClassificationModel,
     RandomForestClassifier,
 )
 from pyspark.ml.functions import vector_to_array
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stintwise.errors import DataCheckError
-from stintwise.functions.keys import SEED, seeded_hash
+from stintwise.functions.keys import SEED
 from stintwise.models.preprocessing import (
     AutomaticPreprocessing,
     DeclaredPreprocessing,
@@ -29,7 +31,7 @@ from stintwise.models.preprocessing import (
     Preprocessing,
     largest_vocabulary,
 )
-from stintwise.models.training import TrainingSet, merge_equal_rows
+from stintwise.models.training import TrainingSet
 from stintwise.operators.checks import require_columns
 from stintwise.operators.feature_sets import CATEGORICAL_FEATURES, require_safe_features
 
@@ -46,6 +48,10 @@ class ModelSpec(ABC):
     def settings(self) -> dict:
         return dataclasses.asdict(self)
 
+    def effort(self) -> float:
+        """Roughly how long a fit takes, relative to other settings of the same family."""
+        return 1.0
+
     @abstractmethod
     def fit(self, training: TrainingSet, features: Sequence[str]) -> Transformer:
         """Learn a model that adds the usual ``probability`` vector to any laps."""
@@ -124,12 +130,11 @@ class Logistic(PipelineSpec):
 
 @dataclass(frozen=True, kw_only=True)
 class Boosted(PipelineSpec):
-    """Gradient-boosted trees for log loss.
+    """Gradient-boosted trees for log loss: all ``max_trees``, each grown on all training laps.
 
-    Spark grows trees level by level, so ``max_leaves`` becomes the greatest depth that exceeds it
-    by at most one leaf. A random ``stopping_share`` of the training laps tests each new tree, and
-    boosting ends with the first one that lowers their loss by less than the share
-    ``min_gain * learning_rate``. A ``stopping_share`` of 0 always grows ``max_trees``.
+    Spark grows trees level by level, so ``max_leaves`` becomes the depth whose number of leaves is
+    nearest in ratio. Spark could only stop early at the very first tree that does not help, which
+    costs accuracy, so it is not asked to.
     """
 
     family: ClassVar[str] = "boosted"
@@ -141,56 +146,51 @@ class Boosted(PipelineSpec):
     max_bins: int = 128
     row_share: float = 1.0
     features_per_split: str = "all"
-    stopping_share: float = 0.1
-    min_gain: float = 0.005
     seed: int = SEED
 
+    @property
+    def max_depth(self) -> int:
+        return round(math.log2(self.max_leaves))
+
+    def settings(self) -> dict:
+        return {**super().settings(), "max_depth": self.max_depth}
+
+    def effort(self) -> float:
+        return self.max_trees * self.max_depth
+
     def fit_classifier(self, encoded: DataFrame) -> Transformer:
-        classifier = GBTClassifier(
+        return GBTClassifier(
             stepSize=self.learning_rate,
             maxIter=self.max_trees,
-            maxDepth=int(math.log2(self.max_leaves + 1)),
+            maxDepth=self.max_depth,
             minInstancesPerNode=self.min_leaf_laps,
             maxBins=_bins(encoded, self.max_bins),
             subsamplingRate=self.row_share,
             featureSubsetStrategy=self.features_per_split,
-            validationTol=self.min_gain * self.learning_rate,
             seed=self.seed,
-        )
-        draw = seeded_hash(self.seed, F.lit("early stopping"), "id") / 2.0**64 + 0.5
-        laps = encoded.withColumn("aside", draw < self.stopping_share).drop("id")
-        n_laps, n_aside, n_kinds = laps.agg(
-            F.count("*"), F.count_if("aside"), F.approx_count_distinct(F.xxhash64(*laps.columns))
-        ).first()
-        # With very few laps, the draw can leave none on one side.
-        if 0 < n_aside < n_laps:
-            classifier.setValidationIndicatorCol("aside")
-
-        # Most features are small counts, so the kinds of lap grow far slower than the laps. One
-        # weighted row per kind poses the same problem, as long as the trees do not draw rows.
-        leaf_share = (self.min_leaf_laps - 0.5) / max(n_laps - n_aside, 1)
-        if self.row_share == 1 and 2 * n_kinds <= n_laps and leaf_share < 0.5:
-            laps = merge_equal_rows(laps, "weight")
-            classifier.setParams(
-                weightCol="weight", minInstancesPerNode=1, minWeightFractionPerNode=leaf_share
-            )
-        return classifier.fit(laps)
+        ).fit(encoded)
 
 
 @dataclass(frozen=True, kw_only=True)
 class Forest(PipelineSpec):
-    """The mean of trees grown on bootstrap samples with a random choice of features per split."""
+    """The mean of trees grown on bootstrap samples with a random choice of features per split.
+
+    At the default depth the held-out ROC AUC has levelled off; deeper trees only cost more.
+    """
 
     family: ClassVar[str] = "forest"
     encoding: ClassVar[Encoding] = Encoding.FILLED
 
     n_trees: int = 200
-    max_depth: int = 5
+    max_depth: int = 10
     min_leaf_laps: int = 1
     max_bins: int = 32
     features_per_split: str = "sqrt"
     seed: int = SEED
 
+    def effort(self) -> float:
+        return self.n_trees * self.max_depth**2 * (3 if self.features_per_split == "all" else 1)
+
     def fit_classifier(self, encoded: DataFrame) -> Transformer:
         return RandomForestClassifier(
             numTrees=self.n_trees,
@@ -238,6 +238,16 @@ def _bins(encoded: DataFrame, wanted: int) -> int:
     return max(wanted, largest_vocabulary(encoded))
 
 
+def grown_trees(model: Transformer) -> dict[str, int]:
+    """``n_trees`` and the greatest ``tree_depth`` that a fit really has; nothing without trees."""
+    classifier = model.stages[-1] if isinstance(model, PipelineModel) else model
+    if not isinstance(classifier, GBTClassificationModel | RandomForestClassificationModel):
+        return {}
+    # Asked of the trees in place, since ``classifier.trees`` would copy every parameter of each.
+    depths = [tree.depth() for tree in classifier._java_obj.trees()]
+    return {"n_trees": len(depths), "tree_depth": max(depths)}
+
+
 def with_score(model: Transformer, laps: DataFrame, name: str = "y_score") -> DataFrame:
     """The laps with the model's probability of label 1."""
     probability = vector_to_array(F.col("probability"))[1]

@@ -15,7 +15,7 @@ from stintwise.sources.scratch import checkpoint, materialize
 
 # A fit passes over its laps hundreds of times. Below the first size, starting a task costs more
 # than its work; above the second, a task's cached laps crowd the executor's memory.
-MIN_LAPS_PER_TASK = 60_000
+MIN_LAPS_PER_TASK = 30_000
 MAX_LAPS_PER_TASK = 1_000_000
 
 # Declares two classes, which saves a pass and keeps both probabilities if one label is absent.
@@ -26,23 +26,14 @@ def training_layout(laps: DataFrame) -> DataFrame:
     """Store laps in even partitions whose content and order follow from the ids alone.
 
     Spark's learners draw their random numbers per partition, so this is what makes a fit
-    repeatable on a given number of cores. ``laps`` is read twice and should be cheap to compute.
+    repeatable on any cluster. ``laps`` is read twice and should be cheap to compute.
     """
     n_laps = laps.count()
-    cores = laps.sparkSession.sparkContext.defaultParallelism
-    worthwhile = min(cores, math.ceil(n_laps / MIN_LAPS_PER_TASK))
-    n_tasks = max(1, worthwhile, math.ceil(n_laps / MAX_LAPS_PER_TASK))
+    # Tasks grow in number and in size alike until they are full.
+    n_tasks = math.ceil(max(1, math.sqrt(n_laps / MIN_LAPS_PER_TASK), n_laps / MAX_LAPS_PER_TASK))
     return checkpoint(laps.repartition(n_tasks, "id").sortWithinPartitions("id"))
 
 
-def merge_equal_rows(rows: DataFrame, weight: str) -> DataFrame:
-    """Each distinct row once, with how often it occurs as ``weight``, in the training layout."""
-    merged = rows.groupBy(*rows.columns).agg(
-        F.count("*").cast("double").alias(weight), F.xxhash64(*rows.columns).alias("id")
-    )
-    return training_layout(materialize(merged))
-
-
 class TrainingSet:
     """Labelled laps. Models that need the same preprocessing of them share one fit of it."""
 

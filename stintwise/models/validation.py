@@ -12,11 +12,12 @@ from dataclasses import dataclass
 from itertools import product
 from typing import NamedTuple
 
+from pyspark.ml import Transformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stintwise.errors import DataCheckError
-from stintwise.models.families import ModelSpec, with_score
+from stintwise.models.families import ModelSpec, grown_trees, with_score
 from stintwise.models.training import TrainingSet
 from stintwise.operators.checks import require_disjoint_groups
 from stintwise.operators.comparison import summarize_folds
@@ -49,12 +50,12 @@ class Run:
 class HeldOutScores(NamedTuple):
     """Scores of laps that a model did not learn from.
 
-    The timings are elapsed seconds, during which other fits were using the same executors.
+    ``fit_seconds`` is elapsed time, during which other fits were using the same executors.
     """
 
     scores: DataFrame
+    model: Transformer
     fit_seconds: float
-    score_seconds: float
 
 
 @dataclass(frozen=True)
@@ -72,17 +73,31 @@ class CrossValidation:
             F.max("n_laps").alias("n_laps"),
             F.max("n_features").alias("n_features"),
             F.sum("n_valid").alias("n_scored"),
+            F.max("n_trees").alias("n_trees"),
+            F.max("tree_depth").alias("tree_depth"),
             F.avg("fit_seconds").alias("fit_seconds"),
             F.avg("predict_ms_per_1k_rows").alias("predict_ms_per_1k_rows"),
         )
 
 
+def scoring_seconds(model: Transformer, laps: DataFrame) -> float:
+    """How long it takes to score all ``laps`` anew, without storing the scores."""
+    scores = with_score(model, laps).select("y_score")
+    started = time.perf_counter()
+    scores.write.format("noop").mode("append").save()
+    return time.perf_counter() - started
+
+
 def score_held_out(
-    laps: DataFrame, runs: Sequence[Run], held_out: Sequence[Folds], label: str = LABEL
+    laps: DataFrame,
+    runs: Sequence[Run],
+    held_out: Sequence[Folds],
+    label: str = LABEL,
+    at_once: int = 0,
 ) -> tuple[DataFrame, dict[tuple[str, Folds], HeldOutScores]]:
     """For each run and each tuple of folds, fit on the other folds and score those of the tuple.
 
-    Returns all scores together, and apart by run name and tuple. The models are not kept.
+    Returns all scores together, and apart by run name and tuple. The longest fits start first.
     """
     table = ScratchTable(laps.sparkSession)
     training = {folds: TrainingSet(laps, label).without_folds(*folds) for folds in held_out}
@@ -91,14 +106,14 @@ def score_held_out(
         run, folds = task
         started = time.perf_counter()
         model = run.model.fit(training[folds], run.features)
-        fitted = time.perf_counter()
+        fit_seconds = time.perf_counter() - started
         scored = with_score(model, laps.where(F.col("fold_idx").isin(*folds)))
         name, y_true = F.lit(run.name).alias("run_name"), F.col(label).alias("y_true")
         scores = table.add(scored.select(name, "id", "fold_idx", y_true, "y_score"))
-        outcome = HeldOutScores(scores, fitted - started, time.perf_counter() - fitted)
-        return (run.name, folds), outcome
+        return (run.name, folds), HeldOutScores(scores, model, fit_seconds)
 
-    outcomes = dict(run_concurrently(laps.sparkSession, fit_and_score, product(runs, held_out)))
+    tasks = product(sorted(runs, key=lambda run: -run.model.effort()), held_out)
+    outcomes = dict(run_concurrently(laps.sparkSession, fit_and_score, tasks, at_once))
     return table.read(), outcomes
 
 
@@ -108,12 +123,13 @@ def cross_validate(
     label: str = LABEL,
     folds: Sequence[int] | None = None,
     group_columns: Sequence[str] = EVENT_COLUMNS,
+    at_once: int = 0,
 ) -> CrossValidation:
     """Score each fold with a model, preprocessing included, that saw only the other folds.
 
     ``laps`` has ``id`` and ``fold_idx`` and comes from ``training_layout``. ``folds`` names the
     folds to score, by default all. Fails if a group of ``group_columns`` lies in several folds;
-    pass none to allow that.
+    pass none to allow that. Scoring is timed once all fits have ended, and no model is kept.
     """
     if len({run.name for run in runs}) < len(runs):
         raise ValueError("runs must have different names")
@@ -123,20 +139,23 @@ def cross_validate(
     if len(present) < 2:
         raise DataCheckError("cross-validation needs laps in at least two folds")
 
-    scores, outcomes = score_held_out(laps, runs, [(fold,) for fold in folds or present], label)
-    return CrossValidation(runs, scores, _fold_scores(scores, runs, outcomes, laps.count()))
+    held_out = [(fold,) for fold in folds or present]
+    scores, outcomes = score_held_out(laps, runs, held_out, label, at_once)
+    return CrossValidation(runs, scores, _fold_scores(scores, runs, outcomes, laps))
 
 
 def _fold_scores(
     scores: DataFrame,
     runs: Sequence[Run],
     outcomes: Mapping[tuple[str, Folds], HeldOutScores],
-    n_laps: int,
+    laps: DataFrame,
 ) -> DataFrame:
+    n_laps = laps.count()
     n_features = {run.name: len(run.features) for run in runs}
     records = []
     for fold in sorted(rank_metrics(scores, ["run_name", "fold_idx"]).collect()):
         outcome = outcomes[fold.run_name, (fold.fold_idx,)]
+        seconds = scoring_seconds(outcome.model, laps.where(F.col("fold_idx") == fold.fold_idx))
         records.append(
             {
                 "run_name": fold.run_name,
@@ -149,7 +168,8 @@ def _fold_scores(
                 "roc_auc": fold.roc_auc,
                 "pr_auc": fold.pr_auc,
                 "fit_seconds": outcome.fit_seconds,
-                "predict_ms_per_1k_rows": 1e6 * outcome.score_seconds / fold.n_rows,
+                "predict_ms_per_1k_rows": 1e6 * seconds / fold.n_rows,
+                **grown_trees(outcome.model),
             }
         )
     return small_table(
@@ -157,5 +177,5 @@ def _fold_scores(
         records,
         "run_name string, fold_idx int, n_features int, n_laps bigint, n_train bigint, "
         "n_valid bigint, n_valid_positive bigint, roc_auc double, pr_auc double, "
-        "fit_seconds double, predict_ms_per_1k_rows double",
+        "fit_seconds double, predict_ms_per_1k_rows double, n_trees int, tree_depth int",
     )

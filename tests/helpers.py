@@ -18,7 +18,7 @@ from stintwise.plain_sql import plain_sql
 AS_IF_HUGE = {"spark.stintwise.maxWindowRows": 6, "spark.stintwise.maxBroadcastRows": 2}
 
 # For tests of how a job is wired, where the quality of the model does not matter.
-QUICK_BOOSTED = Boosted(max_trees=2, max_leaves=4, min_leaf_laps=5, stopping_share=0)
+QUICK_BOOSTED = Boosted(max_trees=2, max_leaves=4, min_leaf_laps=5)
 
 
 def _same(left, right) -> bool:

@@ -19,6 +19,7 @@ from stintwise.models.families import (
     Logistic,
     ModelSpec,
     Prior,
+    grown_trees,
     with_score,
 )
 from stintwise.models.preprocessing import HASHED_WIDTH, vector_width
@@ -26,7 +27,7 @@ from stintwise.models.search import SEARCH_SPACES, BudgetedSearch, draw_settings
 from stintwise.models.stacking import nested_stack_scores
 from stintwise.models.training import TrainingSet, training_layout
 from stintwise.models.validation import Run, cross_validate
-from stintwise.operators.feature_sets import RAW_FEATURES
+from stintwise.operators.feature_sets import FULL_FEATURES, RAW_FEATURES
 from stintwise.plain_sql import plain_sql
 from stintwise.plans.comparison import BASE_RUNS, stack_oof_scores
 from stintwise.plans.experiments import logistic_temporal_scores
@@ -108,22 +109,21 @@ def test_the_prior_is_the_share_of_positive_laps(laps):
     assert np.allclose(scored.y_score, scored.pit_next_lap.mean())
 
 
-def test_boosting_keeps_its_limits_and_stops_when_trees_no_longer_help(laps):
-    capped = fit(Boosted(max_trees=3, max_leaves=7, stopping_share=0), laps).stages[-1]
-    assert [tree.depth for tree in capped.trees] == [3, 3, 3]
-    assert fit(Boosted(max_leaves=7), laps, ["track_position"]).stages[-1].getNumTrees < 20
+def test_boosting_grows_every_tree_to_the_depth_nearest_its_leaf_limit(laps):
+    assert [Boosted(max_leaves=n).max_depth for n in (15, 31, 38, 56, 233)] == [4, 5, 5, 6, 8]
+    hopeless = fit(Boosted(max_trees=12, max_leaves=7), laps, ["track_position"])
+    assert grown_trees(hopeless) == {"n_trees": 12, "tree_depth": 3}
 
 
-def test_merging_equal_laps_leaves_the_boosted_model_as_it_is(laps):
+def test_boosting_is_the_plain_fit_on_all_laps_however_many_are_equal(laps):
     copies = laps.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("id") % 7 + 2)))
     copies = training_layout(copies.withColumn("id", 10 * F.col("id") + F.col("copy")))
-    model = Boosted(max_trees=3, max_leaves=7, min_leaf_laps=120, stopping_share=0)
-    encoder, encoded = TrainingSet(copies).encoded(model.preprocessing(RAW_FEATURES))
-    merged = model.fit_classifier(encoded)
+    model = Boosted(max_trees=3, max_leaves=7, min_leaf_laps=120)
+    encoder, encoded = TrainingSet(copies).encoded(model.preprocessing(FULL_FEATURES))
+    own = model.fit_classifier(encoded)
     plain = GBTClassifier(maxIter=3, maxDepth=3, minInstancesPerNode=120, maxBins=128).fit(encoded)
-    assert merged.getWeightCol() == "weight"
-    first, second = [scores_by_id(with_score(m, encoder.transform(laps))) for m in (merged, plain)]
-    assert first == pytest.approx(second)
+    first, second = [scores_by_id(with_score(m, encoder.transform(laps))) for m in (own, plain)]
+    assert first == second
 
 
 def test_a_fit_does_not_depend_on_how_the_laps_were_laid_out(laps):
@@ -214,7 +214,22 @@ def test_the_search_picks_the_best_model_that_it_had_time_for(laps, seconds, win
     search = BudgetedSearch(portfolio=list(portfolio.values()), time_limit_s=seconds)
     chosen = fit(search, laps.where("fold_idx > 0"))
     assert [model.expression for model in chosen.models] == [portfolio[winner].expression]
-    assert portfolio["good"].shown == ([[1, 2, 3]] if seconds else [])
+    assert portfolio[winner].shown == [[1, 2, 3], [1, 2, 3, 4]]
+    assert seconds or not portfolio["good"].shown
+
+
+def test_the_search_draws_settings_until_its_budget_is_nearly_spent(laps, monkeypatch):
+    fitted = []
+
+    def fit_in_ten_seconds(model, training, features):
+        fitted.append(model)
+        return Formula("0.5")
+
+    monkeypatch.setattr(Logistic, "fit", fit_in_ten_seconds)
+    monkeypatch.setattr("stintwise.models.search.monotonic", lambda: 10 * len(fitted))
+    fit(BudgetedSearch(portfolio=[Logistic()], time_limit_s=65), laps)
+    # The default and its refit, then draws for as long as a draw and its refit would end in time.
+    assert len(fitted) == 5 and len(set(fitted)) == 4
 
 
 def test_drawn_settings_repeat_and_fill_their_ranges():
