@@ -10,8 +10,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from stintwise.errors import DataCheckError, MissingInputError
+from stintwise.errors import DataCheckError, MissingInputError, WriteConflictError
 from stintwise.plans import (
+    accounting,
     comparison,
     corrections,
     deliveries,
@@ -49,6 +50,7 @@ JOB_MODULES = (
     final_model,
     explanations,
     full_study,
+    accounting,
     evaluation,
     comparison,
     tracking,
@@ -110,7 +112,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = build_session(master)
     try:
         result = job(spark, **options)
-    except (DataCheckError, MissingInputError) as error:
+    except (DataCheckError, MissingInputError, WriteConflictError) as error:
         print(f"{job.__name__}: {error}", file=sys.stderr)
         return 1
     if export_dir:

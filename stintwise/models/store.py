@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from stintwise.errors import DataCheckError
 from stintwise.functions.numbers import is_true
 from stintwise.models.families import with_score
+from stintwise.operators.frames import content_digest
 from stintwise.sources import files
+from stintwise.sources.run_log import RunLog
 from stintwise.sources.scratch import materialize
 from stintwise.sources.workspace import VersionedFolder
 
@@ -22,22 +24,31 @@ RELATIVE_TOLERANCE = 1e-10
 
 
 class SavedModel(NamedTuple):
-    """A pipeline as loaded from storage. ``version`` tells it apart from every other saved one."""
+    """A pipeline as loaded from storage.
+
+    ``version`` tells it apart from every other save. ``scores_digest`` is a checksum of its scores
+    of the ``n_laps`` training laps, which stays the same if the same model is fitted again.
+    """
 
     version: str
-    family: str
     pipeline: PipelineModel
+    family: str
+    settings: dict
+    artifact: files.Artifact
+    n_laps: int
+    scores_digest: str
 
 
 def save_model(
-    folder: VersionedFolder, model: PipelineModel, family: str, laps: DataFrame
+    folder: VersionedFolder, model: PipelineModel, family: str, settings: dict, laps: DataFrame
 ) -> DataFrame:
     """Save a model, provided that the loaded copy scores ``laps`` as the model itself does.
 
     Returns the laps with ``score_before`` and ``score_after``. If any of them differ, the model
     that was saved earlier stays the current one.
     """
-    with folder.new_version(family=family) as path:
+    measured: dict = {}
+    with folder.new_version(family=family, settings=settings, measured=measured) as path:
         model.save(path)
         loaded = PipelineModel.load(path)
         compared = materialize(
@@ -47,11 +58,28 @@ def save_model(
         agrees = before.between(0, 1) & (F.abs(after - before) <= RELATIVE_TOLERANCE * before)
         if differing := compared.where(~is_true(agrees)).take(1):
             raise DataCheckError(f"the loaded model predicts differently: {differing}")
-    logger.info("saved a model of %d bytes at %s", files.size_in_bytes(folder.spark, path), path)
+        artifact = files.fingerprint(folder.spark, path)
+        digest = content_digest(compared.select("id", "score_after"))
+        measured.update(artifact._asdict(), n_laps=compared.count(), scores_digest=digest)
+    logger.info("saved a model of %d bytes at %s", artifact.n_bytes, path)
     return compared
 
 
 def load_model(folder: VersionedFolder) -> SavedModel:
     """The newest saved model. Fails if there is none."""
-    version = folder.newest()
-    return SavedModel(version.name, version.details["family"], PipelineModel.load(version.path))
+    name, path, details = folder.newest()
+    measured = details["measured"]
+    return SavedModel(
+        name,
+        PipelineModel.load(path),
+        details["family"],
+        details["settings"],
+        files.Artifact(path, measured["n_bytes"], measured["sha256"]),
+        measured["n_laps"],
+        measured["scores_digest"],
+    )
+
+
+def load_logged_model(log: RunLog, run_id: str) -> PipelineModel:
+    """The model that a logged run links. Fails if it links none, or the files have changed."""
+    return PipelineModel.load(log.intact_artifact(run_id, "model").path)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stintwise.errors import MissingInputError
 from stintwise.functions.keys import SEED
-from stintwise.models.families import TUNED_BOOSTED, PipelineSpec
+from stintwise.models.families import TUNED_BOOSTED, PipelineSpec, grown_trees
 from stintwise.models.store import SavedModel, load_model, save_model
 from stintwise.models.training import TrainingSet, training_layout
 from stintwise.models.validation import CrossValidation, Run, cross_validate
@@ -29,7 +29,7 @@ from stintwise.sources.run_log import RunEntry, RunLog
 from stintwise.sources.schemas import EVENT_COLUMNS, LABEL
 from stintwise.sources.scratch import materialize
 from stintwise.sources.tables import read_table
-from stintwise.sources.workspace import Workspace
+from stintwise.sources.workspace import StoredTable, Workspace
 
 PROJECT = "stintwise"
 EVENT_VALIDATION = f"event_folds_{N_FOLDS}"
@@ -98,15 +98,23 @@ class Study:
             year = holdout_year(self.spark)
             split = with_temporal_split(self.input("laps_train"), [year])
             require_disjoint_groups(split, EVENT_COLUMNS, "split_side")
-            frozen.replace(split.where(F.col("race_year") == year).select("id").distinct())
+            ids = split.where(F.col("race_year") == year).select("id").distinct()
+            frozen.replace(ids, year=year)
 
-    def holdout_ids(self) -> DataFrame:
+    def _frozen(self) -> StoredTable:
         frozen = self.workspace.table("holdout_ids")
         if not frozen.exists():
             raise MissingInputError(
                 f"no holdout is frozen in {self.workspace.path}; run freeze_final_holdout first"
             )
-        return frozen.read()
+        return frozen
+
+    def holdout_ids(self) -> DataFrame:
+        return self._frozen().read()
+
+    def holdout_year(self) -> int:
+        """The season that was frozen, whatever the session's setting is now."""
+        return self._frozen().newest().details.get("year", holdout_year(self.spark))
 
     def development_laps(self, *further: str) -> DataFrame:
         """Id, event, full features, ``further`` columns and label of the laps to learn from.
@@ -114,7 +122,7 @@ class Study:
         Both the frozen ids and any laps of the holdout season that arrived later are left out.
         """
         frozen = self.holdout_ids()
-        laps = self.input("laps_train").where(F.col("race_year") != holdout_year(self.spark))
+        laps = self.input("laps_train").where(F.col("race_year") != self.holdout_year())
         # Frozen laps outside their season are rare. Finding them by id first spares the wide rows
         # a shuffle against the whole holdout.
         strays = materialize(laps.select("id").join(frozen, "id", "left_semi"))
@@ -123,7 +131,7 @@ class Study:
     def holdout_laps(self) -> DataFrame:
         """The frozen laps that have a valid label, in the form of :meth:`development_laps`."""
         frozen = self.holdout_ids()
-        laps = self.input("laps_train").where(F.col("race_year") == holdout_year(self.spark))
+        laps = self.input("laps_train").where(F.col("race_year") == self.holdout_year())
         return _model_input(laps).join(frozen, "id", "left_semi")
 
     def folded_laps(self, *further: str) -> DataFrame:
@@ -165,11 +173,17 @@ class Study:
 
         return self.run_log.log([entry(run) for run in runs])
 
+    def training_laps(self) -> DataFrame:
+        """All development laps, laid out for fitting."""
+        return training_layout(materialize(self.development_laps().drop(*EVENT_COLUMNS)))
+
     def save_final_model(self, model: PipelineSpec = TUNED_BOOSTED) -> DataFrame:
         """Fit on all development laps and save; returns their scores before and after loading."""
-        laps = training_layout(materialize(self.development_laps().drop(*EVENT_COLUMNS)))
+        laps = self.training_laps()
         fitted = model.fit(TrainingSet(laps), FULL_FEATURES)
-        return save_model(self.workspace.folder("final_model"), fitted, model.family, laps)
+        settings = {**model.settings(), **grown_trees(fitted)}
+        folder = self.workspace.folder("final_model")
+        return save_model(folder, fitted, model.family, settings, laps)
 
     def final_model(self) -> SavedModel:
         folder = self.workspace.folder("final_model")

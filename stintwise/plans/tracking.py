@@ -1,4 +1,7 @@
-"""Jobs over the experiment runs that other studies hand in as ``run_records``."""
+"""Jobs over the experiment runs that other studies hand in as ``run_records``.
+
+Given a ``work_dir``, the audits read that study's own run log instead.
+"""
 
 from __future__ import annotations
 
@@ -24,21 +27,35 @@ def append_run_log(spark: SparkSession, data_dir: str, work_dir: str | None = No
     return decisions
 
 
-def run_log_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def _records(spark: SparkSession, data_dir: str, work_dir: str | None) -> DataFrame:
+    if work_dir is None:
+        return read_table(spark, data_dir, "run_records")
+    return Study.open(spark, data_dir, work_dir).run_log.as_records()
+
+
+def run_log_leaderboard(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Find each study's best tuning run per model family, and its two best families."""
-    return run_records.tuning_leaderboard(read_table(spark, data_dir, "run_records"))
+    return run_records.tuning_leaderboard(_records(spark, data_dir, work_dir))
 
 
-def logged_ablation_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
+def logged_ablation_deltas(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Say for each feature experiment whether it beat its study's run on the raw features."""
-    return run_records.ablation_deltas(read_table(spark, data_dir, "run_records"))
+    return run_records.ablation_deltas(_records(spark, data_dir, work_dir))
 
 
-def rerun_reproducibility(spark: SparkSession, data_dir: str) -> DataFrame:
+def rerun_reproducibility(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Check each rerun against its original, within the tolerance that the original declared."""
-    return run_records.rerun_differences(read_table(spark, data_dir, "run_records"))
+    return run_records.rerun_differences(_records(spark, data_dir, work_dir))
 
 
-def holdout_reuse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_reuse_audit(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Find the studies that looked at their final holdout more than once."""
-    return run_records.holdout_touches(read_table(spark, data_dir, "run_records"))
+    return run_records.holdout_touches(_records(spark, data_dir, work_dir))

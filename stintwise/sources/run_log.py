@@ -6,22 +6,31 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stintwise.errors import DataCheckError
+from stintwise.errors import DataCheckError, MissingInputError
 from stintwise.functions.entries import entries_to_map
 from stintwise.operators.frames import small_table
+from stintwise.sources import files
 from stintwise.sources.workspace import StoredTable
 
 # The tags without which a run cannot be traced or compared.
 REQUIRED_TAGS = ("project", "stage", "model_family", "feature_set", "validation", "seed")
 
+RUN_COLUMNS = ("run_id", "study_id", "run_name", "started_at", "metric_abs_tolerance")
 LOG_SCHEMA = (
     "run_id string, study_id bigint, run_name string, started_at timestamp, "
-    "tags map<string, string>, params map<string, string>, metrics map<string, double>"
+    "tags map<string, string>, params map<string, string>, metrics map<string, double>, "
+    "metric_abs_tolerance double, "
+    "artifacts map<string, struct<path: string, n_bytes: bigint, sha256: string>>"
 )
 
+# How far the metrics of a rerun may differ. Fits repeat, but sums may be added in another order.
+RERUN_TOLERANCE = 1e-4
+# The ``study_id`` under which a study's own runs appear among handed-in ones.
+OWN_STUDY = -1
+
 
 @dataclass(frozen=True)
 class RunEntry:
@@ -29,6 +38,8 @@ class RunEntry:
     tags: Mapping[str, object]
     params: Mapping[str, object] = field(default_factory=dict)
     metrics: Mapping[str, float | None] = field(default_factory=dict)
+    artifacts: Mapping[str, files.Artifact] = field(default_factory=dict)
+    tolerance: float = RERUN_TOLERANCE
 
 
 @dataclass(frozen=True)
@@ -51,6 +62,8 @@ class RunLog:
                     "tags": {key: str(value) for key, value in entry.tags.items()},
                     "params": {key: str(value) for key, value in entry.params.items()},
                     "metrics": dict(entry.metrics),
+                    "metric_abs_tolerance": entry.tolerance,
+                    "artifacts": {name: own._asdict() for name, own in entry.artifacts.items()},
                 }
             )
         rows = small_table(self.table.spark, records, LOG_SCHEMA)
@@ -66,4 +79,38 @@ class RunLog:
             entries_to_map(F.col(f"run_{kind}")).alias(kind)
             for kind in ("tags", "params", "metrics")
         ]
-        self.table.add(records.select("run_id", "study_id", "run_name", "started_at", *lists))
+        rows = records.select(*RUN_COLUMNS, *lists)
+        no_runs = small_table(self.table.spark, [], LOG_SCHEMA)
+        self.table.add(no_runs.unionByName(rows, allowMissingColumns=True))
+
+    def own_runs(self) -> DataFrame:
+        """The runs that this study logged itself."""
+        return self.read().where(F.col("study_id").isNull())
+
+    def as_records(self) -> DataFrame:
+        """The log in the shape of handed-in run records, which the audits read."""
+
+        def listed(kind: str) -> Column:
+            return F.transform(
+                F.map_entries(kind), lambda own: F.struct(own.key.alias("k"), own.value.alias("v"))
+            ).alias(f"run_{kind}")
+
+        # Experiments reuse names such as "boosted", and only the same experiment is a rerun.
+        tags, is_own = F.col("tags"), F.col("study_id").isNull()
+        full_name = F.concat_ws("/", tags["stage"], tags["feature_set"], "run_name")
+        name = F.when(is_own, full_name).otherwise(F.col("run_name"))
+        runs = self.read().withColumn("run_name", name).fillna({"study_id": OWN_STUDY})
+        return runs.select(*RUN_COLUMNS, *map(listed, ("tags", "params", "metrics")))
+
+    def intact_artifact(self, run_id: str, name: str) -> files.Artifact:
+        """An artifact that a run links. Fails unless it is there and matches its fingerprint."""
+        spark = self.table.spark
+        run = self.read().where(F.col("run_id") == run_id).select("artifacts").first()
+        if run is None or name not in (run.artifacts or {}):
+            raise MissingInputError(f"run {run_id} links no {name}")
+        logged = files.Artifact(*run.artifacts[name])
+        if not files.exists(spark, logged.path):
+            raise MissingInputError(f"the {name} of run {run_id} is missing at {logged.path}")
+        if files.fingerprint(spark, logged.path) != logged:
+            raise DataCheckError(f"the {name} at {logged.path} no longer matches its fingerprint")
+        return logged

@@ -61,9 +61,10 @@ def test_a_resumed_study_has_every_stage_and_did_nothing_twice(study):
         "submit": len(range(595, 801)),
     }
     assert list(stages.index[stages.roc_auc > 0.7]) == ["register", "holdout"]
-    record = f"holdout_results/model_{study.final_model().version}"
-    for name in ("holdout_ids", "lap_features", "run_log", "final_model", record, "submission"):
+    for name in ("holdout_ids", "lap_features", "final_model", "submission"):
         assert len(list(study.workspace.folder(name).newest_first())) == 1
+    logged = [run.run_name for run in study.run_log.read().collect()]
+    assert logged.count("final_candidate") == logged.count("holdout_evaluation") == 1
 
 
 def test_a_study_fails_before_any_work_if_a_table_is_missing(spark, tmp_path):

@@ -1,17 +1,20 @@
+import hashlib
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from stintwise.errors import DataCheckError, MissingInputError
+from stintwise.errors import DataCheckError, MissingInputError, WriteConflictError
+from stintwise.operators.frames import distinct_values
 from stintwise.plain_sql import plain_sql
 from stintwise.plans.study import Study, run_tags
 from stintwise.plans.tracking import append_run_log
-from stintwise.sources import files, scratch
+from stintwise.sources import csv_folder, files, lap_table, scratch
 from stintwise.sources import workspace as storage
 from stintwise.sources.run_log import RunEntry, RunLog
 from stintwise.sources.tables import read_table
-from tests.helpers import run_sql
-from tests.made_up import frame
+from tests.helpers import run_sql, settings
+from tests.made_up import frame, lap
 
 COLUMNS = "id int, value string"
 
@@ -54,6 +57,67 @@ def test_upserts_keep_the_latest_row_across_compaction(spark, workspace, monkeyp
     assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) <= 3
 
 
+def test_appends_are_merged_without_hiding_one_that_was_under_way(spark, workspace, monkeypatch):
+    monkeypatch.setattr(storage, "MAX_INCREMENTS", 2)
+    table, write = workspace.table("numbers"), DataFrameWriter.parquet
+
+    def write_while_others_append(writer, path):
+        monkeypatch.setattr(DataFrameWriter, "parquet", write)
+        write(writer, path)
+        for number in range(3):
+            table.add(spark.range(number, number + 1))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_while_others_append)
+    table.add(spark.range(3, 4))
+    assert sorted(row.id for row in table.read().collect()) == [0, 1, 2, 3]
+    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 2
+
+
+def test_a_moving_lap_stays_one_row_while_the_index_merges(spark, workspace, monkeypatch):
+    monkeypatch.setattr(lap_table, "MAX_INCREMENTS", 2)
+    table = lap_table.LapTable.open(workspace, "laps")
+    table.update(frame(spark, [lap(no) for no in range(20)]))
+    for step in range(4):
+        table.update(frame(spark, [lap(1, race=f"Race {step}")]))
+    table.update(frame(spark, [lap(no, race="Last") for no in range(20)]))
+    assert sorted(table.read().select("id", "race").collect()) == [(n, "Last") for n in range(20)]
+    assert max(map(len, table.newest().details["index"].values())) <= 2
+
+
+def test_the_slower_of_two_updates_is_refused(spark, workspace):
+    table, slow = lap_table.LapTable.open(workspace, "laps"), frame(spark, [lap(1)])
+
+    def be_overtaken(stored):
+        table.update(frame(spark, [lap(2)]))
+        return slow
+
+    with pytest.raises(WriteConflictError):
+        table.update(slow, be_overtaken)
+    assert [row.id for row in table.read().collect()] == [2]
+
+
+def test_a_file_too_large_for_one_value_is_digested_in_blocks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_folder, "MAX_HASHED_BYTES", 5)
+    contents = [b"id", b"id\n" * 50_000]
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number}.csv").write_bytes(content)
+    found = csv_folder.file_fingerprints(spark, str(tmp_path)).select("n_bytes", "sha256")
+    assert dict(found.collect()) == {len(own): hashlib.sha256(own).hexdigest() for own in contents}
+
+
+def test_the_limit_on_distinct_values_is_a_setting(spark):
+    with settings(spark, {"spark.stintwise.maxDistinctValues": 3}):
+        assert distinct_values(spark.range(3), "id") == [0, 1, 2]
+        with pytest.raises(DataCheckError, match="maxDistinctValues"):
+            distinct_values(spark.range(4), "id")
+
+
+def test_the_frozen_season_outlasts_a_change_of_the_setting(spark, odd_dir):
+    study = Study.with_holdout(spark, odd_dir)
+    with settings(spark, {"spark.stintwise.holdoutYear": 2023}):
+        assert distinct_values(study.development_laps(), "race_year") == [2022, 2023, 2024]
+
+
 def test_a_missing_input_table_is_named(spark, tmp_path):
     with pytest.raises(MissingInputError, match="laps_test"):
         read_table(spark, str(tmp_path), "laps_test")
@@ -74,8 +138,9 @@ def test_short_lived_scratch_removes_only_what_was_made_within_it(spark):
     assert before.count() == after.count() == 3
 
 
-def test_a_cluster_never_falls_back_to_a_local_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_never_falls_back_to_a_local_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
