@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,9 +62,20 @@ def segment_metrics(rows: DataFrame) -> DataFrame:
     }
     segments["race_phase"] = labelled_bin(F.col("race_progress"), RACE_PHASE_EDGES, RACE_PHASES)
     segmented = join_group_summary(rows, materialize(spans), ["run_name"], "n_rows")
-    members = long_categories(
-        segmented.withColumns(segments), SEGMENTATIONS, ["run_name", "y_true", "y_score"]
-    )
+    return _metrics_by(segmented.withColumns(segments), SEGMENTATIONS)
+
+
+def driver_and_confidence_metrics(rows: DataFrame) -> DataFrame:
+    """Errors and ranking quality per run and ``driver``, and per run and bin of the score."""
+    return _metrics_by(rows.withColumn("confidence", _score_bin()), ("driver", "confidence"))
+
+
+def _score_bin(n_bins: int = 10) -> Column:
+    return bin_number(clipped("y_score", 0.0, 1.0), [no / n_bins for no in range(1, n_bins + 1)])
+
+
+def _metrics_by(rows: DataFrame, segmentations: Sequence[str]) -> DataFrame:
+    members = long_categories(rows, segmentations, ["run_name", "y_true", "y_score"])
     return rank_metrics(members, ["run_name", "dimension", "category"]).select(
         "run_name",
         F.col("dimension").alias("segmentation"),
@@ -78,7 +91,7 @@ def segment_metrics(rows: DataFrame) -> DataFrame:
 
 def segment_listing(metrics: DataFrame, segmentation: str) -> DataFrame:
     """One segmentation for reading: named segments from the worst ranked on, others in order."""
-    if segmentation in ("race", "compound"):
+    if segmentation in ("race", "compound", "driver"):
         order = F.asc_nulls_last("roc_auc")
     elif segmentation == "race_phase":
         order = F.array_position(F.lit(list(RACE_PHASES)), F.col("segment"))
@@ -91,8 +104,7 @@ def segment_listing(metrics: DataFrame, segmentation: str) -> DataFrame:
 def calibration(scores: DataFrame, n_bins: int = 10) -> DataFrame:
     """Mean score against the observed share of positives, per run and equal-width score bin."""
     score = clipped("y_score", 0.0, 1.0)
-    bin_no = bin_number(score, [no / n_bins for no in range(1, n_bins + 1)])
-    return scores.groupBy("run_name", bin_no.alias("bin_no")).agg(
+    return scores.groupBy("run_name", _score_bin(n_bins).alias("bin_no")).agg(
         F.count("*").alias("n_rows"),
         F.avg(score).alias("mean_score"),
         F.avg("y_true").alias("pos_rate"),

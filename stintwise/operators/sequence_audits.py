@@ -58,6 +58,42 @@ def lap_clashes(laps: DataFrame) -> DataFrame:
     )
 
 
+def label_timing(laps: DataFrame, label: str, offsets: Sequence[int] = (0, 1, 2)) -> DataFrame:
+    """Per season and offset, how often a label equals the stop flag that many lap numbers later.
+
+    ``laps`` has no copies. Records of one lap number are merged first, so none multiplies another.
+    """
+    flag, lap = F.col("flag"), F.col(CAR_RACE.order)
+    cells = materialize(
+        laps.groupBy(*CAR_RACE.keys, lap.cast("bigint").alias(CAR_RACE.order)).agg(
+            F.count_if(F.col(label) == 1).alias("ones"),
+            F.count_if(F.col(label) == 0).alias("zeros"),
+            F.max(F.when(F.col("pit_stop").isin(0, 1), F.col("pit_stop"))).alias("flag"),
+        )
+    ).withColumn("lap_offset", F.explode(F.lit(list(offsets))))
+    place, labelled = [*CAR_RACE.keys, CAR_RACE.order, "lap_offset"], F.col("ones") + F.col("zeros")
+    later = cells.withColumn(CAR_RACE.order, lap - F.col("lap_offset")).select(*place, flag)
+
+    def total(count: Column, condition: Column) -> Column:
+        return F.sum(F.when(condition, count).otherwise(0))
+
+    n_agreeing = F.col("n_compared") - F.col("n_label_only") - F.col("n_flag_only")
+    return (
+        cells.drop("flag")
+        .where(labelled > 0)
+        .join(later, place, "left")
+        .groupBy("race_year", "lap_offset")
+        .agg(
+            F.sum(labelled).alias("n_laps"),
+            total(labelled, flag.isNotNull()).alias("n_compared"),
+            total(F.col("ones"), flag == 1).alias("n_both"),
+            total(F.col("ones"), flag == 0).alias("n_label_only"),
+            total(F.col("zeros"), flag == 1).alias("n_flag_only"),
+        )
+        .withColumn("agreement", F.try_divide(n_agreeing, "n_compared"))
+    )
+
+
 def drops(laps: DataFrame, columns: Sequence[str], sequence: SequenceSpec = CAR_RACE) -> DataFrame:
     """Per column, how often and how far it falls from one row of a sequence to the next."""
     sequences = (

@@ -6,6 +6,8 @@ are left out.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from stintwise.operators import error_analysis, ranking
 from stintwise.session import run_concurrently
 from stintwise.sources.schemas import DRIFT_YEAR
 from stintwise.sources.scratch import materialize
-from stintwise.sources.tables import distinct_laps, distinct_scores, usable_scores
+from stintwise.sources.tables import distinct_scores, scores_and_laps, usable_scores
 from stintwise.sources.workspace import Workspace
 
 
@@ -56,8 +58,8 @@ def explanation_example_laps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _error_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    laps = distinct_laps(spark, data_dir, *error_analysis.SEGMENT_COLUMNS)
-    return error_analysis.error_rows(distinct_scores(spark, data_dir), laps)
+    scores, laps = scores_and_laps(spark, data_dir, *error_analysis.SEGMENT_COLUMNS)
+    return error_analysis.error_rows(scores, laps)
 
 
 def scored_error_rows(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -67,17 +69,24 @@ def scored_error_rows(spark: SparkSession, data_dir: str, work_dir: str | None =
     return table.replace(rows, partition_by=["run"]).drop("run")
 
 
-def publish_segment_tables(workspace: Workspace, folder: str, rows: DataFrame) -> DataFrame:
-    """Store one table per segmentation of stored error rows, and return them as one."""
-    metrics = materialize(error_analysis.segment_metrics(rows))
+def _publish_each(
+    workspace: Workspace, folder: str, metrics: DataFrame, segmentations: Sequence[str]
+) -> DataFrame:
+    metrics = materialize(metrics)
 
     def publish(name: str) -> None:
         workspace.publish(f"{folder}/by_{name}", error_analysis.segment_listing(metrics, name))
 
-    run_concurrently(workspace.spark, publish, error_analysis.SEGMENTATIONS)
+    run_concurrently(workspace.spark, publish, segmentations)
     return metrics
 
 
+def publish_segment_tables(workspace: Workspace, folder: str, rows: DataFrame) -> DataFrame:
+    """Store one table per segmentation of stored error rows, and return them as one."""
+    metrics = error_analysis.segment_metrics(rows)
+    return _publish_each(workspace, folder, metrics, error_analysis.SEGMENTATIONS)
+
+
 def segment_error_report(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
@@ -87,3 +96,13 @@ def segment_error_report(
     )
     workspace = Workspace.open(spark, work_dir)
     return publish_segment_tables(workspace, "segment_errors", materialize(rows))
+
+
+def driver_confidence_errors(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Show for which cars' codes, and in which tenth of the score, each run goes wrong."""
+    scores, laps = scores_and_laps(spark, data_dir, "driver")
+    metrics = error_analysis.driver_and_confidence_metrics(scores.join(laps, "id"))
+    workspace = Workspace.open(spark, work_dir)
+    return _publish_each(workspace, "segment_errors", metrics, ("driver", "confidence"))

@@ -151,3 +151,9 @@ def leakage_checklist_review(
         F.coalesce(*[F.when(rule, reason) for rule, _, reason in rules]).alias("reason"),
     ).withColumn("may_be_feature", F.col("decision") != "exclude")
     return Workspace.open(spark, work_dir).publish("leakage_checklist", review)
+
+
+def label_timing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confirm per season whether the label marks a stop on this lap, the next or the one after."""
+    laps = distinct_laps(spark, data_dir, *CAR_RACE.keys, CAR_RACE.order, "pit_stop", LABEL)
+    return audits.label_timing(laps, LABEL)

@@ -15,6 +15,7 @@ from stintwise.sources.schemas import LABEL
 from stintwise.sources.scratch import scratch_folder
 
 LAP_TABLES = {"train": "laps_train", "test": "laps_test"}
+SCORED_COLUMNS = ("run_name", "id", "fold_idx", "y_true", "y_score")
 
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -81,4 +82,14 @@ def usable_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_scores(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Key, label, score and further ``columns`` of every usable score, once."""
     scores = usable_scores(spark, data_dir)
-    return scores.select("run_name", "id", "fold_idx", "y_true", "y_score", *columns).distinct()
+    return scores.select(*SCORED_COLUMNS, *columns).distinct()
+
+
+def scores_and_laps(spark: SparkSession, data_dir: str, *columns: str) -> list[DataFrame]:
+    """:func:`distinct_scores` and :func:`distinct_laps`, ready to be joined by id.
+
+    Each is shuffled by id once, which serves both the dropping of copies and the join.
+    """
+    scores = usable_scores(spark, data_dir).select(*SCORED_COLUMNS)
+    laps = with_finite_doubles(read_table(spark, data_dir, "laps_train").select("id", *columns))
+    return [rows.repartition("id").distinct() for rows in (scores, laps)]
