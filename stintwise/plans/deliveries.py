@@ -14,7 +14,7 @@ from stintwise.operators.deliveries import (
 )
 from stintwise.operators.frames import union_all
 from stintwise.sources.csv_folder import file_fingerprints, read_csv_folder
-from stintwise.sources.schemas import CSV_FILES, LABEL
+from stintwise.sources.schemas import CSV_FILES
 from stintwise.sources.scratch import materialize
 from stintwise.sources.tables import LAP_TABLES, read_table
 from stintwise.sources.workspace import Workspace
@@ -31,23 +31,21 @@ def csv_delivery_manifest(
 def ingest_csv_laps(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Load the laps of all sound deliveries into typed tables, and return the accepted lines.
 
-    Stores ``ingested_train`` and ``ingested_test``, and beside them ``refused_deliveries`` and
-    ``rejected_lines`` with their reasons. A rerun replaces all four, so no line is loaded twice.
+    Every line is written once, into ``ingested_lines``, whose folders by ``outcome`` and ``side``
+    are the typed train and test tables and the rejected lines with their reasons. A rerun replaces
+    it and ``refused_deliveries``, so no line is loaded twice.
     """
     workspace = Workspace.open(spark, work_dir)
     manifest = csv_delivery_manifest(spark, data_dir, workspace.path)
     workspace.report_findings("refused_deliveries", refused_deliveries(manifest))
 
-    lines = materialize(parse_lap_lines(read_table(spark, data_dir, "csv_files"), manifest))
-    is_rejected = F.col("rejection").isNotNull()
-    rejected = lines.where(is_rejected).select("delivery_id", "side", "row_no", "rejection", "line")
-    workspace.publish("rejected_lines", rejected)
-
-    accepted = lines.where(~is_rejected).drop("rejection", "line")
-    train, test = [accepted.where(F.col("side") == side) for side in LAP_SIDES]
-    return workspace.publish("ingested_train", train).unionByName(
-        workspace.publish("ingested_test", test.drop(LABEL)), allowMissingColumns=True
+    outcome = F.when(F.col("rejection").isNull(), "accepted").otherwise("rejected")
+    lines = parse_lap_lines(read_table(spark, data_dir, "csv_files"), manifest)
+    stored = workspace.table("ingested_lines").replace(
+        lines.withColumn("outcome", outcome), partition_by=["outcome", "side"]
     )
+    accepted = stored.where(F.col("outcome") == "accepted")
+    return accepted.select(*lines.columns).drop("rejection", "line")
 
 
 def csv_column_consistency(spark: SparkSession, data_dir: str) -> DataFrame:

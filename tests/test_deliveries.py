@@ -33,7 +33,8 @@ def ingested_twice(spark, odd_dir, tmp_path_factory) -> Workspace:
 
 
 def test_only_plain_lines_are_loaded_and_text_is_untouched(ingested_twice):
-    rows = ingested_twice.table("ingested_train").read().where("delivery_id = 0")
+    lines = ingested_twice.table("ingested_lines").read()
+    rows = lines.where("outcome = 'accepted' AND side = 'train' AND delivery_id = 0")
     columns = ["row_no", "id", "race", "race_year", "lap_time_s", "pit_next_lap", "driver"]
     assert sorted(rows.select(*columns).collect()) == [
         (1, 1, 'Birch "Night", Race', 2022, 90.5, 1, None),
@@ -47,8 +48,7 @@ def test_only_plain_lines_are_loaded_and_text_is_untouched(ingested_twice):
 def test_every_line_is_either_loaded_or_rejected_exactly_once(ingested_twice):
     lines = Counter(
         (row.delivery_id, f"{row.side}.csv")
-        for name in ("ingested_train", "ingested_test", "rejected_lines")
-        for row in ingested_twice.table(name).read().collect()
+        for row in ingested_twice.table("ingested_lines").read().collect()
     )
     manifest = ingested_twice.table("delivery_manifest").read()
     sound = manifest.where("delivery_status = 'ok' AND file_name IN ('train.csv', 'test.csv')")
