@@ -9,7 +9,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stintwise.functions.keys import SEED, seeded_hash
 from stintwise.models.preprocessing import FEATURE_VECTOR, Preprocessing
+from stintwise.session import max_training_laps
 from stintwise.sources.schemas import LABEL
 from stintwise.sources.scratch import checkpoint, materialize
 
@@ -44,7 +46,12 @@ class TrainingSet:
         self._locks: dict[Preprocessing, threading.Lock] = {}
 
     def without_folds(self, *folds: int) -> TrainingSet:
-        return TrainingSet(self.laps.where(~F.col("fold_idx").isin(*folds)), self.label)
+        """The other folds' laps, or a seeded sample of them if the session bounds their number."""
+        laps = self.laps.where(~F.col("fold_idx").isin(*folds))
+        if bound := max_training_laps(laps.sparkSession):
+            draw = F.pmod(seeded_hash(SEED, F.lit("training"), "id"), F.lit(laps.count()))
+            laps = training_layout(laps.where(draw < bound))
+        return TrainingSet(laps, self.label)
 
     def encoded(self, preprocessing: Preprocessing) -> tuple[PipelineModel, DataFrame]:
         """The fitted preprocessing, and the laps as ``id``, ``features`` and ``label``."""

@@ -71,6 +71,11 @@ def max_distinct_values(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.stintwise.maxDistinctValues", "10000"))
 
 
+def max_training_laps(spark: SparkSession) -> int:
+    """About how many laps a fit inside cross-validation learns from at most; 0 means all."""
+    return int(spark.conf.get("spark.stintwise.maxTrainingLaps", "0"))
+
+
 def table_buckets(spark: SparkSession) -> int:
     """Into how many buckets a new table of changing laps is divided."""
     return int(spark.conf.get("spark.stintwise.tableBuckets", None) or shuffle_partitions(spark))

@@ -32,7 +32,7 @@ from stintwise.plain_sql import plain_sql
 from stintwise.plans.comparison import BASE_RUNS, stack_oof_scores
 from stintwise.plans.experiments import logistic_temporal_scores
 from stintwise.plans.study import Study
-from tests.helpers import QUICK_BOOSTED, newton_logistic, pairwise_auc, run_sql
+from tests.helpers import QUICK_BOOSTED, newton_logistic, pairwise_auc, run_sql, settings
 from tests.made_up import frame, lap
 
 
@@ -195,6 +195,13 @@ def test_each_fold_is_scored_by_a_model_of_the_other_folds(laps):
         assert row.fit_seconds > 0 and row.predict_ms_per_1k_rows > 0
 
 
+def test_a_bound_on_training_laps_still_scores_every_lap(spark, laps):
+    with settings(spark, {"spark.stintwise.maxTrainingLaps": 100}):
+        assert 70 < TrainingSet(laps).without_folds(0).laps.count() < 130
+        result = cross_validate(laps, [Run("prior", Prior())], folds=[0])
+    assert result.scores.count() == laps.where("fold_idx = 0").count()
+
+
 def test_the_labels_of_a_fold_never_reach_its_nested_stack(laps):
     three_folds = laps.withColumn("fold_idx", F.col("fold_idx") % 3)
     flipped = three_folds.withColumn(
