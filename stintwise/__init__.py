@@ -1,3 +1,3 @@
 """Leakage-aware analysis and modelling of motor-race laps on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
