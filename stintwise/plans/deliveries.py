@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stintwise.operators.deliveries import (
-    LAP_SIDES,
     column_differences,
     delivery_manifest,
     parse_lap_lines,
