@@ -86,7 +86,7 @@ def extract_main_text(
         )
         for (site, _), run in groupby(listed, key=lambda row: row[2]):
             for cohort in _cohorts(run, cohort_pages):
-                trees = [Element(*json.loads(row[0])) for row in cohort]
+                trees = [Element.from_lists(json.loads(row[0])) for row in cohort]
                 texts = main_texts(trees) if site else [main_texts([tree])[0] for tree in trees]
                 yield pa.record_batch({"page": pa.array(row[1] for row in cohort), "text": texts})
 

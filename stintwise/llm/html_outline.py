@@ -56,6 +56,12 @@ class Element(NamedTuple):
     is_furniture: bool
     children: list
 
+    @classmethod
+    def from_lists(cls, fields: list) -> Element:
+        """An element back from the nested lists that JSON makes of it."""
+        *own, children = fields
+        return cls(*own, [part if len(part) == 2 else cls.from_lists(part) for part in children])
+
 
 class _Open(NamedTuple):
     """An open tag and the state of the text in it; ``block`` is the innermost block's tag."""

@@ -64,13 +64,12 @@ class Node:
         self.slot = Slot(label)
         kinds: dict[tuple, list] = {}
         for place, element in elements:
-            alike = Counter((child[0], child[1]) for child in element.children if len(child) > 2)
+            alike = Counter((own.tag, own.name) for own in element.children if type(own) is Element)
             seen: Counter[tuple] = Counter()
             for number, child in enumerate(element.children):
-                if len(child) == 2:
+                if type(child) is not Element:
                     self.blocks.append(Block((*place, number), *child))
                     continue
-                child = Element(*child)
                 own = (child.tag, child.name)
                 seen[own] += child.tag not in PROSE and alike[own] <= MAX_ALIKE
                 kind = (own, child.is_furniture, seen[own])
@@ -113,7 +112,8 @@ class Node:
 
     @cached_property
     def variation(self) -> float:
-        own = self.slot.variation if self.blocks else 0.0
+        """How much varying text, headings aside, the site's pages have in this branch."""
+        own = self.slot.variation if self.blocks and self.tag not in HEADINGS else 0.0
         return own + sum(child.variation for child in self.children)
 
 
@@ -169,31 +169,38 @@ def induce_wrapper(pages: Sequence[Node]) -> Slot:
     return wrapper
 
 
-def _article_nodes(node: Node) -> list[Node]:
-    """Descend to the branch with most of the varying text, keeping the prose passed on the way."""
+def _article_branches(node: Node) -> tuple[list[Node], bool]:
+    """The children that hold the article, if any do, and whether their markup confirms that."""
     branches = [child for child in node.children if child.tag not in PROSE]
-    if node.tag == "article" or not branches:
-        return list(node.walk())
+    own_prose = node.variation - sum(child.variation for child in branches)
     declared = [
         child
         for child in branches
         if child.tags & {"article", "main"}
         and (10 * child.variation >= node.variation or 10 * child.chars >= node.chars)
+        and ("h1" in child.tags or child.variation >= own_prose)
     ]
     titled = [
-        child for child in branches if "h1" in child.tags and 4 * child.variation >= node.variation
+        child for child in branches if "h1" in child.tags and 4 * child.variation > node.variation
     ]
-    best = max(declared or titled or branches, key=lambda child: child.variation)
-    parts = [child for child in declared or titled or branches if child.label == best.label]
-    if not declared and not titled and 2 * best.variation <= node.variation:
+    dominant = [child for child in branches if 2 * child.variation > node.variation]
+    best = max(declared or titled or dominant, key=lambda child: child.variation, default=None)
+    alike = (child for child in declared or titled or branches if child.label == best.label)
+    return list(alike) if best else [], bool(declared or titled)
+
+
+def _article_nodes(node: Node) -> list[Node]:
+    """Descend to the article, keeping its title and any unexplained prose passed on the way."""
+    parts, is_confirmed = _article_branches(node)
+    if node.tag == "article" or not parts:
         return list(node.walk())
     found = [inner for part in parts for inner in _article_nodes(part)]
-    if declared or titled:
-        return found
-    for child in node.children:
-        if child not in parts:
-            found += [inner for inner in child.walk() if child.tag in PROSE or inner.tag == "h1"]
-    return [node, *found]
+    if not is_confirmed:
+        prose = (child for child in node.children if child.tag in PROSE and child.tag != "h1")
+        found += [node, *(inner for child in prose for inner in child.walk())]
+    if not any(inner.tag == "h1" for inner in found):
+        found += [own for own in node.walk() if own.tag == "h1" and own.slot.recurring_share < 1]
+    return found
 
 
 def _main_text(page: Node) -> str:

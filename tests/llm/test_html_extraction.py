@@ -26,6 +26,8 @@ LONE_PAGES = {
     "<p hidden>no<p>yes<div style='display: none'>no</div><svg><text>no</svg>": "yes",
     "<div>" * 5000 + "deep</div><div>er": "deep\ner",
     "<![if x]><p>1 < 2<![odd[ y ]]><p>cut off<a href='": "1 < 2\ncut off",
+    "<div class=top><h1>A rather long title</h1></div><div><p>Short": "A rather long title\nShort",
+    "<main><h1>Title</h1><article><p>Body</article></main>": "Title\nBody",
     "": "",
 }
 
