@@ -8,13 +8,12 @@ import threading
 from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 from typing import TypeVar
-from weakref import WeakSet
 from zipfile import ZipFile
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast, SparkContext
+from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 from stintwise.errors import MissingInputError
@@ -27,25 +26,22 @@ PACKAGE = Path(__file__).resolve().parents[1]
 SLICE_BYTES = 4 << 20
 MEMO_BYTES = 64 << 20
 
-_shipped: WeakSet[SparkContext] = WeakSet()
 _shipping = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on every executor, also on those that join later."""
-    context = spark.sparkContext
     with _shipping:
+        path = f"{shared_folder(spark)}/{PACKAGE.name}.zip"
         # A package that is not a folder came as an archive, which Spark hands out itself.
-        if context in _shipped or not PACKAGE.is_dir():
+        if not PACKAGE.is_dir() or files.exists(spark, path):
             return
         content = io.BytesIO()
         with ZipFile(content, "w", strict_timestamps=False) as archive:
             for source in sorted(PACKAGE.rglob("*.py")):
                 archive.write(source, source.relative_to(PACKAGE.parent))
-        path = f"{shared_folder(spark)}/{PACKAGE.name}.zip"
         files.create_bytes(spark, path, content.getvalue())
-        context.addPyFile(path)
-        _shipped.add(context)
+        spark.sparkContext.addPyFile(path)
 
 
 class Shareable:

@@ -53,7 +53,9 @@ def _escaped(literal: Column) -> Column:
     return F.regexp_replace(literal, r"(\p{Punct})", r"\\$1")
 
 
-def _compiled(rules: DataFrame, is_site: bool, name: Column, regex: Column, glob: Column):
+def _compiled(
+    rules: DataFrame, is_site: bool, name: Column, regex: Column, glob: Column
+) -> DataFrame:
     return rules.select(
         F.lit(is_site).alias("is_site"),
         F.length(name).alias("length"),
