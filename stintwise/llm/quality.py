@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import io
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import chain, islice
@@ -32,6 +32,10 @@ LONGEST_CHARACTER_GRAM = 4
 DOUBLED_WORD_GRAMS = 16
 ACCEPT_FROM = 0.3
 
+# The shards' models are averaged block by block, so that only their mean is collected.
+PARAMETER_BLOCKS = 32
+BLOCK_COLUMNS = "block long, values binary"
+
 
 def subword_buckets(text: str, buckets: int) -> Iterator[np.ndarray]:
     """The table rows of all n-grams of a text, one kind at a time. Letter case is kept."""
@@ -99,10 +103,13 @@ class SubwordModel(Shareable):
     def from_bytes(cls, content: bytes) -> SubwordModel:
         return cls(*np.load(io.BytesIO(content)).values())
 
-    @classmethod
-    def mean_of(cls, models: Sequence[SubwordModel]) -> SubwordModel:
-        layers = zip(*(model.arrays() for model in models), strict=True)
-        return cls(*(sum(layer) / len(models) for layer in layers))
+    def parameters(self) -> np.ndarray:
+        return np.concatenate(self.arrays(), axis=None)
+
+    def with_parameters(self, parameters: np.ndarray) -> SubwordModel:
+        shapes = [array.shape for array in self.arrays()]
+        parts = np.split(parameters, np.cumsum([math.prod(shape) for shape in shapes[:-1]]))
+        return SubwordModel(*map(np.reshape, parts, shapes))
 
     def save(self, spark: SparkSession, path: str) -> None:
         files.create_bytes(spark, path, self.to_bytes())
@@ -141,6 +148,12 @@ class Training:
         return SubwordModel(embeddings, output.astype(np.float32), bias)
 
 
+def _average_block(versions: pa.Table) -> pa.Table:
+    # Sorted, so that the rounding does not depend on the order in which the shards arrive.
+    values = [np.frombuffer(own, np.float32) for own in sorted(versions["values"].to_pylist())]
+    return pa.table({"block": versions["block"][:1], "values": [np.mean(values, axis=0).tobytes()]})
+
+
 def _train_round(
     examples: DataFrame, count: int, model: SubwordModel, number: int, training: Training
 ) -> SubwordModel:
@@ -156,19 +169,24 @@ def _train_round(
             decay = 1 - (number + min(step / steps, 1)) / training.rounds
             rates = decay * training.embedding_rate, decay * training.output_rate
             own.learn(text.as_py(), label.as_py(), *rates)
-        yield pa.record_batch({"model": [own.to_bytes()]})
+        for block, values in enumerate(np.array_split(own.parameters(), PARAMETER_BLOCKS)):
+            yield pa.record_batch({"block": [block], "values": [values.tobytes()]})
 
-    trained = (
+    blocks = (
         examples.withColumn("visit", F.explode(F.sequence(F.lit(1), F.lit(passes))))
         .withColumn("turn", F.xxhash64("id", "label", "visit", F.lit(training.seed + number)))
         .repartitionById(shards, F.pmod("turn", F.lit(shards)).cast("int"))
         .sortWithinPartitions("turn")
         .select("text", "label")
-        .mapInArrow(descend, "model binary")
+        .mapInArrow(descend, BLOCK_COLUMNS)
+        .repartition(PARAMETER_BLOCKS // 2, "block")
+        .groupBy("block")
+        .applyInArrow(_average_block, BLOCK_COLUMNS)
         .collect()
     )
     start.destroy()
-    return SubwordModel.mean_of([SubwordModel.from_bytes(row.model) for row in trained])
+    averages = [np.frombuffer(values, np.float32) for _, values in sorted(blocks)]
+    return model.with_parameters(np.concatenate(averages))
 
 
 def train_classifier(
