@@ -50,3 +50,20 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
     """
     limit = int(keys.sparkSession.conf.get("spark.stintwise.maxBroadcastKeys", "1000000"))
     return F.broadcast(keys) if keys.count() <= limit else keys
+
+
+def in_tiles(rows: DataFrame, is_inside: Column, draw: Column) -> DataFrame:
+    """Deal a group's rows into blocks by ``draw``, and repeat each in a ``tile`` per partner block.
+
+    The columns ``outside`` and ``inside`` say how many blocks the group has of either kind. Outside
+    blocks meet all blocks, whereas inside ones need not meet each other.
+    """
+    outside, inside = F.col("outside"), F.col("inside")
+    block = F.when(is_inside, outside + F.pmod(draw, inside)).otherwise(F.pmod(draw, outside))
+    n_partners = outside + F.when(is_inside, 0).otherwise(inside)
+    return (
+        rows.where(outside > 0)
+        .withColumn("block", block)
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
+        .withColumn("tile", F.sort_array(F.array("block", "partner")))
+    )

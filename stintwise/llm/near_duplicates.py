@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from stintwise.llm.columns import broadcast_if_few, named, text_or_empty, valid_text
+from stintwise.llm.columns import broadcast_if_few, in_tiles, named, text_or_empty, valid_text
 from stintwise.llm.components import connected_components, with_component
 from stintwise.llm.dart_minhash import band_keys, signature
 from stintwise.llm.shingles import ShingleBlock, weighted_shingles
@@ -87,17 +87,13 @@ def _neighbourhoods(nodes: DataFrame) -> DataFrame:
     return materialize(members.join(nodes.select("node", "weight", "load"), "node"))
 
 
-def _block_count(load: Column, match: NearMatch) -> Column:
-    return F.ceil(F.sum(load) / match.block_bytes)
-
-
-def _own_block(blocks: str) -> Column:
-    return F.pmod(F.xxhash64("node", "leader"), F.col(blocks))
+def _own_block() -> Column:
+    return F.pmod(F.xxhash64("node", "leader"), "blocks")
 
 
 def _deal_blocks(members: DataFrame, match: NearMatch) -> DataFrame:
     """Add ``blocks``, their number in the neighbourhood."""
-    blocks = _block_count(F.col("load"), match).alias("blocks")
+    blocks = F.ceil(F.sum("load") / match.block_bytes).alias("blocks")
     large = materialize(members.groupBy("leader").agg(blocks).where(F.col("blocks") > 1))
     return members.join(broadcast_if_few(large), "leader", "left").fillna({"blocks": 1})
 
@@ -119,7 +115,7 @@ def _links(tiles: DataFrame, match: NearMatch) -> DataFrame:
 def _tiles_within_blocks(members: DataFrame) -> DataFrame:
     is_leader = F.col("node") == F.col("leader")
     every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
-    tiles = F.when(is_leader, every_block).otherwise(F.array(_own_block("blocks")))
+    tiles = F.when(is_leader, every_block).otherwise(F.array(_own_block()))
     return members.withColumn("tile", F.explode(tiles)).withColumns(
         {"turn": ~is_leader, "component": F.col("node")}
     )
@@ -154,7 +150,7 @@ def _private_weights(members: DataFrame, match: NearMatch) -> DataFrame:
 
     entries_type = "array<struct<shingle:long,node:long,private:long>>"
     return (
-        members.select("leader", "node", "text", "blocks", _own_block("blocks").alias("block"))
+        members.select("leader", "node", "text", "blocks", _own_block().alias("block"))
         .groupBy("leader", "block")
         .applyInArrow(scatter, f"leader long, shard long, entries {entries_type}")
         .groupBy("leader", "shard")
@@ -187,17 +183,12 @@ def _tiles_across_blocks(members: DataFrame, components: DataFrame, match: NearM
         )
         .where(F.col("outside") > 0)
     )
-    is_inside = F.col("component") == F.col("main")
-    block = F.when(is_inside, F.col("outside") + _own_block("inside")).otherwise(
-        _own_block("outside")
-    )
-    partners = F.col("outside") + F.when(is_inside, 0).otherwise(F.col("inside"))
-    return (
+    laid_out = (
         hopeful.join(broadcast_if_few(layouts), "leader")
         .join(members.select("leader", "node", "text"), ["leader", "node"])
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
-        .withColumns({"tile": F.sort_array(F.array(block, "partner")), "turn": is_inside})
+        .withColumn("turn", F.col("component") == F.col("main"))
     )
+    return in_tiles(laid_out, is_inside=F.col("turn"), draw=F.xxhash64("node", "leader"))
 
 
 def _node_components(nodes: DataFrame, texts: DataFrame, match: NearMatch) -> DataFrame:

@@ -8,11 +8,16 @@ recall depends on a pair's cosine alone, however the data is clustered.
 A pair is handled only in the list of its lowest shared pivot, which makes link counts exact. Long
 lists are divided by the second shared pivot, and what is still too long is compared block against
 block. Tasks return counts and a spanning forest, never the pairs.
+
+A huge family of near copies would fill its lists with pairs. But all vectors within half the
+threshold's angle of one centre, a *ball*, are linked by the triangle inequality. So they are
+counted, and in the lists they meet only the vectors outside their ball.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -21,13 +26,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stintwise.llm.columns import broadcast_if_few, let, named
+from stintwise.llm.columns import broadcast_if_few, in_tiles, let, named
 from stintwise.llm.components import connected_components, local_components, with_component
 from stintwise.llm.tasks import ship_package
 from stintwise.sources.scratch import materialize
 
 LIST_KEY = ["group", "width", "pivot", "shard"]
 MATRIX_CELLS = 1 << 21
+NO_BALL = -1
+MIN_SAMPLED_FAMILY = 4
 
 
 @dataclass(frozen=True)
@@ -36,13 +43,15 @@ class PivotIndex:
 
     The number of pivots grows with the root of the largest group, up to ``max_pivots``, which
     balances describing vectors against scanning lists. With the defaults, more than 97% of the
-    pairs at a cosine of exactly 0.93 are found, and nearly all closer ones.
+    pairs at a cosine of exactly 0.93 are found, and nearly all closer ones. Centres of balls are
+    looked for among ``centre_sample`` vectors; one that is missed costs only time.
     """
 
     nearest: int = 10
     min_pivots: int = 256
     max_pivots: int = 32_768
     block_rows: int = 1024
+    centre_sample: int = 2048
     seed: int = 42
 
     def __post_init__(self):
@@ -77,18 +86,48 @@ def nearest_pivots(units: np.ndarray, count: int, index: PivotIndex) -> np.ndarr
     return np.concatenate(prefixes)
 
 
-def _permutation(vector: Column, count: int, index: PivotIndex) -> Column:
-    @F.arrow_udf("array<int>")
-    def permutation(vectors: pa.Array) -> pa.Array:
-        widths = vectors.value_lengths().to_numpy()
+def _by_width(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length that occurs: which vectors have it, and those as unit rows."""
+    widths = vectors.value_lengths().to_numpy()
+    for width in np.unique(widths):
+        yield widths == width, _unit_rows(vectors.filter(widths == width))
+
+
+def _family_centres(points: DataFrame, threshold: float, size: int) -> dict[int, np.ndarray]:
+    """By vector length, the mean directions of the families of close vectors in a sample."""
+    sample = points.select("vector").orderBy(F.xxhash64("vector")).limit(size).toArrow()
+    centres = {}
+    for _, units in _by_width(sample["vector"].combine_chunks()):
+        close, free, sums = units @ units.T >= threshold, np.ones(len(units), bool), []
+        for row in np.argsort(-close.sum(axis=1), kind="stable"):
+            if np.count_nonzero(family := close[row] & free) >= MIN_SAMPLED_FAMILY:
+                sums.append(units[family].sum(axis=0))
+                free &= ~family
+        if sums:
+            centres[units.shape[1]] = (sums / np.linalg.norm(sums, axis=1, keepdims=True)).T
+    return centres
+
+
+def _describe(points: DataFrame, count: int, threshold: float, index: PivotIndex) -> DataFrame:
+    """Add each point's ``width``, its nearest ``pivots`` and the number of its ``ball``."""
+    centres = _family_centres(points, threshold, index.centre_sample)
+    half_angle_cosine = math.sqrt((1 + threshold) / 2) + 1e-9
+
+    @F.arrow_udf("pivots array<int>, ball long")
+    def describe(vectors: pa.Array) -> pa.Array:
         prefixes = np.empty((len(vectors), index.nearest), np.int32)
-        for width in np.unique(widths):
-            units = _unit_rows(vectors.filter(widths == width))
-            prefixes[widths == width] = nearest_pivots(units, count, index)
+        balls = np.full(len(vectors), NO_BALL)
+        for rows, units in _by_width(vectors):
+            prefixes[rows] = nearest_pivots(units, count, index)
+            if units.shape[1] in centres:
+                within = units @ centres[units.shape[1]] >= half_angle_cosine
+                balls[rows] = np.where(within.any(axis=1), within.argmax(axis=1), NO_BALL)
         offsets = np.arange(len(vectors) + 1) * index.nearest
-        return pa.ListArray.from_arrays(offsets, prefixes.ravel())
+        pivots = pa.ListArray.from_arrays(offsets, prefixes.ravel())
+        return pa.StructArray.from_arrays([pivots, balls], ["pivots", "ball"])
 
-    return permutation(vector)
+    described = points.withColumn("place", describe("vector"))
+    return described.select(*points.columns, F.size("vector").alias("width"), "place.*")
 
 
 def _inverted_lists(points: DataFrame, shards: int, index: PivotIndex) -> DataFrame:
@@ -103,26 +142,36 @@ def _inverted_lists(points: DataFrame, shards: int, index: PivotIndex) -> DataFr
 
         return F.array_distinct(F.flatten(F.transform(pivots, under)))
 
-    listed = F.inline(let(F.sort_array("pivots"), entries))
-    return points.select("*", F.size("vector").alias("width"), listed)
+    return points.select("*", F.inline(let(F.sort_array("pivots"), entries)))
 
 
 def _tiles(lists: DataFrame, index: PivotIndex) -> DataFrame:
-    """Add each entry's ``block``, and repeat it in a ``tile`` with every block of its list."""
-    blocks = F.ceil(F.count("*") / index.block_rows).alias("blocks")
-    long_lists = materialize(lists.groupBy(*LIST_KEY).agg(blocks).where(F.col("blocks") > 1))
-    return (
-        lists.join(broadcast_if_few(long_lists), LIST_KEY, "left")
-        .fillna({"blocks": 1})
-        .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumn("tile", F.sort_array(F.array("block", "partner")))
-        .select(*LIST_KEY, "tile", "block", "node", "copies", "pivots", "vector")
+    """Add each entry's ``block``, and repeat it in a ``tile`` with every block that it must meet.
+
+    A long list's largest ball fills its last blocks, which need not meet each other.
+    """
+    largest = F.max(F.when(F.col("ball") != NO_BALL, F.struct("count", "ball")))
+    n_inside, n_all = F.zeroifnull(largest["count"]), F.sum("count")
+    long_lists = materialize(
+        lists.groupBy(*LIST_KEY, "ball")
+        .count()
+        .groupBy(*LIST_KEY)
+        .agg(
+            largest["ball"].alias("main"),
+            F.ceil(n_inside / index.block_rows).alias("inside"),
+            F.ceil((n_all - n_inside) / index.block_rows).alias("outside"),
+            (n_all > index.block_rows).alias("is_long"),
+        )
+        .where("is_long")
     )
+    laid_out = lists.join(broadcast_if_few(long_lists), LIST_KEY, "left")
+    is_inside = F.col("ball").eqNullSafe(F.col("main"))
+    tiles = in_tiles(laid_out.fillna({"inside": 0, "outside": 1}), is_inside, F.xxhash64("node"))
+    return tiles.select(*LIST_KEY, "tile", "block", "node", "copies", "pivots", "ball", "vector")
 
 
 def _candidates(tile: pa.Table, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The row pairs of a tile that share two pivots or more and belong to its list."""
+    """The row pairs of a tile that share two pivots or more but no ball, and are its list's."""
     pivots = np.sort(_matrix(tile["pivots"].combine_chunks()), axis=1)
     low, high = tile["tile"][0].as_py()
     probes, listed = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (low, high))
@@ -132,7 +181,9 @@ def _candidates(tile: pa.Table, shards: int) -> tuple[np.ndarray, np.ndarray]:
     inverted[codes[listed], np.arange(len(listed))[:, None]] = 1
     # Bit n tells whether the other vector has the probe's nth pivot too.
     shared = sum(inverted[codes[probes, bit]] << bit for bit in range(pivots.shape[1]))
-    several = np.bitwise_count(shared) >= 2
+    balls = tile["ball"].to_numpy()
+    apart = (balls[probes, None] != balls[listed]) | (balls[listed] == NO_BALL)
+    several = (np.bitwise_count(shared) >= 2) & apart
     row, column = np.nonzero(np.triu(several, 1) if low == high else several)
     bits, left = shared[row, column], probes[row]
     first, second = (
@@ -164,18 +215,25 @@ def _verified_links(tiles: DataFrame, shards: int, threshold: float) -> DataFram
         return pa.table({"node": nodes, "other": others, "links": links}).filter(links > 0)
 
     grouped = tiles.groupBy(*LIST_KEY, "tile")
-    return materialize(grouped.applyInArrow(verify, "node long, other long, links long"))
+    return grouped.applyInArrow(verify, "node long, other long, links long")
+
+
+def _links_within_balls(described: DataFrame) -> DataFrame:
+    ball, members = ["group", "width", "ball"], described.where(F.col("ball") != NO_BALL)
+    balls = members.groupBy(*ball).agg(F.min("node").alias("other"), F.sum("copies").alias("size"))
+    counted = members.join(broadcast_if_few(materialize(balls)), ball)
+    return counted.select("node", "other", (F.col("size") - F.col("copies")).alias("links"))
 
 
 def _search(points: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
     largest = points.groupBy("group").count().agg(F.max("count")).first()[0] or 1
     count = min(max(round(index.nearest * math.sqrt(largest)), index.min_pivots), index.max_pivots)
     shards = max(1, 2 * largest * math.comb(index.nearest, 2) // (count * index.block_rows))
-    pivots = _permutation(F.col("vector"), count, index)
-    # Stored, so that all entries of a vector carry the same pivots after any retry.
-    described = materialize(points.withColumn("pivots", pivots))
+    # Stored, so that all entries of a vector carry the same description after any retry.
+    described = materialize(_describe(points, count, threshold, index))
     tiles = _tiles(_inverted_lists(described, shards, index), index)
-    return _verified_links(tiles, shards, threshold)
+    verified = _verified_links(tiles, shards, threshold)
+    return materialize(verified.unionByName(_links_within_balls(described)))
 
 
 def _is_comparable(vector: Column) -> Column:

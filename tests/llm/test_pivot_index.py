@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stintwise.llm import jobs
+from stintwise.llm import jobs, pivot_index
 from stintwise.llm.pivot_index import PivotIndex, link_similar_vectors, nearest_pivots
 from stintwise.sources.tables import read_table
 from tests.helpers import settings
@@ -52,7 +52,8 @@ def test_recall_holds_with_the_most_pivots():
 
 def test_a_dense_cluster_in_small_blocks_has_exact_counts(spark):
     chance = np.random.default_rng(4)
-    cluster = chance.normal(size=64) + chance.normal(0, 0.1, (150, 64))
+    # The cluster's core lies in one ball, and its rim outside it.
+    cluster = chance.normal(size=64) + chance.normal(0, np.linspace(0.05, 0.22, 150), (64, 150)).T
     start, aside = pairs_at(0.0, 1, 5)
     arc = [np.cos(0.25 * step) * start + np.sin(0.25 * step) * aside for step in range(8)]
     scattered = chance.normal(size=(99, 64))
@@ -63,6 +64,20 @@ def test_a_dense_cluster_in_small_blocks_has_exact_counts(spark):
     assert found == all_pairs_result(vectors, labels)
 
 
+def test_a_family_of_near_copies_is_counted_without_meeting_itself(spark, monkeypatch):
+    chance, verify, n_compared = np.random.default_rng(6), pivot_index._verified_links, []
+    vectors = chance.normal(size=64) + chance.normal(0, 0.01, (2000, 64))
+
+    def count_and_verify(tiles, *arguments):
+        n_compared.append(tiles.count())
+        return verify(tiles, *arguments)
+
+    monkeypatch.setattr(pivot_index, "_verified_links", count_and_verify)
+    found = search(spark, vectors, np.zeros(2000, int), PivotIndex(block_rows=64, centre_sample=50))
+    assert found == [(no, 1999, 0, no == 0) for no in range(2000)]
+    assert n_compared[0] < len(vectors)
+
+
 def test_odd_vectors(spark):
     alone = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [(no, vector, 1) for no, vector in enumerate(2 * alone)]
