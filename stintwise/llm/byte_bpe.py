@@ -13,17 +13,20 @@ from __future__ import annotations
 import base64
 import math
 import struct
+import sys
 from collections.abc import Iterator, Sequence
-from functools import cached_property, lru_cache
+from functools import cache, cached_property, lru_cache
 from itertools import pairwise
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
+from tokenizers import Regex, normalizers
 
 from stintwise.llm.columns import named, valid_text
 from stintwise.llm.tasks import Memo, Shareable, join_runs, share, slices
@@ -33,17 +36,27 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 REMEMBERED_PAIRS = 1 << 18
 
 
+@cache
+def _recent_characters() -> str:
+    """The letters and digits that ``regex`` knows, but the tokenizer libraries do not yet."""
+    word = r"[\p{L}\p{N}]+"
+    known = "".join(regex.findall(word, "".join(map(chr, range(sys.maxunicode + 1)))))
+    return normalizers.Replace(Regex(word), "").normalize_str(known)
+
+
 class ByteBpe(Shareable):
     """A vocabulary of ranked byte strings, from lines of a base64 token and its rank.
 
     Bytes are held as Latin-1 strings, which the automaton can match. What counts as a letter or
-    digit in ``pattern`` follows the Unicode version of the installed ``regex`` package.
+    digit in ``pattern`` follows the Unicode version of the installed ``tokenizers`` package, so a
+    character that was assigned since is a sign.
     """
 
     def __init__(self, rank_file: bytes, pattern: str = SPLIT_PATTERN):
         lines = (line.split() for line in rank_file.splitlines() if line)
         self.ranks = {base64.b64decode(token).decode("latin-1"): int(rank) for token, rank in lines}
         self.splitter = regex.compile(pattern)
+        self.recent_characters = _recent_characters()
         if not all(chr(byte) in self.ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for every byte")
 
@@ -98,12 +111,20 @@ class ByteBpe(Shareable):
         tokens = [piece] if piece in self.ranks else self._backtrack(piece)
         return struct.pack(f"<{len(tokens)}I", *map(self.ranks.__getitem__, tokens))
 
+    def _split(self, texts: pa.Array) -> Iterator[list[str]]:
+        """Each text's pieces, found in a copy that has a sign for every recent character."""
+        sign = "\N{REPLACEMENT CHARACTER}"
+        copies = pc.replace_substring_regex(texts, f"[{sign}{self.recent_characters}]", sign)
+        for pair in zip(texts, copies, strict=True):
+            text, copy = (own.as_py() for own in pair)
+            if text == copy:
+                yield self.splitter.findall(text, concurrent=False)
+            else:
+                yield [text[slice(*match.span())] for match in self.splitter.finditer(copy)]
+
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed token ids of each text."""
-        pieces = [
-            pa.array(self.splitter.findall(text.as_py(), concurrent=False), pa.string())
-            for text in texts
-        ]
+        pieces = [pa.array(own, pa.string()) for own in self._split(texts)]
         return join_runs(self._memo(pa.concat_arrays(pieces)), [len(own) for own in pieces])
 
     def decode(self, packed: pa.Array) -> pa.Array:

@@ -5,6 +5,7 @@ import struct
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings, strategies
 from pyspark.sql import functions as F
@@ -39,6 +40,15 @@ def test_any_text_gets_the_ids_of_plain_merging_and_decodes_again(encoders, text
     assert vocabulary.decode(ids).to_pylist() == [text.encode()]
 
 
+def test_every_letter_and_digit_of_unicode_parts_a_text_as_in_plain_merging(encoders):
+    vocabulary, merge = encoders
+    characters = regex.findall(r"[\p{L}\p{N}\s]", "".join(map(chr, range(0x110000))))
+    # After a letter or digit, 's is one piece; a sign takes the apostrophe for itself.
+    texts = [f"{character}'s" for character in characters]
+    ids = vocabulary.encode(pa.array(texts)).to_pylist()
+    assert not [text for text, own in zip(texts, ids, strict=True) if own != merge(text)]
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_unreachable_tokens_and_shuffled_ranks(seed):
     chance = random.Random(seed)
