@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from stintwise.llm.bin_search import pack_lengths
-from stintwise.llm.columns import named, valid_text
+from stintwise.llm.columns import broadcast_if_few, named, valid_text
 from stintwise.llm.tasks import Memo, Shareable, join_runs, share, ship_package, slices
 from stintwise.sources.scratch import materialize
 
@@ -97,6 +97,15 @@ def cut_pieces(
     )
 
 
+def _deal_shards(numbered: DataFrame, shards: int, shard_pieces: int) -> DataFrame:
+    """Add ``shard``, by a piece's ``number`` or, if very many have the same, by its ``row``."""
+    repeats = numbered.groupBy("number").agg(F.count("*").alias("repeats"))
+    hot = materialize(repeats.where(F.col("repeats") > math.ceil(shard_pieces / 16)))
+    draw = F.when(F.col("repeats").isNull(), F.col("number")).otherwise(F.xxhash64("row"))
+    marked = numbered.join(broadcast_if_few(hot), "number", "left")
+    return marked.select("piece", "length", "number", F.pmod(draw, F.lit(shards)).alias("shard"))
+
+
 def place_pieces(
     pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, shard_pieces: int = SHARD_PIECES
 ) -> DataFrame:
@@ -104,8 +113,9 @@ def place_pieces(
 
     The pieces are dealt by a hash into shards of about ``shard_pieces``, each packed by a task with
     :mod:`stintwise.llm.bin_search`. A shard has the lengths of the whole corpus in small, so this
-    costs about half a sequence per shard. Repeated rows each get a place, in the same shard, so
-    pieces should carry their ids. Rows without a length from 1 to ``capacity`` get nulls.
+    costs about half a sequence per shard. Repeated rows each get a place. Those of which there are
+    enough to crowd a shard are spread over all shards, and only then do the places depend on the
+    input's partitions. Rows without a length from 1 to ``capacity`` get nulls.
     """
     ship_package(pieces.sparkSession)
     pieces = pieces.drop("sequence_id", "offset")
@@ -114,6 +124,7 @@ def place_pieces(
             F.struct("*").alias("piece"),
             F.col("length").cast("long").alias("length"),
             F.xxhash64("*").alias("number"),
+            F.monotonically_increasing_id().alias("row"),
         )
     )
     shards = max(1, math.ceil(numbered.count() / shard_pieces))
@@ -136,7 +147,7 @@ def place_pieces(
     unplaced = numbered.where(~fits).select(
         "piece", nowhere.alias("sequence_id"), nowhere.alias("offset")
     )
-    dealt = numbered.where(fits).withColumn("shard", F.pmod("number", F.lit(shards)))
+    dealt = _deal_shards(numbered.where(fits), shards, shard_pieces)
     # Naming the number of tasks keeps Spark from merging shards that are small in bytes only.
     by_shard = dealt.repartition(shards, "shard").groupBy("shard")
     placed = by_shard.applyInArrow(place, unplaced.schema)

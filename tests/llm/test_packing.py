@@ -85,6 +85,15 @@ def test_placement_does_not_depend_on_partitioning_and_skips_unfit_lengths(spark
     sequence_fills(first[3:], 100)
 
 
+def test_a_piece_that_is_repeated_very_often_is_spread_over_the_shards(spark):
+    others = enumerate(np.random.default_rng(2).integers(1, 100, 400).tolist())
+    pieces = [*others, *[(None, 7)] * 400]
+    placed = place_pieces(frame(spark, pieces, "doc_id long, length long"), 100, 100).collect()
+    assert as_bag(row[:2] for row in placed) == as_bag(pieces)
+    sequence_fills(placed, 100)
+    assert np.bincount([row.sequence_id % 8 for row in placed]).max() < 150
+
+
 def test_an_empty_table_needs_no_sequence(spark):
     assert jobs.plan_sequences(documents(spark, [])).isEmpty()
 
