@@ -90,13 +90,15 @@ def _build_directory(entries: DataFrame, bucket_bytes: int) -> tuple[DataFrame,
 def _fill_buckets(entries: DataFrame, directory: DataFrame) -> DataFrame:
     """Send the entries to their owners, which sort each key's chain and group equal bytes."""
     chain = ["key", "bucket", "page"]
-    copies = Window.partitionBy(*chain, "content").orderBy(F.desc("id"), "text")
+    copies = Window.partitionBy(*chain, "content").orderBy(F.desc("id"), "spelling")
     all_copies = copies.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # The partition also parts rows of one id, and unlike a row's place it is the same on a retry.
+    draw = F.xxhash64("id", F.spark_partition_id())
     return (
         entries.join(F.broadcast(directory), "slot")
-        .withColumn("page", F.pmod(F.xxhash64("id"), "pages"))
+        .withColumn("page", F.pmod(draw, "pages"))
         .repartition("bucket", "page")
-        .withColumn("content", _content())
+        .withColumns({"content": _content(), "spelling": F.xxhash64("text")})
         .select(
             "*",
             F.max("id").over(all_copies).alias("keep_id"),
@@ -114,7 +116,7 @@ def _fill_buckets(entries: DataFrame, directory: DataFrame) -> DataFrame:
 def _merge_pages(buckets: DataFrame) -> DataFrame:
     """Unite the groups of overflow pages by comparing one text per page and group."""
     place = ["key", "page", "link"]
-    copies = Window.partitionBy("key", "content").orderBy(F.desc("keep_id"), "page")
+    copies = Window.partitionBy("key", "content").orderBy(F.desc("keep_id"), "spelling", "page")
     all_copies = copies.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     united = buckets.where(F.col("content").isNotNull()).select(
         *place,

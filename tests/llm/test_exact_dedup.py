@@ -58,6 +58,22 @@ def test_the_stored_index_covers_all_keys_pages_a_hot_text_and_answers_later(spa
     assert sorted(found) == [(0, 102), (1, 1597), (2, None), (3, 1)]
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_copies_under_one_id_are_paged_too(spark, tmp_path, doc_id):
+    rows = [*((100 + no, prose(no, 300)) for no in range(100)), *[(doc_id, HOT)] * 320]
+    docs = frame(spark, rows, DOCUMENT).repartition(16)
+    groups = group_exact_copies(docs, index_dir=str(tmp_path))
+    assert as_bag(groups.collect()) == as_bag(plain_groups(rows))
+    pages = spark.read.parquet(str(tmp_path / "buckets")).groupBy("bucket", "page").count()
+    assert pages.agg(F.max("count")).first()[0] < 100
+
+
+def test_the_spelling_that_stays_of_one_id_does_not_depend_on_partitioning(spark):
+    rows = frame(spark, [(1, text) for text in (HOT, HOT.capitalize())] * 8, DOCUMENT)
+    (first,), (second,) = (drop_exact_copies(rows.repartition(n)).collect() for n in (1, 16))
+    assert first == second
+
+
 def test_splitting_at_once_equals_inserting_key_by_key(spark):
     keys = random.Random(3).sample(range(2**MAX_DEPTH), 200)
     buckets: dict[tuple[int, int], list[int]] = {(0, 0): []}
