@@ -23,8 +23,7 @@ from pyspark.ml.feature import (
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from stintwise.operators.distributions import exact_medians, long_values
-from stintwise.operators.frames import distinct_values
+from stintwise.models.lap_statistics import LapStatistics
 
 FEATURE_VECTOR = "features"
 # Stands for a missing number below every real one, so that a tree can split such laps off.
@@ -61,31 +60,19 @@ def _center_and_scale(known: Row, median: float) -> tuple[float, float]:
 
 
 def median_imputation(
-    training: DataFrame, columns: Sequence[str], standardize: bool = False
+    training: LapStatistics, columns: Sequence[str], standardize: bool = False
 ) -> dict[str, str]:
     """Per column, SQL that fills nulls with the exact training median and can then standardise.
 
     Spark's ``Imputer`` estimates the median and refuses an empty column, which here is filled with
     0. Its ``StandardScaler`` divides by the sample deviation instead of the population's.
     """
-    if not columns:
-        return {}
-    values = long_values(training, columns)
-    statistics = exact_medians(values, ["feature"], "value")
-    if standardize:
-        moments = values.groupBy("feature").agg(
-            F.avg(F.col("value").isNotNull().cast("int")).alias("share"),
-            F.avg("value").alias("mean"),
-            F.var_pop("value").alias("variance"),
-            (F.min("value") < F.max("value")).alias("varies"),
-        )
-        statistics = statistics.join(moments, "feature")
     expressions = {name: _filled(name, 0.0) for name in columns}
-    for known in statistics.collect():
-        expressions[known.feature] = filled = _filled(known.feature, known.median)
+    for name, known in training.numbers(columns).items():
+        expressions[name] = filled = _filled(name, known.median)
         if standardize:
             mean, scale = _center_and_scale(known, known.median)
-            expressions[known.feature] = f"({filled} - {mean!r}D) / {scale!r}D"
+            expressions[name] = f"({filled} - {mean!r}D) / {scale!r}D"
     return expressions
 
 
@@ -93,8 +80,8 @@ class Preprocessing(ABC):
     """A description of preprocessing. Models with equal descriptions can share one fit."""
 
     @abstractmethod
-    def fit(self, laps: DataFrame) -> PipelineModel:
-        """Stages that add ``FEATURE_VECTOR`` to any laps."""
+    def fit(self, laps: DataFrame, statistics: LapStatistics | None = None) -> PipelineModel:
+        """Stages that add ``FEATURE_VECTOR`` to any laps. ``statistics`` are those of ``laps``."""
 
 
 @dataclass(frozen=True)
@@ -103,7 +90,7 @@ class NoPreprocessing(Preprocessing):
 
     features: tuple[str, ...]
 
-    def fit(self, laps: DataFrame) -> PipelineModel:
+    def fit(self, laps: DataFrame, statistics: LapStatistics | None = None) -> PipelineModel:
         assembler = VectorAssembler(inputCols=list(self.features), outputCol=FEATURE_VECTOR)
         return PipelineModel([assembler])
 
@@ -117,16 +104,17 @@ class DeclaredPreprocessing(Preprocessing):
     encoding: Encoding
     extra: tuple[str, ...] = ()
 
-    def fit(self, laps: DataFrame) -> PipelineModel:
+    def fit(self, laps: DataFrame, statistics: LapStatistics | None = None) -> PipelineModel:
+        known = statistics or LapStatistics.of(laps)
         if self.encoding is Encoding.MARKED:
             numbers = {name: _filled(name, MISSING_MARKER) for name in self.numeric}
         else:
-            numbers = median_imputation(laps, self.numeric, self.encoding is Encoding.LINEAR)
+            numbers = median_imputation(known, self.numeric, self.encoding is Encoding.LINEAR)
         expressions = {f"{name}__number": sql for name, sql in numbers.items()}
 
         inputs, encoders = list(expressions), []
         for name in self.categorical:
-            if vocabulary := distinct_values(laps, name):
+            if vocabulary := known.vocabulary(name):
                 # The prefix admits the empty string, which Spark refuses as a category's name.
                 expressions[f"{name}__text"] = f"concat('=', `{name}`)"
                 encoders += self._category_stages(name, [f"={value}" for value in vocabulary])
@@ -154,7 +142,7 @@ class AutomaticPreprocessing(Preprocessing):
     features: tuple[str, ...]
     encoding: Encoding
 
-    def fit(self, laps: DataFrame) -> PipelineModel:
+    def fit(self, laps: DataFrame, statistics: LapStatistics | None = None) -> PipelineModel:
         texts = [name for name, kind in laps.select(*self.features).dtypes if kind == "string"]
         profiles = laps.agg(
             *[
@@ -183,7 +171,7 @@ class AutomaticPreprocessing(Preprocessing):
         extra = (*flags, *(hasher.getOutputCol() for hasher in hashers))
         first = PipelineModel([_adding_columns(flags), *hashers])
         rest = DeclaredPreprocessing(numeric, categorical, self.encoding, extra)
-        return PipelineModel([*first.stages, *rest.fit(first.transform(laps)).stages])
+        return PipelineModel([*first.stages, *rest.fit(first.transform(laps), statistics).stages])
 
 
 def vector_width(encoded: DataFrame) -> int:

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import math
 import threading
+from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stintwise.functions.keys import SEED, seeded_hash
+from stintwise.models.lap_statistics import LapStatistics
 from stintwise.models.preprocessing import FEATURE_VECTOR, Preprocessing
 from stintwise.session import max_training_laps
 from stintwise.sources.schemas import LABEL
@@ -23,6 +25,8 @@ MAX_LAPS_PER_TASK = 1_000_000
 # Declares two classes, which saves a pass and keeps both probabilities if one label is absent.
 BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
+Folds = tuple[int, ...]
+
 
 def training_layout(laps: DataFrame) -> DataFrame:
     """Store laps in even partitions whose content and order follow from the ids alone.
@@ -39,25 +43,41 @@ def training_layout(laps: DataFrame) -> DataFrame:
 class TrainingSet:
     """Labelled laps. Models that need the same preprocessing of them share one fit of it."""
 
-    def __init__(self, laps: DataFrame, label: str = LABEL):
+    def __init__(
+        self, laps: DataFrame, label: str = LABEL, statistics: LapStatistics | None = None
+    ):
         self.laps = laps
         self.label = label
+        self.statistics = statistics or LapStatistics.of(laps)
         self._encoded: dict[Preprocessing, tuple[PipelineModel, DataFrame]] = {}
         self._locks: dict[Preprocessing, threading.Lock] = {}
 
+    def without_each(self, held_out: Sequence[Folds]) -> dict[Folds, TrainingSet]:
+        """For each tuple of folds, the other folds' laps; their statistics are computed together.
+
+        If the session bounds the number of training laps, each is a seeded sample instead.
+        """
+        kept = [~F.col("fold_idx").isin(*folds) for folds in held_out]
+        statistics = LapStatistics.of_subsets(self.laps, kept)
+        return {
+            folds: TrainingSet(self.laps.where(is_kept), self.label, own)._bounded()
+            for folds, is_kept, own in zip(held_out, kept, statistics, strict=True)
+        }
+
     def without_folds(self, *folds: int) -> TrainingSet:
-        """The other folds' laps, or a seeded sample of them if the session bounds their number."""
-        laps = self.laps.where(~F.col("fold_idx").isin(*folds))
-        if bound := max_training_laps(laps.sparkSession):
-            draw = F.pmod(seeded_hash(SEED, F.lit("training"), "id"), F.lit(laps.count()))
-            laps = training_layout(laps.where(draw < bound))
-        return TrainingSet(laps, self.label)
+        return self.without_each([folds])[folds]
+
+    def _bounded(self) -> TrainingSet:
+        if not (bound := max_training_laps(self.laps.sparkSession)):
+            return self
+        draw = F.pmod(seeded_hash(SEED, F.lit("training"), "id"), F.lit(self.laps.count()))
+        return TrainingSet(training_layout(self.laps.where(draw < bound)), self.label)
 
     def encoded(self, preprocessing: Preprocessing) -> tuple[PipelineModel, DataFrame]:
         """The fitted preprocessing, and the laps as ``id``, ``features`` and ``label``."""
         with self._locks.setdefault(preprocessing, threading.Lock()):
             if preprocessing not in self._encoded:
-                encoder = preprocessing.fit(self.laps)
+                encoder = preprocessing.fit(self.laps, self.statistics)
                 target = F.col(self.label).cast("double").alias("label", metadata=BINARY_LABEL)
                 rows = encoder.transform(self.laps).select("id", FEATURE_VECTOR, target)
                 self._encoded[preprocessing] = encoder, rows

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from stintwise.errors import DataCheckError
 from stintwise.models.families import ModelSpec, grown_trees, with_score
-from stintwise.models.training import TrainingSet
+from stintwise.models.training import Folds, TrainingSet
 from stintwise.operators.checks import require_disjoint_groups
 from stintwise.operators.comparison import summarize_folds
 from stintwise.operators.feature_sets import feature_set
@@ -28,8 +28,6 @@ from stintwise.session import run_concurrently
 from stintwise.sources.schemas import EVENT_COLUMNS, LABEL
 from stintwise.sources.scratch import ScratchTable
 
-Folds = tuple[int, ...]
-
 
 @dataclass(frozen=True)
 class Run:
@@ -100,7 +98,7 @@ def score_held_out(
     Returns all scores together, and apart by run name and tuple. The longest fits start first.
     """
     table = ScratchTable(laps.sparkSession)
-    training = {folds: TrainingSet(laps, label).without_folds(*folds) for folds in held_out}
+    training = TrainingSet(laps, label).without_each(held_out)
 
     def fit_and_score(task: tuple[Run, Folds]) -> tuple[tuple[str, Folds], HeldOutScores]:
         run, folds = task

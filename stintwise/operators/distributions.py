@@ -5,7 +5,7 @@ All operators expect finite or null values and leave nulls out column by column.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -30,17 +30,23 @@ def _value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     return cumulative_counts(rows, keys, value, {"n": F.lit(True)}).where(F.col("n") > 0)
 
 
-def _median_of_counts(value: str) -> Column:
-    twice_seen, total = 2 * F.col("n_so_far"), F.col("n_total")
+def _median_of_counts(value: str, count: str = "n") -> Column:
+    twice_seen, total = 2 * F.col(f"{count}_so_far"), F.col(f"{count}_total")
     lower = F.min(F.when(twice_seen >= total, F.col(value)))
     upper = F.min(F.when(twice_seen > total, F.col(value)))
     return lower / 2 + upper / 2
 
 
-def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Each group's ``median``. Spark's own aggregate would hold a whole group in one task."""
-    counts = _value_counts(rows, keys, value)
-    return counts.groupBy(*keys).agg(_median_of_counts(value).alias("median"))
+def subset_medians(
+    rows: DataFrame, keys: Sequence[str], value: str, subsets: Mapping[str, Column]
+) -> DataFrame:
+    """Each group's exact median within every named subset of the rows; null without values.
+
+    The values are counted and sorted once for all subsets. Spark's own aggregate would hold a
+    whole group in one task.
+    """
+    medians = [_median_of_counts(value, name).alias(name) for name in subsets]
+    return cumulative_counts(rows, keys, value, subsets).groupBy(*keys).agg(*medians)
 
 
 def outlier_profile(rows: DataFrame, keys: Sequence[str], value: str, cap: float) -> DataFrame:

@@ -6,7 +6,7 @@ import json
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from stintwise.errors import DataCheckError
@@ -53,16 +53,21 @@ def with_nan_as_null(rows: DataFrame) -> DataFrame:
     )
 
 
-def distinct_values(rows: DataFrame, column: str) -> list:
-    """The sorted non-null values of a column that has few of them, such as a fold or a run name."""
-    limit = max_distinct_values(rows.sparkSession)
-    known = rows.select(column).dropna().distinct().take(limit + 1)
+def rows_per_value(summary: DataFrame, column: str) -> list[Row]:
+    """Collect a summary with one row per value of ``column``; fails if those are too many."""
+    limit = max_distinct_values(summary.sparkSession)
+    known = summary.take(limit + 1)
     if len(known) > limit:
         raise DataCheckError(
             f"{column} has more than {limit} values; clean it, or raise "
             "spark.stintwise.maxDistinctValues"
         )
-    return sorted(row[0] for row in known)
+    return known
+
+
+def distinct_values(rows: DataFrame, column: str) -> list:
+    """The sorted non-null values of a column that has few of them, such as a fold or a run name."""
+    return sorted(row[0] for row in rows_per_value(rows.select(column).dropna().distinct(), column))
 
 
 def with_every_value(
