@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,12 +20,16 @@ from stintwise.llm.randomness import discovery_levels, is_discovery
 
 @dataclass(frozen=True)
 class Shape:
-    """A pattern whose ``group``, which ends the match, is a secret from ``shortest`` characters."""
+    """A pattern whose ``group``, which ends the match, is a secret from ``shortest`` characters.
+
+    Its span is that group, or the ``whole`` match.
+    """
 
     kind: str
     pattern: str
     group: int = 0
     shortest: int = 0
+    whole: bool = False
 
 
 # A value assigned to a credential's name, a cloud access key id, and a long hexadecimal string.
@@ -54,7 +58,7 @@ def _matches(
     def span(match: Column, end: Column) -> Column:
         secret = F.regexp_extract(match, shape.pattern, shape.group) if shape.group else match
         found = F.struct(
-            (end - F.length(secret)).alias("start"),
+            (end - F.length(match if shape.whole else secret)).alias("start"),
             F.lit(order).alias("order"),
             end.alias("end"),
             F.lit(shape.kind).alias("kind"),
@@ -80,13 +84,15 @@ def _reach(spans: Column) -> Column:
     return F.concat(F.array(F.lit(0)), running(spans["end"], F.greatest))
 
 
-def secret_spans(text: Column, levels: Mapping[str, int]) -> Column:
+def secret_spans(text: Column, levels: Mapping[str, int], whole_matches: bool = False) -> Column:
     """The secrets of a text as an array of (kind, start, end), by start and then by kind.
 
     Positions count code points from 0 and exclude the end. Spans of different kinds may overlap,
-    but a random token is left out if a known shape covers it.
+    but a random token is left out if a known shape covers it. An assignment's span is its value;
+    with ``whole_matches`` it starts at the credential's name.
     """
-    known = [_matches(text, shape, order) for order, shape in enumerate(KNOWN_SHAPES)]
+    shapes = [replace(shape, whole=whole_matches) for shape in KNOWN_SHAPES]
+    known = [_matches(text, shape, order) for order, shape in enumerate(shapes)]
     random = _matches(text, LONG_TOKEN, len(known), lambda token: is_discovery(token, levels))
 
     def uncovered(spans: Column) -> Column:
@@ -125,15 +131,20 @@ def masked(text: Column, spans: Column, mask: str = MASK) -> Column:
     return let(spans, rebuilt)
 
 
-def _corpus_spans(docs: DataFrame, text_column: str, false_discovery_rate: float) -> Column:
+def _corpus_spans(
+    docs: DataFrame, text_column: str, false_discovery_rate: float, whole_matches: bool = False
+) -> Column:
     text = text_or_empty(text_column)
     tokens = F.explode(F.regexp_extract_all(text, F.lit(LONG_TOKEN.pattern), 0))
     levels = discovery_levels(docs.select(tokens.alias("token")), false_discovery_rate)
-    return secret_spans(text, levels)
+    return secret_spans(text, levels, whole_matches)
 
 
 def scan_secrets(
-    docs: DataFrame, text_column: str = "text", false_discovery_rate: float = FALSE_DISCOVERY_RATE
+    docs: DataFrame,
+    text_column: str = "text",
+    false_discovery_rate: float = FALSE_DISCOVERY_RATE,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add ``secrets``, the :func:`secret_spans` of the whole text, to every row.
 
@@ -141,7 +152,8 @@ def scan_secrets(
     replaced. ``false_discovery_rate`` bounds the expected share of ordinary tokens among the
     distinct ones that are called random.
     """
-    return docs.withColumn("secrets", _corpus_spans(docs, text_column, false_discovery_rate))
+    spans = _corpus_spans(docs, text_column, false_discovery_rate, whole_matches)
+    return docs.withColumn("secrets", spans)
 
 
 def mask_secrets(
