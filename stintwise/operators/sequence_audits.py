@@ -81,7 +81,8 @@ def label_timing(laps: DataFrame, label: str, offsets: Sequence[int] = (0, 1, 2)
     return (
         cells.drop("flag")
         .where(labelled > 0)
-        .join(later, place, "left")
+        # The cells compress so well that Spark would take them for small and broadcast them.
+        .join(later.hint("merge"), place, "left")
         .groupBy("race_year", "lap_offset")
         .agg(
             F.sum(labelled).alias("n_laps"),
