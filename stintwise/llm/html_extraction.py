@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from stintwise.llm.columns import named, text_or_empty, valid_text
 from stintwise.llm.html_outline import Element, outline
-from stintwise.llm.tasks import ship_package
 from stintwise.llm.url_rules import url_host
 from stintwise.llm.wrappers import main_texts
 from stintwise.session import max_broadcast_rows
+from stintwise.sources.shipping import ship_package
 
 COHORT_PAGES = 48
 COHORT_CHARS = 16 << 20

@@ -28,8 +28,8 @@ from stintwise.llm.columns import broadcast_if_few, in_tiles, named, text_or_emp
 from stintwise.llm.components import connected_components, with_component
 from stintwise.llm.dart_minhash import band_keys, signature
 from stintwise.llm.shingles import ShingleBlock, weighted_shingles
-from stintwise.llm.tasks import ship_package
 from stintwise.sources.scratch import materialize
+from stintwise.sources.shipping import ship_package
 
 # What a text counts towards its block beyond its bytes, which bounds the texts per block.
 TEXT_OVERHEAD = 2048

@@ -17,8 +17,9 @@ from tokenizers import Tokenizer
 
 from stintwise.llm.bin_search import pack_lengths
 from stintwise.llm.columns import broadcast_if_few, named, valid_text
-from stintwise.llm.tasks import Memo, Shareable, join_runs, share, ship_package, slices
+from stintwise.llm.tasks import Memo, Shareable, join_runs, share, slices
 from stintwise.sources.scratch import materialize
+from stintwise.sources.shipping import ship_package
 
 SEQUENCE_TOKENS = 4096
 SHARD_PIECES = 16_384

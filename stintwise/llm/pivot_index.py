@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 
 from stintwise.llm.columns import broadcast_if_few, in_tiles, let, named
 from stintwise.llm.components import connected_components, local_components, with_component
-from stintwise.llm.tasks import ship_package
 from stintwise.sources.scratch import materialize
+from stintwise.sources.shipping import ship_package
 
 LIST_KEY = ["group", "width", "pivot", "shard"]
 MATRIX_CELLS = 1 << 21

@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-import io
 import os
-import threading
 from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 from typing import TypeVar
-from zipfile import ZipFile
 
 import numpy as np
 import pyarrow as pa
@@ -18,31 +15,13 @@ from pyspark.sql import SparkSession
 
 from stintwise.errors import MissingInputError
 from stintwise.sources import files
-from stintwise.sources.scratch import shared_folder
+from stintwise.sources.shipping import ship_package
 
 Value = TypeVar("Value")
 
-PACKAGE = Path(__file__).resolve().parents[1]
 SLICE_BYTES = 4 << 20
 MEMO_BYTES = 64 << 20
 
-_shipping = threading.Lock()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable on every executor, also on those that join later."""
-    with _shipping:
-        path = f"{shared_folder(spark)}/{PACKAGE.name}.zip"
-        # A package that is not a folder came as an archive, which Spark hands out itself.
-        if not PACKAGE.is_dir() or files.exists(spark, path):
-            return
-        content = io.BytesIO()
-        with ZipFile(content, "w", strict_timestamps=False) as archive:
-            for source in sorted(PACKAGE.rglob("*.py")):
-                archive.write(source, source.relative_to(PACKAGE.parent))
-        files.create_bytes(spark, path, content.getvalue())
-        spark.sparkContext.addPyFile(path)
-
 
 class Shareable:
     """A value whose private attributes are caches, which every worker builds for itself."""

@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 
 from stintwise.errors import DataCheckError
 from stintwise.functions.keys import SEED
+from stintwise.models.binning import MAX_BINS, MAX_DEPTH
+from stintwise.models.boosting import fit_boosted
 from stintwise.models.preprocessing import (
     AutomaticPreprocessing,
     DeclaredPreprocessing,
@@ -34,6 +36,7 @@ from stintwise.models.preprocessing import (
 from stintwise.models.training import TrainingSet
 from stintwise.operators.checks import require_columns
 from stintwise.operators.feature_sets import CATEGORICAL_FEATURES, require_safe_features
+from stintwise.session import max_unbinned_laps
 
 # For regressions whose single probabilities matter, and not only the order that they give.
 STRICT_TOLERANCE = 1e-10
@@ -159,7 +162,7 @@ class Boosted(PipelineSpec):
         return self.max_trees * self.max_depth
 
     def fit_classifier(self, encoded: DataFrame) -> Transformer:
-        return GBTClassifier(
+        learner = GBTClassifier(
             stepSize=self.learning_rate,
             maxIter=self.max_trees,
             maxDepth=self.max_depth,
@@ -168,7 +171,8 @@ class Boosted(PipelineSpec):
             subsamplingRate=self.row_share,
             featureSubsetStrategy=self.features_per_split,
             seed=self.seed,
-        ).fit(encoded)
+        )
+        return _fit_trees(learner, encoded, fit_boosted)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -192,14 +196,15 @@ class Forest(PipelineSpec):
         return self.n_trees * self.max_depth**2 * (3 if self.features_per_split == "all" else 1)
 
     def fit_classifier(self, encoded: DataFrame) -> Transformer:
-        return RandomForestClassifier(
+        learner = RandomForestClassifier(
             numTrees=self.n_trees,
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_leaf_laps,
             maxBins=_bins(encoded, self.max_bins),
             featureSubsetStrategy=self.features_per_split,
             seed=self.seed,
-        ).fit(encoded)
+        )
+        return learner.fit(encoded)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -238,6 +243,19 @@ def _bins(encoded: DataFrame, wanted: int) -> int:
     return max(wanted, largest_vocabulary(encoded))
 
 
+def _fit_trees(
+    learner: GBTClassifier | RandomForestClassifier,
+    encoded: DataFrame,
+    fit_binned: Callable[[Estimator, DataFrame, int], Transformer],
+) -> Transformer:
+    """Fit many laps in binned blocks, provided that a bin fits a byte and a tree level a task."""
+    if learner.getMaxBins() <= MAX_BINS and 0 < learner.getMaxDepth() <= MAX_DEPTH:
+        n_laps = encoded.count()
+        if n_laps > max_unbinned_laps(encoded.sparkSession):
+            return fit_binned(learner, encoded, n_laps)
+    return learner.fit(encoded)
+
+
 def grown_trees(model: Transformer) -> dict[str, int]:
     """``n_trees`` and the greatest ``tree_depth`` that a fit really has; nothing without trees."""
     classifier = model.stages[-1] if isinstance(model, PipelineModel) else model

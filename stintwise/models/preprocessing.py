@@ -179,7 +179,12 @@ def vector_width(encoded: DataFrame) -> int:
     return encoded.schema[FEATURE_VECTOR].metadata["ml_attr"]["num_attrs"]
 
 
+def vocabulary_sizes(encoded: DataFrame) -> dict[int, int]:
+    """Number of categories of each categorical feature, by its place in the vector."""
+    attributes = encoded.schema[FEATURE_VECTOR].metadata["ml_attr"].get("attrs", {})
+    return {feature["idx"]: len(feature["vals"]) for feature in attributes.get("nominal", [])}
+
+
 def largest_vocabulary(encoded: DataFrame) -> int:
     """Most categories of any one feature in the vector; 0 without categorical features."""
-    attributes = encoded.schema[FEATURE_VECTOR].metadata["ml_attr"].get("attrs", {})
-    return max((len(feature["vals"]) for feature in attributes.get("nominal", [])), default=0)
+    return max(vocabulary_sizes(encoded).values(), default=0)
