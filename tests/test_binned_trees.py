@@ -9,6 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 
 from stintwise.models.families import Boosted, Forest, grown_trees, with_score
+from stintwise.models.forest import fit_forest
 from stintwise.models.training import TrainingSet, training_layout
 from stintwise.sources.scratch import shared_folder
 from tests.helpers import pairwise_auc, settings
@@ -75,3 +76,29 @@ def test_laps_of_one_label_give_trees_without_splits(spark, training):
         binned = Boosted(max_trees=2).fit(TrainingSet(laps), FEATURES)
     assert grown_trees(binned) == {"n_trees": 2, "tree_depth": 0}
     assert scores(binned, laps) == pytest.approx(scores(plain, laps), abs=1e-6)
+
+
+def test_a_forest_in_blocks_without_chance_is_the_plain_one(training):
+    encoder, encoded = training.encoded(Forest().preprocessing(FEATURES))
+    learner = RandomForestClassifier(
+        numTrees=2, maxDepth=5, minInstancesPerNode=60, featureSubsetStrategy="all", bootstrap=False
+    )
+    laps = encoder.transform(training.laps)
+    binned, plain = fit_forest(learner, encoded, encoded.count()), learner.fit(encoded)
+    assert scores(binned, laps) == pytest.approx(scores(plain, laps), abs=1e-12)
+    assert np.allclose(binned.featureImportances.toArray(), plain.featureImportances.toArray())
+
+
+def test_a_forest_in_blocks_repeats_and_ranks_like_the_plain_one(spark, training, monkeypatch):
+    model = Forest(n_trees=60, max_depth=6)
+    plain = scores(model.fit(training, FEATURES), training.laps)
+    monkeypatch.setattr(RandomForestClassifier, "fit", None)
+    with settings(spark, BINNED):
+        first = model.fit(training, FEATURES)
+        monkeypatch.setattr("stintwise.models.forest.NODES_PER_JOB", 1024)
+        in_groups = model.fit(training, FEATURES)
+    assert grown_trees(first) == {"n_trees": 60, "tree_depth": 6}
+    binned = scores(first, training.laps)
+    assert (binned == scores(in_groups, training.laps)).all()
+    labels = training.laps.toPandas().sort_values("id").pit_next_lap
+    assert pairwise_auc(labels, binned) == pytest.approx(pairwise_auc(labels, plain), abs=0.005)
