@@ -76,7 +76,7 @@ def _score_bin(n_bins: int = 10) -> Column:
 
 def _metrics_by(rows: DataFrame, segmentations: Sequence[str]) -> DataFrame:
     members = long_categories(rows, segmentations, ["run_name", "y_true", "y_score"])
-    return rank_metrics(members, ["run_name", "dimension", "category"]).select(
+    return rank_metrics(members, ["run_name", "dimension", "category"], few_ties=True).select(
         "run_name",
         F.col("dimension").alias("segmentation"),
         F.col("category").alias("segment"),

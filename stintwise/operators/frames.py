@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -11,7 +12,12 @@ from pyspark.sql import functions as F
 
 from stintwise.errors import DataCheckError
 from stintwise.functions.numbers import finite
-from stintwise.session import max_broadcast_rows, max_distinct_values
+from stintwise.session import (
+    max_broadcast_rows,
+    max_distinct_values,
+    max_task_rows,
+    shuffle_partitions,
+)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -79,6 +85,22 @@ def with_every_value(
     return wanted.join(summary, column, "left").fillna(0, list(counts))
 
 
+def task_count(spark: SparkSession, n_rows: float) -> int:
+    """Enough tasks to keep the cores busy and to hold ``n_rows`` within the bound per task."""
+    least = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return max(least, math.ceil(n_rows / max_task_rows(spark)))
+
+
+def in_bounded_tasks(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Shuffle rows by ``keys`` into tasks that grow in number, not in size, with the input.
+
+    Grouping by these keys then needs no further shuffle. That suits groups of a few rows, which
+    Spark would first hold in a hash table as large as a whole file split. ``rows`` is counted
+    first and should be cheap to compute.
+    """
+    return rows.repartition(task_count(rows.sparkSession, rows.count()), *keys)
+
+
 def newest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row with the greatest ``order``, reduced before the shuffle."""
     others = [name for name in rows.columns if name not in key]

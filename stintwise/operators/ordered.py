@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stintwise.functions.keys import SEED, seeded_hash
+from stintwise.functions.numbers import is_true
+from stintwise.operators.frames import task_count
 from stintwise.session import max_window_rows, shuffle_partitions
 from stintwise.sources.scratch import materialize
 
@@ -132,7 +134,12 @@ def over_groups(
 
 
 def cumulative_counts(
-    rows: DataFrame, keys: Sequence[str], value: str, counted: Columns, descending: bool = False
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    counted: Columns,
+    descending: bool = False,
+    few_ties: bool = False,
 ) -> DataFrame:
     """One row per group and distinct finite ``value``, with counts along the order of the values.
 
@@ -140,20 +147,35 @@ def cumulative_counts(
     ``<name>_so_far`` (rows up to and including it) and ``<name>_total``. Null values count for
     nothing, but keep their group in the result. Ties collapse before the shuffle, and groups with
     many distinct values are cut at quantiles, so no distribution of values overloads a task.
+
+    ``few_ties`` gives the same rows by a plan for values that mostly differ: only huge ties
+    collapse early, and the tasks grow in number with the rows instead of in size.
     """
-    known = F.col(value).isNotNull()
-    counts = materialize(
-        rows.groupBy(*keys, F.coalesce(F.col(value).cast("double"), F.lit(0.0)).alias(value)).agg(
-            *[F.count_if(known & condition).alias(name) for name, condition in counted.items()]
-        )
-    )
+    known, step = F.col(value).isNotNull(), F.coalesce(F.col(value).cast("double"), F.lit(0.0))
+    ones = [is_true(known & test).cast("bigint").alias(name) for name, test in counted.items()]
+    counts, n_tasks = rows.select(*keys, step.alias(value), *ones), 0
+
+    def collapsed(part: DataFrame) -> DataFrame:
+        places = [name for name in part.columns if name not in counted]
+        return part.groupBy(*places).agg(*[F.sum(name).alias(name) for name in counted])
+
+    def dealt(part: DataFrame, *by: str) -> DataFrame:
+        return collapsed(part.repartition(n_tasks, *by)) if few_ties else part
+
+    counts = materialize(counts if few_ties else collapsed(counts))
+    if few_ties:
+        n_tasks = task_count(rows.sparkSession, counts.count())
+        counts, tied, _ = _split_by_size(counts, [*keys, value], n_tasks)
+        if tied is not None:
+            counts = counts.unionByName(materialize(collapsed(tied.drop(GROUP))))
     order = [F.desc(value) if descending else F.asc(value)]
     sums = {f"{name}_so_far": F.col(name) for name in counted}
-    small, large, n_large = _split_by_size(counts, keys)
+    small, large, n_large = _split_by_size(counts, keys, n_tasks)
 
-    summed = GroupWindows(keys, order).running(small, sums)
+    summed = GroupWindows(keys, order).running(dealt(small, *keys), sums)
     if large is not None:
-        chunked = _with_quantile_chunks(large, n_large, value, descending)
+        chunked = with_quantile_chunks(large, n_large, value, descending, n_tasks)
+        chunked = dealt(chunked, GROUP, CHUNK)
         summed = summed.unionByName(ChunkedWindows(order).running(chunked, sums).drop(GROUP, CHUNK))
     return summed.withColumnsRenamed({f"{name}_so_far_total": f"{name}_total" for name in counted})
 
@@ -186,12 +208,13 @@ class _Split(NamedTuple):
     n_large: float = 0
 
 
-def _split_by_size(rows: DataFrame, keys: Sequence[str]) -> _Split:
+def _split_by_size(rows: DataFrame, keys: Sequence[str], n_tasks: int = 0) -> _Split:
     """Set apart the rows of oversized groups, if there are any, with a ``GROUP`` number.
 
     A group is oversized if it exceeds both the window limit and half an average shuffle partition.
     So there are at most two per partition, which bounds the broadcast. Sizes are estimated from a
-    sample; that picks the plan for a group, never its result.
+    sample; that picks the plan for a group, never its result. ``n_tasks`` overrides the session's
+    number of partitions.
     """
     spark = rows.sparkSession
     limit = max_window_rows(spark)
@@ -203,7 +226,7 @@ def _split_by_size(rows: DataFrame, keys: Sequence[str]) -> _Split:
     if sizes.where(F.col("n") > limit).isEmpty():
         return _Split(rows)
 
-    half_a_partition = sizes.agg(F.sum("n")).scalar() / (2 * shuffle_partitions(spark))
+    half_a_partition = sizes.agg(F.sum("n")).scalar() / (2 * (n_tasks or shuffle_partitions(spark)))
     oversized = sizes.where(F.col("n") > F.greatest(F.lit(limit), half_a_partition))
     oversized = materialize(oversized.withColumn(GROUP, F.monotonically_increasing_id()))
     n_large = oversized.agg(F.sum("n")).first()[0]
@@ -214,15 +237,17 @@ def _split_by_size(rows: DataFrame, keys: Sequence[str]) -> _Split:
     return _Split(rows.join(listed, is_listed, "left_anti"), large, n_large)
 
 
-def _chunk_count(rows: DataFrame, n_rows: float) -> int:
+def _chunk_count(rows: DataFrame, n_rows: float, n_tasks: int = 0) -> int:
     spark = rows.sparkSession
-    n_tasks = min(math.ceil(n_rows / max_window_rows(spark)), shuffle_partitions(spark))
+    n_tasks = min(math.ceil(n_rows / max_window_rows(spark)), n_tasks or shuffle_partitions(spark))
     return CHUNKS_PER_PARTITION * n_tasks
 
 
-def _with_quantile_chunks(rows: DataFrame, n_rows: float, value: str, reverse: bool) -> DataFrame:
+def with_quantile_chunks(
+    rows: DataFrame, n_rows: float, value: str, reverse: bool, n_tasks: int = 0
+) -> DataFrame:
     """Add a ``CHUNK`` between estimated quantiles. Any edges give the same result in the end."""
-    n_chunks = _chunk_count(rows, n_rows)
+    n_chunks = _chunk_count(rows, n_rows, n_tasks)
     probes = rows.select(value).sample(min(1.0, PROBES * n_chunks / n_rows), SEED)
     shares = [no / n_chunks for no in range(1, n_chunks)]
     edges = {-math.inf, *probes.approxQuantile(value, shares, 0.25 / n_chunks), math.inf}

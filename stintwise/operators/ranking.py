@@ -42,14 +42,20 @@ def _roc_auc() -> Column:
 
 
 def rank_metrics(
-    rows: DataFrame, keys: Sequence[str] = (), score: str = "y_score", label: str = "y_true"
+    rows: DataFrame,
+    keys: Sequence[str] = (),
+    score: str = "y_score",
+    label: str = "y_true",
+    few_ties: bool = False,
 ) -> DataFrame:
     """Exact ranking quality and the confusion matrix of each group.
 
     ``roc_auc`` is null unless both labels occur, and ``pr_auc`` (average precision) is null without
     positives. Scores must be finite or null; rows with a null score count for nothing.
+    ``few_ties`` picks the plan for many scores that mostly differ within their group.
     """
-    steps = cumulative_counts(rows, keys, score, _label_conditions(label), descending=True)
+    counted = _label_conditions(label)
+    steps = cumulative_counts(rows, keys, score, counted, descending=True, few_ties=few_ties)
     flagged = F.col(score) >= DECISION_THRESHOLD
 
     def count(name: str, condition: Column) -> Column:
@@ -137,4 +143,4 @@ def estimate_rank_metrics(
     if unsettled.isEmpty():
         return settled
     remaining = rows.join(unsettled, F.struct(*keys) == F.col("_group"), "left_semi")
-    return settled.unionByName(rank_metrics(remaining, keys).select(*columns))
+    return settled.unionByName(rank_metrics(remaining, keys, few_ties=True).select(*columns))

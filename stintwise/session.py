@@ -61,6 +61,11 @@ def max_window_rows(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.stintwise.maxWindowRows", "250000"))
 
 
+def max_task_rows(spark: SparkSession) -> int:
+    """About the most scores that one task holds to drop copies, line them up or sort them."""
+    return int(spark.conf.get("spark.stintwise.maxTaskRows", "500000"))
+
+
 def max_broadcast_rows(spark: SparkSession) -> int:
     """Most rows of a per-group summary that are broadcast."""
     return int(spark.conf.get("spark.stintwise.maxBroadcastRows", "20000"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stintwise.errors import MissingInputError
 from stintwise.functions.predictions import is_usable_score
 from stintwise.operators.checks import require_columns
-from stintwise.operators.frames import with_finite_doubles
+from stintwise.operators.frames import in_bounded_tasks, task_count, with_finite_doubles
 from stintwise.session import holdout_year
 from stintwise.sources import files
 from stintwise.sources.schemas import LABEL
@@ -88,8 +88,10 @@ def distinct_scores(spark: SparkSession, data_dir: str, *columns: str) -> DataFr
 def scores_and_laps(spark: SparkSession, data_dir: str, *columns: str) -> list[DataFrame]:
     """:func:`distinct_scores` and :func:`distinct_laps`, ready to be joined by id.
 
-    Each is shuffled by id once, which serves both the dropping of copies and the join.
+    Each is shuffled by id once, into tasks of bounded size, which serves both the dropping of
+    copies and the join. Neither is broadcast, however small its compressed files look.
     """
     scores = usable_scores(spark, data_dir).select(*SCORED_COLUMNS)
     laps = with_finite_doubles(read_table(spark, data_dir, "laps_train").select("id", *columns))
-    return [rows.repartition("id").distinct() for rows in (scores, laps)]
+    n_tasks = task_count(spark, scores.count() + laps.count())
+    return [rows.repartition(n_tasks, "id").distinct().hint("merge") for rows in (scores, laps)]
