@@ -52,3 +52,8 @@ def test_scores_meet_their_laps_in_bounded_tasks(spark, data_dir):
     scores, laps = tables.scores_and_laps(spark, data_dir, "driver")
     joined = scores.join(laps, "id")
     assert joined.count() == 2 * N_LAPS and largest_task(joined) <= 2 * TASK_ROWS
+
+
+def test_scores_are_lined_up_in_bounded_tasks(spark, data_dir):
+    matrix = coverage.score_matrix(tables.usable_scores(spark, data_dir), ["a", "b"])
+    assert matrix.where("is_complete").count() == N_LAPS and largest_task(matrix) <= TASK_ROWS
