@@ -57,3 +57,10 @@ def test_scores_meet_their_laps_in_bounded_tasks(spark, data_dir):
 def test_scores_are_lined_up_in_bounded_tasks(spark, data_dir):
     matrix = coverage.score_matrix(tables.usable_scores(spark, data_dir), ["a", "b"])
     assert matrix.where("is_complete").count() == N_LAPS and largest_task(matrix) <= TASK_ROWS
+
+
+def test_runs_are_paired_in_bounded_tasks(spark, data_dir, capsys):
+    overlap = coverage.error_overlap(tables.usable_scores(spark, data_dir))
+    assert overlap.first().n_shared == N_LAPS
+    overlap.explain()
+    assert f", {2 * N_LAPS // TASK_ROWS}), REPARTITION_BY_NUM" in capsys.readouterr().out
