@@ -82,7 +82,7 @@ def usable_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_scores(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Key, label, score and further ``columns`` of every usable score, once."""
     scores = usable_scores(spark, data_dir)
-    return scores.select(*SCORED_COLUMNS, *columns).distinct()
+    return in_bounded_tasks(scores.select(*SCORED_COLUMNS, *columns), "run_name", "id").distinct()
 
 
 def scores_and_laps(spark: SparkSession, data_dir: str, *columns: str) -> list[DataFrame]:

@@ -64,3 +64,8 @@ def test_runs_are_paired_in_bounded_tasks(spark, data_dir, capsys):
     assert overlap.first().n_shared == N_LAPS
     overlap.explain()
     assert f", {2 * N_LAPS // TASK_ROWS}), REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
+def test_copies_of_scores_are_dropped_in_bounded_tasks(spark, data_dir):
+    scores = tables.distinct_scores(spark, data_dir)
+    assert scores.count() == 2 * N_LAPS and largest_task(scores) <= 2 * TASK_ROWS
