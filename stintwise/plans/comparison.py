@@ -24,7 +24,8 @@ BASE_RUNS = (INCUMBENT, "boost_depthwise", "boost_ordered", "forest_wide")
 
 
 def _fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    metrics = rank_metrics(distinct_scores(spark, data_dir), ["run_name", "fold_idx"])
+    scores = distinct_scores(spark, data_dir)
+    metrics = rank_metrics(scores, ["run_name", "fold_idx"], few_ties=True)
     return metrics.select("run_name", "fold_idx", "n_rows", "n_positive", "roc_auc", "pr_auc")
 
 
