@@ -13,6 +13,8 @@ from stintwise.functions.predictions import is_wrong, predicted_label
 from stintwise.operators.frames import join_group_summary
 from stintwise.operators.ranking import rank_metrics
 from stintwise.operators.rates import long_categories
+from stintwise.operators.segment_ranking import segment_rank_metrics
+from stintwise.session import max_window_rows
 from stintwise.sources.scratch import materialize
 
 SEGMENT_COLUMNS = ("race", "race_year", "compound", "stint", "track_position", "race_progress")
@@ -47,7 +49,7 @@ def error_rows(scores: DataFrame, laps: DataFrame) -> DataFrame:
 def segment_metrics(rows: DataFrame) -> DataFrame:
     """Errors and ranking quality of :func:`error_rows` per run and segment of all segmentations.
 
-    The ranges of stint and position span each run's own values, so ``rows`` is read twice.
+    The ranges of stint and position span each run's own values, so ``rows`` is read several times.
     """
     spans = rows.groupBy("run_name").agg(
         F.count("*").alias("n_rows"),
@@ -62,7 +64,10 @@ def segment_metrics(rows: DataFrame) -> DataFrame:
     }
     segments["race_phase"] = labelled_bin(F.col("race_progress"), RACE_PHASE_EDGES, RACE_PHASES)
     segmented = join_group_summary(rows, materialize(spans), ["run_name"], "n_rows")
-    return _metrics_by(segmented.withColumns(segments), SEGMENTATIONS)
+    segmented, n_rows = segmented.withColumns(segments), segmented.count()
+    if n_rows > max_window_rows(rows.sparkSession):
+        return _as_report(segment_rank_metrics(segmented, SEGMENTATIONS, n_rows))
+    return _metrics_by(segmented, SEGMENTATIONS)
 
 
 def driver_and_confidence_metrics(rows: DataFrame) -> DataFrame:
@@ -76,7 +81,11 @@ def _score_bin(n_bins: int = 10) -> Column:
 
 def _metrics_by(rows: DataFrame, segmentations: Sequence[str]) -> DataFrame:
     members = long_categories(rows, segmentations, ["run_name", "y_true", "y_score"])
-    return rank_metrics(members, ["run_name", "dimension", "category"], few_ties=True).select(
+    return _as_report(rank_metrics(members, ["run_name", "dimension", "category"], few_ties=True))
+
+
+def _as_report(metrics: DataFrame) -> DataFrame:
+    return metrics.select(
         "run_name",
         F.col("dimension").alias("segmentation"),
         F.col("category").alias("segment"),
