@@ -5,6 +5,7 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 
@@ -78,6 +79,23 @@ def test_laps_of_one_label_give_trees_without_splits(spark, training):
     assert scores(binned, laps) == pytest.approx(scores(plain, laps), abs=1e-6)
 
 
+def test_a_fit_spreads_over_the_cores_and_gives_the_same_trees(spark, training, monkeypatch):
+    n_tasks, tree_reduce = [], RDD.treeReduce
+
+    def noting_tasks(parts, *given):
+        n_tasks.append(parts.getNumPartitions())
+        return tree_reduce(parts, *given)
+
+    model = Boosted(max_trees=2, max_leaves=4)
+    with settings(spark, BINNED):
+        narrow = model.fit(training, FEATURES)
+        monkeypatch.setattr(RDD, "treeReduce", noting_tasks)
+        monkeypatch.setattr("stintwise.models.boosting.MIN_LAPS_PER_TASK", 1000)
+        wide = model.fit(training, FEATURES)
+    assert set(n_tasks) == {max(2, min(5, spark.sparkContext.defaultParallelism))}
+    assert (scores(wide, training.laps) == scores(narrow, training.laps)).all()
+
+
 def test_a_forest_in_blocks_without_chance_is_the_plain_one(training):
     encoder, encoded = training.encoded(Forest().preprocessing(FEATURES))
     learner = RandomForestClassifier(
