@@ -12,6 +12,7 @@ from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from stintwise.models.families import Boosted, Forest, grown_trees, with_score
 from stintwise.models.forest import fit_forest
 from stintwise.models.training import TrainingSet, training_layout
+from stintwise.models.validation import Run, score_held_out
 from stintwise.sources.scratch import shared_folder
 from tests.helpers import pairwise_auc, settings
 
@@ -96,6 +97,30 @@ def test_a_fit_spreads_over_the_cores_and_gives_the_same_trees(spark, training,
     assert (scores(wide, training.laps) == scores(narrow, training.laps)).all()
 
 
+def test_runs_and_folds_share_their_jobs_and_keep_their_own_models(spark, training, monkeypatch):
+    laps = training.laps.selectExpr("*", "int(id % 2) AS fold_idx")
+    absent = ("lap_number", "track_position")
+    runs = [
+        Run("all_rows", Boosted(max_trees=3, max_leaves=4), "raw", left_out=absent),
+        Run(
+            "half_the_rows",
+            Boosted(max_trees=3, max_leaves=4, row_share=0.5, learning_rate=0.3),
+            "raw",
+            added=("laptime_delta_prev",),
+            left_out=absent,
+        ),
+    ]
+    passes, tree_reduce = [], RDD.treeReduce
+    monkeypatch.setattr(RDD, "treeReduce", lambda *given: passes.append(1) or tree_reduce(*given))
+    monkeypatch.setattr("stintwise.models.boosting.TREES_PER_SNAPSHOT", 2)
+    with settings(spark, BINNED):
+        _, outcomes = score_held_out(laps, runs, [(0,), (1,)])
+        assert len(passes) == 3 * 2
+        for fold, run in enumerate(runs):
+            alone = run.model.fit(TrainingSet(laps).without_folds(fold), run.features)
+            assert (scores(outcomes[run.name, (fold,)].model, laps) == scores(alone, laps)).all()
+
+
 def test_a_forest_in_blocks_without_chance_is_the_plain_one(training):
     encoder, encoded = training.encoded(Forest().preprocessing(FEATURES))
     learner = RandomForestClassifier(
