@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
-from pyspark.sql import SparkSession
+from pyspark.sql import Row, SparkSession
 
 from stintwise.models.binned import Tree
 from stintwise.models.binning import Bins
@@ -110,6 +110,17 @@ def boosted_model(
     return _load(spark, GBTClassificationModel, tree_class, learner, bins, nodes, weights)
 
 
+def saved_nodes(spark: SparkSession, model: GBTClassificationModel) -> list[dict[int, Row]]:
+    """Each tree's nodes by their id; the root has id 0."""
+    trees = [{} for _ in model.treeWeights]
+    with short_lived_scratch():
+        path = f"{scratch_folder(spark)}/model"
+        model.write().session(spark).save(path)
+        for row in spark.read.parquet(f"{path}/data").collect():
+            trees[row.treeID][row.nodeData.id] = row.nodeData
+    return trees
+
+
 def _pruned(tree: Tree) -> Tree:
     """Merge sibling leaves that predict the same label, as Spark's classification trees do."""
     left, labels, kept = tree.left.copy(), tree.means > 0.5, np.ones(len(tree.left), bool)

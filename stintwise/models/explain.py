@@ -1,4 +1,4 @@
-"""Explanations that treat a fitted model as a black box and only ask it for scores."""
+"""Explanations that need nothing of a fitted model but its scores."""
 
 from __future__ import annotations
 
@@ -6,15 +6,21 @@ import math
 import random
 from collections.abc import Sequence
 
-from pyspark.ml import Transformer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stintwise.errors import DataCheckError
 from stintwise.functions.keys import SEED, seeded_hash
+from stintwise.models.ensembles import saved_nodes
 from stintwise.models.families import with_score
-from stintwise.operators.frames import record_array, small_table
+from stintwise.models.leaf_masks import LeafMasks
+from stintwise.models.preprocessing import FEATURE_VECTOR, vector_features
+from stintwise.operators.frames import record_array, small_table, task_count
 from stintwise.sources.scratch import materialize
+from stintwise.sources.shipping import ship_package
 
 # Small rings spread the scoring evenly over the tasks.
 RING_LAPS = 1000
@@ -22,6 +28,50 @@ MAX_BACKGROUND_LAPS = 1000
 ADDITIVITY_TOLERANCE = 1e-9
 
 
+def _leaf_masks(
+    spark: SparkSession, model: Transformer, features: Sequence[str]
+) -> LeafMasks | None:
+    """The quick form of boosted trees on just these features; ``None`` for any other model."""
+    classifier = model.stages[-1] if isinstance(model, PipelineModel) else None
+    if not isinstance(classifier, GBTClassificationModel):
+        return None
+    in_vector = vector_features(model)
+    if not in_vector or sorted(in_vector) != sorted(features):
+        return None
+    ship_package(spark)
+    return LeafMasks.of(in_vector, saved_nodes(spark, classifier), classifier.treeWeights)
+
+
+def _is_right(score: Column, label: str) -> Column:
+    return ((score > 0.5) == (F.col(label) == 1)).cast("int")
+
+
+def _coded_laps(model: Transformer, masks: LeafMasks, laps: DataFrame, label: str) -> DataFrame:
+    predicted = model.transform(laps).select(
+        "id",
+        (F.col(label) == 1).cast("int").alias("is_one"),
+        _is_right(vector_to_array("probability")[1], label).alias("was_right"),
+        vector_to_array(FEATURE_VECTOR).alias("values"),
+    )
+    coded = predicted.drop("values").withColumn("codes", F.lit(None).cast("binary"))
+    return predicted.mapInArrow(masks.with_codes, coded.schema)
+
+
+def _scored_losses(
+    model: Transformer, seated: DataFrame, features: Sequence[str], label: str
+) -> DataFrame:
+    differing = [F.when(~F.col(name).eqNullSafe(F.col("donor")[name]), name) for name in features]
+    shuffled = seated.withColumn("feature", F.explode(F.array_compact(F.array(*differing))))
+    shuffled = shuffled.withColumns(
+        {
+            name: F.when(F.col("feature") == name, F.col("donor")[name]).otherwise(F.col(name))
+            for name in features
+        }
+    )
+    lost = F.col("was_right") - _is_right(F.col("y_score"), label)
+    return with_score(model, shuffled).select("feature", "repeat", lost.alias("lost"))
+
+
 def permutation_importances(
     model: Transformer,
     laps: DataFrame,
@@ -34,34 +84,35 @@ def permutation_importances(
 
     Each repeat seats the laps at random in rings of bounded size, and every lap takes its value
     from its neighbour. That is a permutation of the whole column in which any other lap is an
-    equally likely donor, and it needs one shuffle and no join. Laps that get their own value back
-    cannot change their prediction and are not scored again.
+    equally likely donor, and it needs no join. Laps that get their own value back cannot change
+    their prediction and are not scored again. Boosted trees are asked through their leaf masks.
     """
     spark = laps.sparkSession
-    is_right = ((F.col("y_score") > 0.5) == (F.col(label) == 1)).cast("int")
-    predicted = materialize(
-        with_score(model, laps).select("id", *features, label, is_right.alias("was_right"))
-    )
+    if masks := _leaf_masks(spark, model, features):
+        predicted, own = _coded_laps(model, masks, laps, label), F.col("codes")
+    else:
+        was_right = _is_right(F.col("y_score"), label).alias("was_right")
+        predicted = with_score(model, laps).select("id", *features, label, was_right)
+        own = F.struct(*features)
+    predicted = materialize(predicted)
     n_laps, base_accuracy = predicted.agg(F.count("*"), F.avg("was_right")).first()
 
     seat = seeded_hash(seed, "repeat", "id")
     n_rings = math.ceil((n_laps + 1) / RING_LAPS)
-    ring = Window.partitionBy("repeat", F.pmod(seat, F.lit(n_rings))).orderBy(seat, "id")
-    own = F.struct(*features)
-    seated = predicted.withColumn("repeat", F.explode(F.lit(list(range(n_repeats))))).withColumn(
-        "donor", F.coalesce(F.lead(own).over(ring), F.first(own).over(ring))
-    )
-    differing = [F.when(~F.col(name).eqNullSafe(F.col("donor")[name]), name) for name in features]
-    shuffled = seated.withColumn("feature", F.explode(F.array_compact(F.array(*differing))))
-    shuffled = shuffled.withColumns(
-        {
-            name: F.when(F.col("feature") == name, F.col("donor")[name]).otherwise(F.col(name))
-            for name in features
-        }
-    )
-    losses = with_score(model, shuffled).select(
-        "feature", "repeat", (F.col("was_right") - is_right).alias("lost")
+    ring = Window.partitionBy("ring").orderBy("seat", "id")
+    ring_no = F.col("repeat").cast("bigint") * n_rings + F.pmod(seat, F.lit(n_rings))
+    seated = (
+        predicted.repartition(task_count(spark, n_laps), "id")
+        .withColumn("repeat", F.explode(F.lit(list(range(n_repeats)))))
+        .withColumns({"seat": seat, "ring": ring_no})
+        .repartition(task_count(spark, n_laps * n_repeats), "ring")
+        .withColumn("donor", F.coalesce(F.lead(own).over(ring), F.first(own).over(ring)))
     )
+    if masks:
+        asked = seated.dropna(subset="is_one").drop("id", "seat", "ring")
+        losses = asked.mapInArrow(masks.losses, "feature string, repeat int, lost bigint")
+    else:
+        losses = _scored_losses(model, seated, features, label)
     no_losses = small_table(
         spark,
         [{"feature": f, "repeat": no, "lost": 0} for f in features for no in range(n_repeats)],

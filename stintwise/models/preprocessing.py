@@ -174,6 +174,15 @@ class AutomaticPreprocessing(Preprocessing):
         return PipelineModel([*first.stages, *rest.fit(first.transform(laps), statistics).stages])
 
 
+def vector_features(model: PipelineModel) -> list[str] | None:
+    """The feature behind each place of the vector, if every place stands for one by itself."""
+    assemblers = [stage for stage in model.stages if isinstance(stage, VectorAssembler)]
+    inputs = [name.rpartition("__") for stage in assemblers for name in stage.getInputCols()]
+    if len(assemblers) == 1 and all(kind in ("number", "index") for _, _, kind in inputs):
+        return [feature for feature, _, _ in inputs]
+    return None
+
+
 def vector_width(encoded: DataFrame) -> int:
     """Number of columns that the classifier sees."""
     return encoded.schema[FEATURE_VECTOR].metadata["ml_attr"]["num_attrs"]
