@@ -19,6 +19,8 @@ import numpy as np
 RESIDUAL_STEP = 2.0**-22
 # Features with few bins are tallied together, in tables of at most this many cells.
 JOINT_CELLS = 4096
+# Features with more combinations of values than this leave too few laps alike to merge them.
+MAX_COMBINATIONS = 2**31
 
 
 class Block(NamedTuple):

@@ -34,7 +34,7 @@ from stintwise.models.preprocessing import (
     Preprocessing,
     largest_vocabulary,
 )
-from stintwise.models.training import TrainingSet
+from stintwise.models.training import N_ALIKE, TrainingSet
 from stintwise.operators.checks import require_columns
 from stintwise.operators.feature_sets import CATEGORICAL_FEATURES, require_safe_features
 from stintwise.session import max_unbinned_laps, run_concurrently
@@ -125,6 +125,7 @@ class Logistic(PipelineSpec):
     """Minimises the summed log loss plus the squared weights over ``2 * inverse_penalty``.
 
     The intercept is not penalised. ``balanced`` weighs the laps so that both labels count equally.
+    Many laps that are equal in features and label enter that sum as one weighted row.
     """
 
     family: ClassVar[str] = "logistic"
@@ -135,9 +136,18 @@ class Logistic(PipelineSpec):
     max_iterations: int = 1000
     tolerance: float = 1e-6
 
+    def _encoded(
+        self, training: TrainingSet, features: Sequence[str]
+    ) -> tuple[PipelineModel, DataFrame]:
+        encoder, encoded = super()._encoded(training, features)
+        merged = training.merged(encoder, features)
+        return encoder, encoded if merged is None else merged
+
     def fit_classifier(self, encoded: DataFrame) -> Transformer:
-        is_positive = F.col("label") == 1
-        n_laps, n_positive = encoded.agg(F.count("*"), F.count_if(is_positive)).first()
+        is_positive, are_merged = F.col("label") == 1, N_ALIKE in encoded.columns
+        weight = F.col(N_ALIKE) if are_merged else F.lit(1)
+        totals = encoded.agg(F.sum(weight), F.sum(F.when(is_positive, weight))).first()
+        n_laps, n_positive = (total or 0 for total in totals)
         if not 0 < n_positive < n_laps:
             raise DataCheckError("a logistic regression needs training laps of both labels")
         classifier = LogisticRegression(
@@ -148,8 +158,9 @@ class Logistic(PipelineSpec):
             tol=self.tolerance,
         )
         if self.balanced:
-            n_alike = F.when(is_positive, n_positive).otherwise(n_laps - n_positive)
-            encoded = encoded.withColumn("weight", n_laps / 2 / n_alike)
+            weight *= n_laps / 2 / F.when(is_positive, n_positive).otherwise(n_laps - n_positive)
+        if self.balanced or are_merged:
+            encoded = encoded.withColumn("weight", weight)
             classifier.setWeightCol("weight")
         return classifier.fit(encoded)
 

@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stintwise.functions.keys import SEED, seeded_hash
+from stintwise.models.binned import MAX_COMBINATIONS
 from stintwise.models.lap_statistics import LapStatistics
 from stintwise.models.preprocessing import FEATURE_VECTOR, Preprocessing
-from stintwise.session import max_training_laps
+from stintwise.session import max_training_laps, max_unbinned_laps
 from stintwise.sources.schemas import LABEL
-from stintwise.sources.scratch import checkpoint
+from stintwise.sources.scratch import checkpoint, materialize
 
 # A fit passes over its laps hundreds of times. Below the first size, starting a task costs more
 # than its work; above the second, a task's cached laps crowd the executor's memory.
@@ -25,6 +26,9 @@ MAX_LAPS_PER_TASK = 1_000_000
 # Declares two classes, which saves a pass and keeps both probabilities if one label is absent.
 BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
+# How many equal laps a row stands for.
+N_ALIKE = "n_alike"
+
 Folds = tuple[int, ...]
 
 
@@ -78,7 +82,23 @@ class TrainingSet:
         with self._locks.setdefault(preprocessing, threading.Lock()):
             if preprocessing not in self._encoded:
                 encoder = preprocessing.fit(self.laps, self.statistics)
-                target = F.col(self.label).cast("double").alias("label", metadata=BINARY_LABEL)
-                rows = encoder.transform(self.laps).select("id", FEATURE_VECTOR, target)
-                self._encoded[preprocessing] = encoder, rows
+                self._encoded[preprocessing] = encoder, self._encode(encoder, self.laps)
             return self._encoded[preprocessing]
+
+    def _encode(self, encoder: PipelineModel, laps: DataFrame, *further: str) -> DataFrame:
+        target = F.col(self.label).cast("double").alias("label", metadata=BINARY_LABEL)
+        return encoder.transform(laps).select("id", FEATURE_VECTOR, target, *further)
+
+    def merged(self, encoder: PipelineModel, features: Sequence[str]) -> DataFrame | None:
+        """The encoded laps, with one row and its ``N_ALIKE`` for those of equal features and label.
+
+        ``None`` if the laps are few, or their features too varied for that to pay.
+        """
+        if self.laps.count() <= max_unbinned_laps(self.laps.sparkSession):
+            return None
+        n_values = self.laps.agg(*[F.approx_count_distinct(name, 0.2) + 1 for name in features])
+        if math.prod(n_values.first()) > MAX_COMBINATIONS:
+            return None
+        alike = self.laps.groupBy(*features, self.label)
+        counted = materialize(alike.agg(F.min("id").alias("id"), F.count("*").alias(N_ALIKE)))
+        return self._encode(encoder, training_layout(counted), N_ALIKE)
