@@ -24,12 +24,39 @@ MAX_COMBINATIONS = 2**31
 
 
 class Block(NamedTuple):
-    """Some laps: the bin of each by feature, labels as -1 or 1, and the boosted score so far."""
+    """Some laps: the bin of each by feature, labels as -1 or 1, and the boosted score so far.
+
+    With ``counts``, each entry stands for that many equal laps.
+    """
 
     seed: int
     codes: np.ndarray
     signs: np.ndarray
     margins: np.ndarray | None = None
+    counts: np.ndarray | None = None
+
+
+def merged(sizes: Sequence[int], block_laps: int, blocks: Iterable[Block]) -> Iterator[Block]:
+    """The same laps, before their first tree, with one entry for those of equal bins and label."""
+    shape, keys, counts = (*sizes, 2), [], []
+    for block in blocks:
+        key = np.zeros(len(block.signs), np.uint32)
+        for size, codes in zip(shape, [*block.codes, block.signs > 0], strict=True):
+            key = key * size + codes
+        keys.append(key)
+        counts.append(np.ones(len(key), np.uint8) if block.counts is None else block.counts)
+    keys, counts = np.concatenate(keys), np.concatenate(counts)
+    counts = counts[keys.argsort()]
+    keys.sort()
+    firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    keys, counts = keys[firsts], np.add.reduceat(counts, firsts, dtype=np.uint64)
+    for start in range(0, len(keys), block_laps):
+        key, own = keys[start : start + block_laps], counts[start : start + block_laps]
+        table = np.empty((len(shape), len(key)), np.uint8)
+        for no in reversed(range(len(shape))):
+            key, table[no] = np.divmod(key, shape[no])
+        signs = 2 * table[-1].astype(np.int8) - 1
+        yield Block(0, table[:-1], signs, counts=own.astype(np.min_scalar_type(own.max())))
 
 
 class Tree(NamedTuple):
@@ -172,6 +199,8 @@ def residual_histogram(
         # As one complex number, a lap and its residual are added in a single pass.
         amounts = np.empty(len(residuals), complex)
         amounts.real, amounts.imag = 1, residuals
+        if block.counts is not None:
+            amounts *= block.counts[laps]
         for table, group in zip(tables, groups, strict=True):
             cells = slots.astype(cell_type)
             for feature in group:
@@ -195,6 +224,18 @@ def _settle_worker() -> None:
     gc.freeze()
 
 
+def merged_by_fit(
+    sizes: Mapping[int, Sequence[int]], block_laps: int, blocks: Iterable[tuple[int, Block]]
+) -> Iterator[tuple[int, Block]]:
+    """One partition's blocks, of which those of the fits in ``sizes`` are merged."""
+    for fit, own in groupby(blocks, operator.itemgetter(0)):
+        if fit in sizes:
+            parts = merged(sizes[fit], block_laps, (block for _, block in own))
+            yield from ((fit, block) for block in parts)
+        else:
+            yield from own
+
+
 def with_trees(
     trees: Mapping[int, tuple[Tree, float]], blocks: Iterable[tuple[int, Block]]
 ) -> Iterator[tuple[int, Block]]:

@@ -8,6 +8,7 @@ import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +48,25 @@ def _matrix(vectors: pa.ListArray) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), -1).T
 
 
+def in_even_stretches(
+    blocks: RDD, laps_in: Callable[[object], int], task_count: Callable[[int], int]
+) -> RDD:
+    """Deal cached blocks, in their order, to as many equally full tasks as their laps call for."""
+    lengths = blocks.mapPartitions(lambda own: [sum(map(laps_in, own))]).collect()
+    n_laps = sum(lengths)
+    n_tasks = task_count(n_laps)
+
+    def by_middle_lap(partition: int, own: Iterator) -> Iterator[tuple]:
+        start = sum(lengths[:partition])
+        for block in own:
+            yield start + laps_in(block) // 2, block
+            start += laps_in(block)
+
+    placed = blocks.mapPartitionsWithIndex(by_middle_lap)
+    dealt = placed.partitionBy(n_tasks, lambda lap: lap * n_tasks // n_laps)
+    return dealt.mapPartitions(lambda own: sorted(own, key=itemgetter(0))).values()
+
+
 @dataclass(frozen=True)
 class Bins:
     """Per feature, the upper ``edges`` of all its bins but the last. A category is its own bin."""

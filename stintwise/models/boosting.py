@@ -6,6 +6,9 @@ tallied. Loss, splits and leaves follow the same rules, and the result is Spark'
 
 Starting a job takes longer than a pass over a million such laps, and a fit needs one per level of
 every tree. So fits that are asked for together, such as folds, share each of these jobs.
+
+Laps that are equal in all bins and in their label stay equal through every tree. Where the
+features have few values, they are tallied as one, which gives exactly the same sums.
 """
 
 from __future__ import annotations
@@ -24,14 +27,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stintwise.models.binned import (
+    MAX_COMBINATIONS,
     Block,
     Tree,
     added_by_fit,
+    merged_by_fit,
     residual_histogram,
     tally_by_fit,
     with_trees,
 )
-from stintwise.models.binning import Bins, Draw
+from stintwise.models.binning import BLOCK_LAPS, Bins, Draw, in_even_stretches
 from stintwise.models.ensembles import boosted_model
 from stintwise.operators.frames import union_all
 from stintwise.session import run_concurrently
@@ -77,12 +82,22 @@ class _ScoredLaps:
         while len(self._snapshots) > keep:
             self._snapshots.pop(0).remove()
 
-    def deal(self, packed: DataFrame, n_tasks: int) -> None:
-        """Give each task an even stretch of the blocks, so that it tallies for few of the fits."""
+    def load(self, packed: DataFrame) -> None:
         self._move_to(packed.rdd.map(lambda row: (row.fit, pickle.loads(row.block))))
-        n_blocks = self.blocks.count()
-        numbered = self.blocks.zipWithIndex().map(lambda pair: pair[::-1])
-        self._move_to(numbered.partitionBy(n_tasks, lambda no: no * n_tasks // n_blocks).values())
+        self.deal()
+
+    def deal(self) -> None:
+        """Give each task an even stretch of the laps, so that it tallies for few of the fits."""
+        n_tasks = partial(_task_count, cores=self.spark.sparkContext.defaultParallelism)
+        self._move_to(in_even_stretches(self.blocks, lambda entry: len(entry[1].signs), n_tasks))
+
+    def merge(self, sizes: Mapping[int, Sequence[int]]) -> None:
+        """Merge the equal laps of these fits in every task, and again while that frees tasks."""
+        n_tasks = math.inf
+        while sizes and self.blocks.getNumPartitions() < n_tasks:
+            n_tasks = self.blocks.getNumPartitions()
+            self._move_to(self.blocks.mapPartitions(partial(merged_by_fit, sizes, BLOCK_LAPS)))
+            self.deal()
 
     def tally(self, tallies: Mapping[int, Callable]) -> dict[int, np.ndarray]:
         """Every fit's histogram over all its blocks, by one Spark job."""
@@ -114,6 +129,12 @@ class _Booster:
         self.weights = [1.0] + [self.learner.getStepSize()] * (self.learner.getMaxIter() - 1)
         self.trees: list[Tree] = []
 
+    @property
+    def can_merge(self) -> bool:
+        """Laps that are drawn at random for each tree have to stay apart."""
+        are_alike = math.prod(self.bins.sizes) <= MAX_COMBINATIONS
+        return are_alike and self.learner.getSubsamplingRate() == 1
+
     def plant(self) -> None:
         self.trees.append(Tree.root(max(self.bins.sizes)))
         self._level, self._of_parents = 0, None
@@ -169,9 +190,9 @@ def _fit_in_step(spark: SparkSession, fits: Sequence[BoostedFit]) -> list[GBTCla
         own.bins.packed(own.encoded, own.seed).withColumn("fit", F.lit(fit))
         for fit, own in enumerate(boosters)
     )
-    n_laps = sum(fit.n_laps for fit in fits)
     with closing(_ScoredLaps(spark)) as laps:
-        laps.deal(packed, _task_count(n_laps, spark.sparkContext.defaultParallelism))
+        laps.load(packed)
+        laps.merge({fit: own.bins.sizes for fit, own in enumerate(boosters) if own.can_merge})
         for no in range(max(len(own.weights) for own in boosters)):
             going = {fit: own for fit, own in enumerate(boosters) if no < len(own.weights)}
             if no:

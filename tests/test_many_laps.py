@@ -2,7 +2,8 @@
 
 import pytest
 
-from stintwise.models.families import STRICT_TOLERANCE, Logistic
+from stintwise.models import boosting
+from stintwise.models.families import STRICT_TOLERANCE, Boosted, Logistic
 from stintwise.models.training import TrainingSet, training_layout
 from tests.helpers import settings
 from tests.test_binned_trees import BINNED, made_up_laps, scores
@@ -29,3 +30,29 @@ def test_a_regression_takes_equal_laps_as_one_weighted_row(spark, training, n_di
         merged = model.fit(training, DISCRETE)
     assert merged.stages[-1].summary.predictions.count() == n_different < N_LAPS / 4
     assert scores(merged, training.laps) == pytest.approx(scores(plain, training.laps), abs=1e-6)
+
+
+@pytest.fixture
+def passes(monkeypatch) -> list[int]:
+    """For each pass of boosting, how many entries its blocks hold."""
+    entries, tally = [], boosting._ScoredLaps.tally
+
+    def noting_entries(laps, tallies):
+        entries.append(laps.blocks.map(lambda entry: len(entry[1].signs)).sum())
+        return tally(laps, tallies)
+
+    monkeypatch.setattr(boosting._ScoredLaps, "tally", noting_entries)
+    return entries
+
+
+def test_boosting_tallies_equal_laps_as_one(spark, training, n_different, passes, monkeypatch):
+    model = Boosted(max_trees=3, max_leaves=8, min_leaf_laps=150)
+    spread = TrainingSet(training.laps.repartition(5, "id"))
+    monkeypatch.setattr(boosting, "MIN_LAPS_PER_TASK", 1000)
+    with settings(spark, BINNED):
+        merged = model.fit(spread, DISCRETE)
+        assert n_different <= max(passes) <= 2 * n_different
+        monkeypatch.setattr(boosting, "MAX_COMBINATIONS", 0)
+        apart = model.fit(spread, DISCRETE)
+    assert passes[-1] == N_LAPS
+    assert (scores(merged, training.laps) == scores(apart, training.laps)).all()
