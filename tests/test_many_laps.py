@@ -1,12 +1,14 @@
 """What is done differently for many laps gives the models and scores of the plain way."""
 
 import pytest
+from pyspark.ml.functions import vector_to_array
 
 from stintwise.models import boosting
+from stintwise.models.binning import Bins
 from stintwise.models.families import STRICT_TOLERANCE, Boosted, Logistic
 from stintwise.models.training import TrainingSet, training_layout
 from tests.helpers import settings
-from tests.test_binned_trees import BINNED, made_up_laps, scores
+from tests.test_binned_trees import BINNED, FEATURES, made_up_laps, scores
 
 N_LAPS = 4001
 DISCRETE = ["tyre_life", "stint", "pit_stop", "compound"]
@@ -56,3 +58,12 @@ def test_boosting_tallies_equal_laps_as_one(spark, training, n_different, passes
         apart = model.fit(spread, DISCRETE)
     assert passes[-1] == N_LAPS
     assert (scores(merged, training.laps) == scores(apart, training.laps)).all()
+
+
+def test_laps_are_binned_without_making_their_vectors(training, capsys):
+    _, encoded = training.encoded(Boosted().preprocessing(FEATURES))
+    assert encoded.where(vector_to_array("features") == encoded.feature_values).count() == N_LAPS
+    Bins.of(encoded, N_LAPS, 32, seed=1).packed(encoded, seed=1).explain()
+    assert "UDF(struct(" not in capsys.readouterr().out
+    encoded.select("features").explain()
+    assert "UDF(struct(" in capsys.readouterr().out
