@@ -5,10 +5,11 @@ from pyspark.ml.functions import vector_to_array
 
 from stintwise.models import boosting
 from stintwise.models.binning import Bins
-from stintwise.models.families import STRICT_TOLERANCE, Boosted, Logistic
+from stintwise.models.families import STRICT_TOLERANCE, Boosted, Logistic, with_score
 from stintwise.models.training import TrainingSet, training_layout
 from tests.helpers import settings
 from tests.test_binned_trees import BINNED, FEATURES, made_up_laps, scores
+from tests.test_leaf_masks import Opaque
 
 N_LAPS = 4001
 DISCRETE = ["tyre_life", "stint", "pit_stop", "compound"]
@@ -67,3 +68,20 @@ def test_laps_are_binned_without_making_their_vectors(training, capsys):
     assert "UDF(struct(" not in capsys.readouterr().out
     encoded.select("features").explain()
     assert "UDF(struct(" in capsys.readouterr().out
+
+
+def assert_scored_in_batches(model, laps, capsys) -> None:
+    strange = laps.replace("WET", "UNSEEN", "compound").replace(7, 700, "tyre_life")
+    with_score(model, strange).explain()
+    assert "ArrowEvalPython" in capsys.readouterr().out
+    assert scores(model, strange) == pytest.approx(scores(Opaque(model), strange), abs=1e-14)
+    assert with_score(model, laps.where("id < 0")).collect() == []
+
+
+@pytest.mark.parametrize("own", [{"max_leaves": 64}, {"min_leaf_laps": 3000}, {"automatic": True}])
+def test_boosted_trees_score_batches_as_the_model_scores_laps(spark, training, capsys, own):
+    laps = training.laps.selectExpr("*", "string(id % 90) AS driver")
+    features = [*FEATURES, "driver"] if "automatic" in own else FEATURES
+    with settings(spark, BINNED):
+        model = Boosted(max_trees=3, **own).fit(TrainingSet(laps), features)
+    assert_scored_in_batches(model, laps, capsys)
