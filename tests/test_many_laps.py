@@ -5,7 +5,7 @@ from pyspark.ml.functions import vector_to_array
 
 from stintwise.models import boosting
 from stintwise.models.binning import Bins
-from stintwise.models.families import STRICT_TOLERANCE, Boosted, Logistic, with_score
+from stintwise.models.families import STRICT_TOLERANCE, Boosted, Forest, Logistic, with_score
 from stintwise.models.training import TrainingSet, training_layout
 from tests.helpers import settings
 from tests.test_binned_trees import BINNED, FEATURES, made_up_laps, scores
@@ -85,3 +85,9 @@ def test_boosted_trees_score_batches_as_the_model_scores_laps(spark, training, c
     with settings(spark, BINNED):
         model = Boosted(max_trees=3, **own).fit(TrainingSet(laps), features)
     assert_scored_in_batches(model, laps, capsys)
+
+
+def test_a_forest_scores_batches_as_the_model_scores_laps(spark, training, capsys):
+    with settings(spark, BINNED):
+        model = Forest(n_trees=20, max_depth=7).fit(training, FEATURES)
+    assert_scored_in_batches(model, training.laps, capsys)
