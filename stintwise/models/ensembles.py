@@ -138,6 +138,12 @@ def saved_nodes(spark: SparkSession, model: GBTClassificationModel) -> list[dict
     return trees
 
 
+def prepare_for_many_laps(spark: SparkSession, classifier: Model) -> None:
+    """Have boosted trees that were loaded from storage score laps in batches."""
+    if isinstance(classifier, GBTClassificationModel):
+        _score_by_masks(classifier, saved_nodes(spark, classifier))
+
+
 def _pruned(tree: Tree) -> Tree:
     """Merge sibling leaves that predict the same label, as Spark's classification trees do."""
     left, labels, kept = tree.left.copy(), tree.means > 0.5, np.ones(len(tree.left), bool)

@@ -6,13 +6,15 @@ import logging
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stintwise.errors import DataCheckError
 from stintwise.functions.numbers import is_true
+from stintwise.models.ensembles import prepare_for_many_laps
 from stintwise.models.families import with_score
 from stintwise.operators.frames import content_digest
+from stintwise.session import max_unbinned_laps
 from stintwise.sources import files
 from stintwise.sources.run_log import RunLog
 from stintwise.sources.scratch import materialize
@@ -39,6 +41,14 @@ class SavedModel(NamedTuple):
     scores_digest: str
 
 
+def _load_pipeline(spark: SparkSession, path: str, n_laps: float) -> PipelineModel:
+    """A model that has learned from many laps is expected to score many as well."""
+    pipeline = PipelineModel.load(path)
+    if n_laps > max_unbinned_laps(spark):
+        prepare_for_many_laps(spark, pipeline.stages[-1])
+    return pipeline
+
+
 def save_model(
     folder: VersionedFolder, model: PipelineModel, family: str, settings: dict, laps: DataFrame
 ) -> DataFrame:
@@ -50,7 +60,7 @@ def save_model(
     measured: dict = {}
     with folder.new_version(family=family, settings=settings, measured=measured) as path:
         model.save(path)
-        loaded = PipelineModel.load(path)
+        loaded = _load_pipeline(folder.spark, path, laps.count())
         compared = materialize(
             with_score(loaded, with_score(model, laps, "score_before"), "score_after")
         )
@@ -71,7 +81,7 @@ def load_model(folder: VersionedFolder) -> SavedModel:
     measured = details["measured"]
     return SavedModel(
         name,
-        PipelineModel.load(path),
+        _load_pipeline(folder.spark, path, measured["n_laps"]),
         details["family"],
         details["settings"],
         files.Artifact(path, measured["n_bytes"], measured["sha256"]),

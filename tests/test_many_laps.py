@@ -3,10 +3,11 @@
 import pytest
 from pyspark.ml.functions import vector_to_array
 
-from stintwise.models import boosting
+from stintwise.models import boosting, store
 from stintwise.models.binning import Bins
 from stintwise.models.families import STRICT_TOLERANCE, Boosted, Forest, Logistic, with_score
 from stintwise.models.training import TrainingSet, training_layout
+from stintwise.sources.workspace import Workspace
 from tests.helpers import settings
 from tests.test_binned_trees import BINNED, FEATURES, made_up_laps, scores
 from tests.test_leaf_masks import Opaque
@@ -91,3 +92,13 @@ def test_a_forest_scores_batches_as_the_model_scores_laps(spark, training, capsy
     with settings(spark, BINNED):
         model = Forest(n_trees=20, max_depth=7).fit(training, FEATURES)
     assert_scored_in_batches(model, training.laps, capsys)
+
+
+def test_a_saved_model_of_many_laps_scores_in_batches(spark, training, tmp_path, capsys):
+    folder = Workspace.open(spark, str(tmp_path)).folder("model")
+    with settings(spark, BINNED):
+        fitted = Boosted(max_trees=3).fit(training, FEATURES)
+        compared = store.save_model(folder, fitted, "boosted", {}, training.laps)
+        loaded = store.load_model(folder)
+    assert compared.where("score_before = score_after").count() == loaded.n_laps == N_LAPS
+    assert_scored_in_batches(loaded.pipeline, training.laps, capsys)
