@@ -3,7 +3,7 @@
 import pytest
 from pyspark.ml.functions import vector_to_array
 
-from stintwise.models import boosting, store
+from stintwise.models import boosting, forest, store
 from stintwise.models.binning import Bins
 from stintwise.models.families import STRICT_TOLERANCE, Boosted, Forest, Logistic, with_score
 from stintwise.models.training import TrainingSet, training_layout
@@ -102,3 +102,20 @@ def test_a_saved_model_of_many_laps_scores_in_batches(spark, training, tmp_path,
         loaded = store.load_model(folder)
     assert compared.where("score_before = score_after").count() == loaded.n_laps == N_LAPS
     assert_scored_in_batches(loaded.pipeline, training.laps, capsys)
+
+
+def test_a_forest_spreads_over_the_cores_and_gives_the_same_trees(spark, training, monkeypatch):
+    n_tasks, grown = [], forest._Level.grown
+
+    def noting_tasks(level, blocks):
+        n_tasks.append(blocks.glom().filter(len).count())
+        return grown(level, blocks)
+
+    model, spread = Forest(n_trees=4, max_depth=3), TrainingSet(training.laps.repartition(8, "id"))
+    with settings(spark, BINNED):
+        narrow = model.fit(spread, FEATURES)
+        monkeypatch.setattr(forest._Level, "grown", noting_tasks)
+        monkeypatch.setattr(forest, "BLOCK_LAPS", 1000)
+        wide = model.fit(spread, FEATURES)
+    assert set(n_tasks) == {max(2, min(4, spark.sparkContext.defaultParallelism))}
+    assert (scores(wide, training.laps) == scores(narrow, training.laps)).all()
