@@ -197,6 +197,9 @@ def _fit_in_step(spark: SparkSession, fits: Sequence[BoostedFit]) -> list[GBTCla
             if no:
                 last = {fit: (own.trees[-1], own.weights[no - 1]) for fit, own in going.items()}
                 laps.add(last, snapshot=no % TREES_PER_SNAPSHOT == 0)
+            if any(len(own.weights) == no for own in boosters):
+                # The tasks of the fits that have just ended would stay idle.
+                laps.deal()
             for own in going.values():
                 own.plant()
             while asked := {fit: own.next_tally() for fit, own in going.items() if own.is_growing}:

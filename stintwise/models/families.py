@@ -197,7 +197,7 @@ class Boosted(PipelineSpec):
         return self.max_trees * self.max_depth
 
     def shared_passes(self) -> Hashable:
-        return type(self), self.max_trees, self.max_depth
+        return type(self)
 
     def _learner(self, encoded: DataFrame) -> GBTClassifier:
         return GBTClassifier(

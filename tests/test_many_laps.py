@@ -7,6 +7,7 @@ from stintwise.models import boosting, forest, store
 from stintwise.models.binning import Bins
 from stintwise.models.families import STRICT_TOLERANCE, Boosted, Forest, Logistic, with_score
 from stintwise.models.training import TrainingSet, training_layout
+from stintwise.models.validation import Run, score_held_out
 from stintwise.sources.workspace import Workspace
 from tests.helpers import settings
 from tests.test_binned_trees import BINNED, FEATURES, made_up_laps, scores
@@ -119,3 +120,19 @@ def test_a_forest_spreads_over_the_cores_and_gives_the_same_trees(spark, trainin
         wide = model.fit(spread, FEATURES)
     assert set(n_tasks) == {max(2, min(4, spark.sparkContext.defaultParallelism))}
     assert (scores(wide, training.laps) == scores(narrow, training.laps)).all()
+
+
+def test_boosted_fits_of_different_shapes_share_their_jobs(spark, training, passes, monkeypatch):
+    laps = training.laps.selectExpr("*", "int(id % 2) AS fold_idx")
+    absent = ("lap_number", "track_position")
+    runs = [
+        Run("long", Boosted(max_trees=5, max_leaves=2), "raw", left_out=absent),
+        Run("deep", Boosted(max_trees=2, max_leaves=8), "raw", left_out=absent),
+    ]
+    monkeypatch.setattr(boosting, "TREES_PER_SNAPSHOT", 2)
+    with settings(spark, BINNED):
+        _, outcomes = score_held_out(laps, runs, [(0,)])
+        assert len(passes) == 2 * 3 + 3 * 1
+        for run in runs:
+            alone = run.model.fit(TrainingSet(laps).without_folds(0), run.features)
+            assert (scores(outcomes[run.name, (0,)].model, laps) == scores(alone, laps)).all()
