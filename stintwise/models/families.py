@@ -18,7 +18,7 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,16 +29,19 @@ from stintwise.models.binning import MAX_BINS, MAX_DEPTH
 from stintwise.models.boosting import BoostedFit, fit_boosted
 from stintwise.models.forest import fit_forest
 from stintwise.models.preprocessing import (
+    FEATURE_VECTOR,
     AutomaticPreprocessing,
     DeclaredPreprocessing,
     Encoding,
     Preprocessing,
     largest_vocabulary,
+    vector_width,
 )
 from stintwise.models.training import N_ALIKE, TrainingSet
 from stintwise.operators.checks import require_columns
 from stintwise.operators.feature_sets import CATEGORICAL_FEATURES, require_safe_features
 from stintwise.session import max_unbinned_laps, run_concurrently
+from stintwise.sources.scratch import materialize
 
 # For regressions whose single probabilities matter, and not only the order that they give.
 STRICT_TOLERANCE = 1e-10
@@ -118,7 +121,10 @@ class Prior(PipelineSpec):
     family: ClassVar[str] = "prior"
 
     def fit_classifier(self, encoded: DataFrame) -> Transformer:
-        return DecisionTreeClassifier(maxDepth=0, maxBins=_bins(encoded, 2)).fit(encoded)
+        # The tree asks no feature, so one weighted row per label tells it as much as all laps.
+        blank = array_to_vector(F.array_repeat(F.lit(0.0), vector_width(encoded)))
+        labels = materialize(encoded.groupBy("label").count()).withColumn(FEATURE_VECTOR, blank)
+        return DecisionTreeClassifier(maxDepth=0, weightCol="count").fit(labels)
 
 
 @dataclass(frozen=True, kw_only=True)

@@ -5,7 +5,7 @@ from pyspark.ml.functions import vector_to_array
 
 from stintwise.models import boosting, forest, store
 from stintwise.models.binning import Bins
-from stintwise.models.families import STRICT_TOLERANCE, Boosted, Forest, Logistic, with_score
+from stintwise.models.families import STRICT_TOLERANCE, Boosted, Forest, Logistic, Prior, with_score
 from stintwise.models.training import TrainingSet, training_layout
 from stintwise.models.validation import Run, score_held_out
 from stintwise.sources.workspace import Workspace
@@ -136,3 +136,11 @@ def test_boosted_fits_of_different_shapes_share_their_jobs(spark, training, pass
         for run in runs:
             alone = run.model.fit(TrainingSet(laps).without_folds(0), run.features)
             assert (scores(outcomes[run.name, (0,)].model, laps) == scores(alone, laps)).all()
+
+
+@pytest.mark.parametrize("labels", [[0, 1], [0], [1]])
+def test_the_prior_learns_from_one_row_per_label(training, labels):
+    laps = training.laps.where(training.laps.pit_next_lap.isin(labels))
+    model = Prior().fit(TrainingSet(laps), FEATURES)
+    assert model.stages[-1]._java_obj.rootNode().impurityStats().rawCount() == len(labels)
+    assert set(scores(model, laps)) == {laps.where("pit_next_lap = 1").count() / laps.count()}
