@@ -92,4 +92,7 @@ def load_model(folder: VersionedFolder) -> SavedModel:
 
 def load_logged_model(log: RunLog, run_id: str) -> PipelineModel:
     """The model that a logged run links. Fails if it links none, or the files have changed."""
-    return PipelineModel.load(log.intact_artifact(run_id, "model").path)
+    path = log.intact_artifact(run_id, "model").path
+    run = log.read().where(F.col("run_id") == run_id)
+    n_laps = run.select(F.col("metrics")["model_rows"]).first()[0]
+    return _load_pipeline(run.sparkSession, path, n_laps or 0)

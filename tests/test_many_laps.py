@@ -8,6 +8,9 @@ from stintwise.models.binning import Bins
 from stintwise.models.families import STRICT_TOLERANCE, Boosted, Forest, Logistic, Prior, with_score
 from stintwise.models.training import TrainingSet, training_layout
 from stintwise.models.validation import Run, score_held_out
+from stintwise.plans.study import Study, run_tags
+from stintwise.sources import files
+from stintwise.sources.run_log import RunEntry
 from stintwise.sources.workspace import Workspace
 from tests.helpers import settings
 from tests.test_binned_trees import BINNED, FEATURES, made_up_laps, scores
@@ -144,3 +147,13 @@ def test_the_prior_learns_from_one_row_per_label(training, labels):
     model = Prior().fit(TrainingSet(laps), FEATURES)
     assert model.stages[-1]._java_obj.rootNode().impurityStats().rawCount() == len(labels)
     assert set(scores(model, laps)) == {laps.where("pit_next_lap = 1").count() / laps.count()}
+
+
+def test_a_logged_model_of_many_laps_scores_in_batches(spark, training, tmp_path, capsys):
+    log, path = Study.open(spark, str(tmp_path)).run_log, str(tmp_path / "model")
+    Boosted(max_trees=3).fit(training, FEATURES).save(path)
+    linked = {"model": files.fingerprint(spark, path)}
+    entry = RunEntry("submission", run_tags("final", "boosted"), {}, {"model_rows": N_LAPS}, linked)
+    with settings(spark, BINNED):
+        loaded = store.load_logged_model(log, log.log([entry]).first().run_id)
+    assert_scored_in_batches(loaded, training.laps, capsys)
