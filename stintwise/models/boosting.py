@@ -85,9 +85,16 @@ class _ScoredLaps:
         self._move_to(packed.rdd.map(lambda row: (row.fit, pickle.loads(row.block))))
         self.deal()
 
-    def deal(self) -> None:
-        """Give each task an even stretch of the laps, so that it tallies for few of the fits."""
-        n_tasks = partial(_task_count, cores=self.spark.sparkContext.defaultParallelism)
+    def deal(self, n_held: int = 0) -> None:
+        """Give each task an even stretch of the laps, so that it tallies for few of the fits.
+
+        ``n_held`` tasks are kept unless a third of them can be spared.
+        """
+
+        def n_tasks(n_laps: int) -> int:
+            needed = _task_count(n_laps, self.spark.sparkContext.defaultParallelism)
+            return needed if 3 * needed <= 2 * n_held else max(needed, n_held)
+
         self._move_to(in_even_stretches(self.blocks, lambda entry: len(entry[1].signs), n_tasks))
 
     def merge(self, sizes: Mapping[int, Sequence[int]]) -> None:
@@ -96,7 +103,7 @@ class _ScoredLaps:
         while sizes and self.blocks.getNumPartitions() < n_tasks:
             n_tasks = self.blocks.getNumPartitions()
             self._move_to(self.blocks.mapPartitions(partial(merged_by_fit, sizes, BLOCK_LAPS)))
-            self.deal()
+            self.deal(n_held=n_tasks)
 
     def tally(self, tallies: Mapping[int, Callable]) -> dict[int, np.ndarray]:
         """Every fit's histogram over all its blocks, by one Spark job."""
