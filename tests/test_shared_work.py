@@ -1,11 +1,14 @@
 """Fits and jobs do common work once, or side by side, and keep their own results."""
 
+from threading import Barrier
+
 import pytest
 
 from stintwise.models.binning import Bins
 from stintwise.models.families import Boosted
 from stintwise.models.training import TrainingSet, training_layout
 from stintwise.models.validation import Run, score_held_out
+from stintwise.plans.full_study import run_full_study
 from tests.helpers import settings
 from tests.test_binned_trees import BINNED, made_up_laps, scores
 
@@ -37,3 +40,34 @@ def test_runs_with_other_features_bin_their_fold_once(spark, laps, monkeypatch):
         for run in runs:
             alone = run.model.fit(TrainingSet(laps).without_folds(0), run.features)
             assert (scores(outcomes[run.name, (0,)].model, laps) == scores(alone, laps)).all()
+
+
+def test_a_study_runs_independent_stages_side_by_side(spark, odd_dir, tmp_path, monkeypatch):
+    waves = [
+        ["quality.validate_lap_schema"],
+        ["splits.freeze_final_holdout"],
+        [
+            "features.build_lap_features",
+            "final_model.register_final_candidate",
+            "final_model.save_final_model",
+        ],
+        ["final_model.evaluate_frozen_holdout", "final_model.score_submission"],
+    ]
+    n_finished = []
+
+    def stage_among(together: Barrier):
+        def stage(*folders, **options):
+            n_finished.append(len(list(tmp_path.glob("stages/*/*/_PUBLISHED"))))
+            together.wait(timeout=60)
+            return spark.sql("SELECT 0.8D AS roc_auc_mean, 0.7D AS roc_auc")
+
+        return stage
+
+    for wave in waves:
+        stage = stage_among(Barrier(len(wave)))
+        for job in wave:
+            monkeypatch.setattr(f"stintwise.plans.{job}", stage)
+    stages = run_full_study(spark, odd_dir, str(tmp_path)).collect()
+    assert n_finished == [0, 1, 2, 2, 2, 5, 5]
+    assert [row.stage_no for row in stages] == list(range(1, 8))
+    assert [row.roc_auc for row in stages] == [None, None, None, 0.8, None, 0.7, None]
