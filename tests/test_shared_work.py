@@ -5,11 +5,11 @@ from threading import Barrier
 import pytest
 
 from stintwise.models.binning import Bins
-from stintwise.models.families import Boosted
+from stintwise.models.families import Boosted, Fit
 from stintwise.models.training import TrainingSet, training_layout
 from stintwise.models.validation import Run, score_held_out
 from stintwise.plans.full_study import run_full_study
-from tests.helpers import settings
+from tests.helpers import QUICK_BOOSTED, settings
 from tests.test_binned_trees import BINNED, made_up_laps, scores
 
 ABSENT = ("lap_number", "track_position")
@@ -71,3 +71,12 @@ def test_a_study_runs_independent_stages_side_by_side(spark, odd_dir, tmp_path,
     assert n_finished == [0, 1, 2, 2, 2, 5, 5]
     assert [row.stage_no for row in stages] == list(range(1, 8))
     assert [row.roc_auc for row in stages] == [None, None, None, 0.8, None, 0.7, None]
+
+
+def test_the_training_laps_of_all_folds_are_counted_in_one_pass(spark, laps, monkeypatch):
+    sets = TrainingSet(laps).without_each([(0,), (1,), (0, 1)]).values()
+    counts, aggregations = (noted_calls(monkeypatch, type(laps), name) for name in ("count", "agg"))
+    with settings(spark, BINNED):
+        Boosted.fit_together([Fit(QUICK_BOOSTED, own, ["tyre_life"]) for own in sets])
+    assert len(counts) + len(aggregations) == 1
+    assert [own.statistics.n_laps() for own in sets] == [20_000, 20_001, 10_000]
