@@ -4,8 +4,10 @@ from threading import Barrier
 
 import pytest
 
+from stintwise.models import lap_statistics
 from stintwise.models.binning import Bins
-from stintwise.models.families import Boosted, Fit
+from stintwise.models.families import Boosted, Fit, Forest
+from stintwise.models.search import BudgetedSearch
 from stintwise.models.training import TrainingSet, training_layout
 from stintwise.models.validation import Run, score_held_out
 from stintwise.plans.full_study import run_full_study
@@ -80,3 +82,16 @@ def test_the_training_laps_of_all_folds_are_counted_in_one_pass(spark, laps, mon
         Boosted.fit_together([Fit(QUICK_BOOSTED, own, ["tyre_life"]) for own in sets])
     assert len(counts) + len(aggregations) == 1
     assert [own.statistics.n_laps() for own in sets] == [20_000, 20_001, 10_000]
+
+
+def test_searches_of_one_fold_find_each_median_once_per_set_of_laps(laps, monkeypatch):
+    search = BudgetedSearch(portfolio=[Forest(n_trees=2, max_depth=2)], time_limit_s=0)
+    runs = [
+        Run("plain", search, "raw", left_out=ABSENT),
+        Run("more", search, "raw", ("laptime_delta_prev",), ABSENT),
+    ]
+    summaries = noted_calls(monkeypatch, lap_statistics._Aggregates, "_summarize")
+    scored, _ = score_held_out(laps, runs, [(0,)])
+    assert scored.where("y_score BETWEEN 0 AND 1").count() == 2 * 10_001
+    # Once without the fold that judges the candidates, and once with it.
+    assert sum("tyre_life" in columns for _, columns in summaries) == 2

@@ -1,6 +1,9 @@
 """The passes of one tree over a block of made-up binned laps: their results and their memory."""
 
+import gc
+import sys
 import tracemalloc
+from types import ModuleType
 
 import numpy as np
 import pytest
@@ -51,3 +54,13 @@ def test_adding_a_tree_needs_no_memory_per_node(block, depth):
     steps = (0.5 * tree.means).astype(np.float32)[leaves_of(tree, depth, block)]
     assert (added.margins == block.margins + steps).all()
     assert peak < 30 * N_LAPS
+
+
+def test_modules_that_a_worker_loads_later_are_spared_its_garbage_collection(monkeypatch):
+    frozen = []
+    monkeypatch.setattr(gc, "freeze", lambda: frozen.append("made_up" in sys.modules))
+    list(binned.tally_by_fit({}, []))
+    monkeypatch.setitem(sys.modules, "made_up", ModuleType("made_up"))
+    for _ in range(3):
+        list(binned.tally_by_fit({}, []))
+    assert frozen.count(True) == 1
