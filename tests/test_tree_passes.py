@@ -64,3 +64,17 @@ def test_modules_that_a_worker_loads_later_are_spared_its_garbage_collection(mon
     for _ in range(3):
         list(binned.tally_by_fit({}, []))
     assert frozen.count(True) == 1
+
+
+@pytest.mark.parametrize("depth", [0, 1, 2])
+def test_a_tally_sums_every_lap_of_its_nodes_in_small_portions(block, depth):
+    tree, counts = random_tree(depth), (1 + np.arange(N_LAPS) % 3).astype(np.uint8)
+    nodes, blocks = np.arange(tree.first_open, len(tree.left), 2), [block._replace(counts=counts)]
+    sums, peak = with_peak_bytes(binned.residual_histogram, tree, 0, nodes, SIZES, 1.0, blocks)
+    steps = np.rint(2 * (block.signs - np.tanh(block.margins)) / binned.RESIDUAL_STEP)
+    for no, node in enumerate(nodes):
+        weights = counts * (leaves_of(tree, depth, block) == node).astype(float)
+        for own, amounts in zip(sums, (1, steps * binned.RESIDUAL_STEP), strict=True):
+            expected = [np.bincount(codes, weights * amounts) for codes in block.codes]
+            assert (own[no] == np.concatenate(expected)).all()
+    assert peak < 28 * N_LAPS
