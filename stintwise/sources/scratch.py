@@ -9,7 +9,7 @@ from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from pathlib import Path
 
-from pyspark import SparkFiles
+from pyspark import SparkFiles, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from stintwise.sources import files
@@ -79,3 +79,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, keeping their partitions and the order within each."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[None]:
+    """Keep ``rows`` in Spark's cache during the block, unless the caller has put them there.
+
+    A checkpoint is read row by row with all its columns, and the cache only by the columns asked.
+    """
+    with ExitStack() as cleanup:
+        if rows.storageLevel == StorageLevel.NONE:
+            cleanup.callback(rows.cache().unpersist)
+        yield

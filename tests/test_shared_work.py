@@ -9,7 +9,7 @@ from stintwise.models.binning import Bins
 from stintwise.models.families import Boosted, Fit, Forest
 from stintwise.models.search import BudgetedSearch
 from stintwise.models.training import TrainingSet, training_layout
-from stintwise.models.validation import Run, score_held_out
+from stintwise.models.validation import Run, cross_validate, score_held_out
 from stintwise.plans.full_study import run_full_study
 from tests.helpers import QUICK_BOOSTED, settings
 from tests.test_binned_trees import BINNED, made_up_laps, scores
@@ -95,3 +95,20 @@ def test_searches_of_one_fold_find_each_median_once_per_set_of_laps(laps, monkey
     assert scored.where("y_score BETWEEN 0 AND 1").count() == 2 * 10_001
     # Once without the fold that judges the candidates, and once with it.
     assert sum("tyre_life" in columns for _, columns in summaries) == 2
+
+
+@pytest.mark.parametrize("by_caller", [False, True])
+def test_many_laps_are_cached_while_they_are_cross_validated(
+    spark, laps, monkeypatch, capsys, by_caller
+):
+    runs = [Run("trees", QUICK_BOOSTED, "raw", ("laptime_delta_prev",), ABSENT)]
+    own, packed = laps.where("id >= 0"), Bins.packed
+    with settings(spark, BINNED):
+        expected, _ = score_held_out(own, runs, [(0,)])
+        monkeypatch.setattr(Bins, "packed", lambda *given: given[1].explain() or packed(*given))
+        given = own.cache() if by_caller else own
+        result = cross_validate(given, runs, folds=[0], group_columns=())
+    assert "InMemoryTableScan" in capsys.readouterr().out
+    assert own.storageLevel.useMemory == by_caller
+    own.unpersist()
+    assert sorted(result.scores.collect()) == sorted(expected.collect())
