@@ -6,11 +6,13 @@ import pytest
 
 from stintwise.models import lap_statistics
 from stintwise.models.binning import Bins
-from stintwise.models.families import Boosted, Fit, Forest
+from stintwise.models.families import Boosted, Fit, Forest, Prior
 from stintwise.models.search import BudgetedSearch
 from stintwise.models.training import TrainingSet, training_layout
 from stintwise.models.validation import Run, cross_validate, score_held_out
+from stintwise.plans import final_model
 from stintwise.plans.full_study import run_full_study
+from stintwise.plans.study import Study
 from tests.helpers import QUICK_BOOSTED, settings
 from tests.test_binned_trees import BINNED, made_up_laps, scores
 
@@ -112,3 +114,20 @@ def test_many_laps_are_cached_while_they_are_cross_validated(
     assert own.storageLevel.useMemory == by_caller
     own.unpersist()
     assert sorted(result.scores.collect()) == sorted(expected.collect())
+
+
+def test_overall_and_segment_errors_are_reported_side_by_side(spark, odd_dir, monkeypatch):
+    together, study = Barrier(2), Study.with_holdout(spark, odd_dir)
+
+    def waiting(step):
+        def after_the_other_began(*given):
+            together.wait(timeout=60)
+            return step(*given)
+
+        return after_the_other_began
+
+    for name in ("publish_segment_tables", "rank_metrics"):
+        monkeypatch.setattr(final_model, name, waiting(getattr(final_model, name)))
+    rows = final_model.oof_error_analysis(spark, odd_dir, study.workspace.path, model=Prior())
+    overall = study.workspace.table("out_of_fold/overall").read().first()
+    assert (overall.n_rows, overall.n_errors) == (rows.count(), rows.where("is_error = 1").count())
